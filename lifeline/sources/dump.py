@@ -94,7 +94,7 @@ def read_dump_xml(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def flatten_pages(raw: DataFrame) -> DataFrame:
+def flatten_pages(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The fields later jobs use, lifted out of the nested revision; no row dropped."""
     return raw.select(
         "page_id", "title", "ns", "redirect_title",
@@ -103,6 +103,7 @@ def flatten_pages(raw: DataFrame) -> DataFrame:
         F.col("revision.timestamp").alias("rev_timestamp"),
         F.col("revision.text._VALUE").alias("text"),
         F.col("revision.text._bytes").alias("text_bytes"),
+        *extra,
     )
 
 

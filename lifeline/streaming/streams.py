@@ -1,9 +1,299 @@
-"""Streaming and restartable jobs."""
+"""Restartable and streaming jobs.
 
+Every job here keeps its state as versioned table folders plus an append-only
+ledger.  A unit of work (a dump shard, a micro-batch) first writes its output to
+a fresh folder, then appends one ledger row naming it; readers only trust folders
+named in the ledger.  A stop at any moment therefore leaves no partial output
+visible, and a restart skips the units the ledger already holds, so no row is
+lost or repeated.  Structured Streaming's own checkpoint (under the run folder)
+tracks which input files were consumed.
+"""
 
-def _todo(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+import uuid
 
-resume_extraction = stream_extract_persons = stream_person_upserts = _todo
-stream_index_refresh = stream_meet_requests = request_windows = _todo
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lifeline.operators import extract as X
+from lifeline.operators import index as I
+from lifeline.operators import meet as M
+from lifeline.plans import jobs
+from lifeline.session import new_run_dir, path_exists
+from lifeline.sources import dump as D
+from lifeline.sources import person_files as PF
+
+LEDGER_SCHEMA = "unit string, path string"
+
+
+# ---------------------------------------------------------------------------- ledger
+
+def ledger_rows(spark: SparkSession, state_dir: str) -> dict[str, str]:
+    """Finished units and their output folders (unit -> path)."""
+    log = f"{state_dir}/_ledger"
+    if not path_exists(spark, log):
+        return {}
+    return {r["unit"]: r["path"] for r in spark.read.parquet(log).collect()}
+
+
+def record_unit(spark: SparkSession, state_dir: str, unit: str, path: str) -> None:
+    spark.createDataFrame([(unit, path)], LEDGER_SCHEMA).coalesce(1).write.mode("append") \
+        .parquet(f"{state_dir}/_ledger")
+
+
+def _attempt(state_dir: str, kind: str, unit: str) -> str:
+    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in unit)
+    return f"{state_dir}/{kind}/{safe}-{uuid.uuid4().hex[:8]}"
+
+
+def _latest_state(spark: SparkSession, state_dir: str, prefix: str) -> str | None:
+    """Output folder of the highest-numbered finished micro-batch with this prefix."""
+    units = [u for u in ledger_rows(spark, state_dir) if u.startswith(prefix)]
+    if not units:
+        return None
+    best = max(units, key=lambda u: int(u[len(prefix):]))
+    return ledger_rows(spark, state_dir)[best]
+
+
+# ---------------------------------------------------------------------------- resumable extraction
+
+def resumable_extraction(spark: SparkSession, flat: DataFrame, entries: list[str], state_dir: str,
+                         stop_after: int | None = None) -> DataFrame | None:
+    """Extract shard by shard; restartable.  Returns the persons once all shards are done.
+
+    Each shard's pages are reduced to their latest revision within the shard (with
+    the admitted flag, so a newer failing revision can still remove a person) and
+    written as one unit.  The final merge keeps, per page, the latest revision over
+    all shards.  ``stop_after`` processes at most that many shards in this call.
+    """
+    shards = sorted(r["shard"] for r in flat.select("shard").distinct().collect())
+    done = ledger_rows(spark, state_dir)
+    processed = 0
+    for shard in shards:
+        if shard in done:
+            continue
+        if stop_after is not None and processed >= stop_after:
+            return None
+        out = _attempt(state_dir, "shards", shard)
+        X.latest_records(X.candidate_records(flat.where(F.col("shard") == shard), entries)).write.parquet(out)
+        record_unit(spark, state_dir, shard, out)
+        processed += 1
+    done = ledger_rows(spark, state_dir)
+    paths = [done[s] for s in shards]
+    merged = X.latest_records(spark.read.parquet(*paths).select("page_id", "rev_timestamp", "rev_id", "admitted",
+                                                                "person"))
+    out = _attempt(state_dir, "persons", "final")
+    X.persons_from_latest(merged).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def resume_extraction(spark, tables_dir):
+    flat = D.flatten_pages(jobs.pages(spark, tables_dir), extra=("shard",))
+    return resumable_extraction(spark, flat, jobs.allow_list(spark, tables_dir), new_run_dir(spark, "resume"))
+
+
+# ---------------------------------------------------------------------------- streams
+
+def _stream_table(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream over a folder; ``folder::name`` streams only files with that name."""
+    folder, _, name = source.partition("::")
+    reader = spark.readStream.schema(schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def _run_available(stream: DataFrame, fn, checkpoint: str) -> None:
+    q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
+def stream_extract(spark: SparkSession, source: str, entries: list[str], state_dir: str,
+                   max_files: int | None = None) -> DataFrame:
+    """Keep the latest revision per page across arrivals; persons are the admitted ones.
+
+    Each micro-batch is reduced to per-page latest candidates and merged with the
+    stored state (greatest timestamp, then rev_id, wins), so an old revision arriving
+    late never replaces a newer one and a newer failing revision deletes the person.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        unit = f"batch-{batch_id}"
+        if unit in ledger_rows(spark, state_dir):
+            return
+        cand = X.latest_records(X.candidate_records(D.flatten_pages(batch), entries))
+        prev = _latest_state(spark, state_dir, "batch-")
+        if prev is not None:
+            cand = X.latest_records(spark.read.parquet(prev).unionByName(cand))
+        out = _attempt(state_dir, "state", unit)
+        cand.write.parquet(out)
+        record_unit(spark, state_dir, unit, out)
+
+    _run_available(_stream_table(spark, source, D.PAGE_SCHEMA, max_files), merge, f"{state_dir}/_checkpoint")
+    state = _latest_state(spark, state_dir, "batch-")
+    if state is None:
+        return spark.createDataFrame([], "id bigint, title string, names array<string>, birth_date date, "
+                                         "death_date date, birth_place string, death_place string")
+    return X.persons_from_latest(spark.read.parquet(state))
+
+
+def stream_extract_persons(spark, tables_dir):
+    src = f"{tables_dir.rstrip('/')}::dump_pages.parquet"
+    return stream_extract(spark, src, jobs.allow_list(spark, tables_dir), new_run_dir(spark, "stream-extract"))
+
+
+def stream_upserts(spark: SparkSession, source: str, state_dir: str, with_index: bool = False,
+                   max_files: int | None = None) -> str:
+    """Apply person-file lines as they arrive; returns the state folder.
+
+    Each micro-batch quarantines its rejected lines and merges its person lines into
+    the stored persons (latest by batch, written_at, file_name, line_no), so the
+    arrival order of files never matters.  With ``with_index`` the postings of ids
+    whose record changed are replaced and the statistics recomputed.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        unit = f"batch-{batch_id}"
+        if unit in ledger_rows(spark, state_dir):
+            return
+        classified = PF.classify_person_lines(batch)
+        out = _attempt(state_dir, "state", unit)
+        PF.line_rejects(classified).write.parquet(f"{out}/rejects")
+        rows = PF.person_rows(classified)
+        prev = _latest_state(spark, state_dir, "batch-")
+        if prev is None:
+            persons = I.upsert_persons(rows)
+        else:
+            persons = I.merge_persons(spark.read.parquet(f"{prev}/persons"), rows)
+        persons.write.parquet(f"{out}/persons")
+        if with_index:
+            stored = spark.read.parquet(f"{out}/persons")
+            if prev is None:
+                posts = I.postings(stored)
+            else:
+                old = spark.read.parquet(f"{prev}/persons")
+                posts = I.refresh_postings(spark.read.parquet(f"{prev}/index/postings"), stored,
+                                           I.changed_ids(old, stored))
+            posts.write.parquet(f"{out}/index/postings")
+            written = spark.read.parquet(f"{out}/index/postings")
+            I.term_stats(written).write.parquet(f"{out}/index/term_stats")
+            I.field_stats(written).write.parquet(f"{out}/index/field_stats")
+        record_unit(spark, state_dir, unit, out)
+
+    _run_available(_stream_table(spark, source, PF.LINE_SCHEMA, max_files), merge, f"{state_dir}/_checkpoint")
+    return state_dir
+
+
+def current_persons(spark: SparkSession, state_dir: str) -> DataFrame:
+    state = _latest_state(spark, state_dir, "batch-")
+    return spark.read.parquet(f"{state}/persons")
+
+
+def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
+    paths = [f"{p}/rejects" for u, p in ledger_rows(spark, state_dir).items() if u.startswith("batch-")]
+    return spark.read.parquet(*paths)
+
+
+def stream_person_upserts(spark, tables_dir):
+    src = f"{tables_dir.rstrip('/')}::person_files.parquet"
+    state = stream_upserts(spark, src, new_run_dir(spark, "stream-upserts"))
+    return current_persons(spark, state).select(*I.PERSON_COLUMNS, "batch")
+
+
+def stream_index_refresh(spark, tables_dir):
+    src = f"{tables_dir.rstrip('/')}::person_files.parquet"
+    state = stream_upserts(spark, src, new_run_dir(spark, "stream-index"), with_index=True)
+    return spark.read.parquet(f"{_latest_state(spark, state, 'batch-')}/index/postings").select(
+        "field", "term", "id", "tf", "positions", "field_len")
+
+
+def answer_requests(spark: SparkSession, source: str, resolved: DataFrame, out_dir: str,
+                    max_files: int | None = None) -> DataFrame:
+    """Answer each distinct request once, appending answers to a Parquet table.
+
+    Resubmissions are exact copies, so de-duplicating on (pair_id, received_at) under
+    a watermark on received_at drops them while letting old state expire.  The file
+    sink and the checkpoint make the appended answers exactly-once across restarts.
+    """
+    schema = "pair_id bigint, query_a bigint, query_b bigint, session_id bigint, asked_at timestamp, " \
+             "received_at timestamp"
+    requests = _stream_table(spark, source, schema, max_files).withWatermark("received_at", "7 days") \
+        .dropDuplicates(["pair_id", "received_at"])
+    a = resolved.select(F.col("query_id").alias("query_a"), *[F.col(c).alias("a_" + c) for c in M.PERSON_COLUMNS])
+    b = resolved.select(F.col("query_id").alias("query_b"), *[F.col(c).alias("b_" + c) for c in M.PERSON_COLUMNS])
+    paired = requests.join(a, "query_a", "left").join(b, "query_b", "left")
+    status = F.when(F.col("a_id").isNull() | F.col("b_id").isNull(), F.lit("unknown_person")) \
+        .when(F.col("a_title") == F.col("b_title"), F.lit("same_person"))
+    judged = M.verdicts(paired.withColumn("status", status)).select(
+        "pair_id", "asked_at", "a_id", "b_id", "verdict", "likelihood")
+    q = judged.writeStream.format("parquet").option("path", f"{out_dir}/answers") \
+        .option("checkpointLocation", f"{out_dir}/_checkpoint").outputMode("append") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    return spark.read.parquet(f"{out_dir}/answers")
+
+
+def stream_meet_requests(spark, tables_dir):
+    out = new_run_dir(spark, "stream-requests")
+    resolved = jobs.resolve_person(spark, tables_dir)
+    resolved.write.parquet(f"{out}/resolved")
+    src = f"{tables_dir.rstrip('/')}::meet_pairs.parquet"
+    return answer_requests(spark, src, spark.read.parquet(f"{out}/resolved"), out)
+
+
+def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hours: int = 6,
+                   max_files: int | None = None) -> DataFrame:
+    """Requests per hour of asking, admitting arrivals up to ``lateness_hours`` after the hour.
+
+    A request is late when it arrives more than the allowed lateness after its
+    window's end; late requests go to a side table.  Counted requests are aggregated
+    per (window, session) in streaming state; the per-window totals are taken from
+    that state's complete output in each micro-batch.
+    """
+    schema = "pair_id bigint, query_a bigint, query_b bigint, session_id bigint, asked_at timestamp, " \
+             "received_at timestamp"
+
+    def stream():
+        r = _stream_table(spark, source, schema, max_files).withWatermark("received_at", "7 days").dropDuplicates(["pair_id", "received_at"])
+        start = F.date_trunc("hour", "asked_at")
+        r = r.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
+        late = F.col("received_at") > F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        return r.withColumn("late", late)
+
+    lq = stream().where("late").drop("late").writeStream.format("parquet") \
+        .option("path", f"{out_dir}/late").option("checkpointLocation", f"{out_dir}/_late_checkpoint") \
+        .outputMode("append").trigger(availableNow=True).start()
+    lq.awaitTermination()
+
+    counted = stream().where(~F.col("late")).groupBy("window_start", "window_end", "session_id") \
+        .agg(F.count("*").alias("n"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        unit = f"batch-{batch_id}"
+        if unit in ledger_rows(spark, out_dir):
+            return
+        out = _attempt(out_dir, "windows", unit)
+        batch.groupBy("window_start", "window_end").agg(
+            F.sum("n").cast("bigint").alias("requests"), F.count("*").alias("sessions")).write.parquet(out)
+        record_unit(spark, out_dir, unit, out)
+
+    cq = counted.writeStream.outputMode("complete").foreachBatch(publish) \
+        .option("checkpointLocation", f"{out_dir}/_count_checkpoint").trigger(availableNow=True).start()
+    cq.awaitTermination()
+    latest = _latest_state(spark, out_dir, "batch-")
+    if latest is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, requests bigint, "
+                                         "sessions bigint")
+    return spark.read.parquet(latest)
+
+
+def request_windows(spark, tables_dir):
+    return hourly_windows(spark, f"{tables_dir.rstrip('/')}::meet_pairs.parquet", new_run_dir(spark, "windows"))
+
+
+__all__ = [
+    "resume_extraction", "stream_extract_persons", "stream_person_upserts", "stream_index_refresh",
+    "stream_meet_requests", "request_windows",
+]

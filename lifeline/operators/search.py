@@ -351,7 +351,9 @@ def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFr
         id_matches(c, terms, index.persons, n_persons),
         phrase_matches(c, terms, index.postings, index.term_stats, index.field_stats),
     ]
-    kinds = {r["kind"] for r in c.select("kind").distinct().collect()}
+    info = c.agg(F.collect_set("kind").alias("kinds"), F.max(F.when(
+        F.col("kind") == "fuzzy", F.coalesce("distance", F.lit(DEFAULT_FUZZY_EDITS)))).alias("k")).first()
+    kinds = set(info["kinds"] or [])
     if "prefix" in kinds:
         parts.append(prefix_matches(c, index.postings, index.term_stats))
     if "wildcard" in kinds:
@@ -361,9 +363,7 @@ def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFr
     if "range" in kinds:
         parts.append(range_matches(c, index.postings, index.term_stats))
     if "fuzzy" in kinds:
-        k = c.where(F.col("kind") == "fuzzy").agg(
-            F.max(F.coalesce("distance", F.lit(DEFAULT_FUZZY_EDITS)))).first()[0]
-        parts.append(fuzzy_matches(c, index.postings, index.term_stats, index.field_stats, int(k or 0)))
+        parts.append(fuzzy_matches(c, index.postings, index.term_stats, index.field_stats, int(info["k"] or 0)))
     if "all" in kinds:
         parts.append(all_matches(c, index.persons))
     out = parts[0].select(*MATCH_COLUMNS)
@@ -374,10 +374,13 @@ def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFr
 
 def search(clauses: DataFrame, index) -> DataFrame:
     """(query_id, id, score): every matching person of every query, score rounded to 6 places."""
-    c = prepare_clauses(clauses)
+    c = prepare_clauses(clauses).checkpoint()
     n_persons = index.persons.count()
     matches, usable = leaf_matches(c, index, n_persons)
-    depths = clause_depths(c)
+    # Leaf matches feed every boolean level; store them once instead of recomputing.
+    matches = matches.checkpoint()
+    usable = usable.checkpoint()
+    depths = clause_depths(c).checkpoint()
     max_depth = depths.agg(F.max("depth")).first()[0]
     if max_depth is None:
         return matches.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double")
@@ -396,8 +399,8 @@ def search(clauses: DataFrame, index) -> DataFrame:
             "query_id", "clause_id", "id", (F.col("score") * F.col("boost")).alias("score"))
         g_usable = level_usable.withColumnRenamed("parent_key", "clause_id").join(
             groups.select("query_id", "clause_id"), ["query_id", "clause_id"])
-        matches = matches.unionByName(g_matches)
-        usable = usable.unionByName(g_usable)
+        matches = matches.unionByName(g_matches).checkpoint()
+        usable = usable.unionByName(g_usable).checkpoint()
     return result.select("query_id", "id", F.round("score", 6).alias("score"))
 
 

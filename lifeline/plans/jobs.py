@@ -181,7 +181,8 @@ def upsert_persons(spark, tables_dir):
 
 def build_index_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Indexing run: check lines, quarantine rejects, upsert, write a committed version."""
-    classified = PF.classify_person_lines(lines)
+    # Lines are parsed once; rejects and persons are both read from the stored result.
+    classified = PF.classify_person_lines(lines).checkpoint()
     PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
     persons = I.upsert_persons(PF.person_rows(classified))
     staged = f"{root}/staging-{new_run_dir(spark, 'p').rsplit('-', 1)[-1]}"
@@ -223,7 +224,7 @@ def refresh_index_root(spark: SparkSession, root: str, new_lines: DataFrame) ->
     current until the commit row is appended.
     """
     old = index_store.open_index(spark, root)
-    classified = PF.classify_person_lines(new_lines)
+    classified = PF.classify_person_lines(new_lines).checkpoint()
     PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
     merged = I.merge_persons(old.persons, PF.person_rows(classified))
     staged = f"{root}/staging-{new_run_dir(spark, 'p').rsplit('-', 1)[-1]}"
@@ -359,7 +360,8 @@ def search_batch(spark, tables_dir):
 # ---------------------------------------------------------------------------- meeting
 
 def _resolved(spark, tables_dir):
-    return resolve_person(spark, tables_dir)
+    """Rank-1 person of every query, stored once: both sides of each request read it."""
+    return resolve_person(spark, tables_dir).checkpoint()
 
 
 def pairs_table(spark, tables_dir):

@@ -1,3 +1,103 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used as tests."""
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used as tests.
 
-ALL: dict[str, str] = {}
+Each statement reads the tables as views named after them and returns the same
+columns as the job of the same name.  Only jobs whose whole result SQL can state
+plainly have an entry.
+"""
+
+PAGE_TEXT = """
+SELECT page_id AS id, title, revision.text._VALUE AS text FROM dump_pages
+"""
+
+READ_PAGES = """
+SELECT page_id, title, ns, redirect_title, revision.rev_id AS rev_id, revision.parent_id AS parent_id,
+       revision."timestamp" AS rev_timestamp, revision.text._VALUE AS text, revision.text._bytes AS text_bytes
+FROM dump_pages
+"""
+
+LATEST_PAGE_REVISIONS = """
+WITH revs AS (
+  SELECT DISTINCT page_id, revision.rev_id AS rev_id, revision."timestamp" AS rev_timestamp, title, ns,
+         redirect_title, revision.text._VALUE AS text
+  FROM dump_pages
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_timestamp DESC, rev_id DESC) AS r,
+         count(DISTINCT rev_id) OVER (PARTITION BY page_id) AS revisions
+  FROM revs
+)
+SELECT page_id, rev_id, rev_timestamp, title, ns, redirect_title, text, revisions FROM ranked WHERE r = 1
+"""
+
+CLEAN_TITLES = """
+SELECT title,
+       translate(replace(CASE WHEN title LIKE '%User:%' OR title LIKE '%Wikipedia:%' OR title LIKE '%Talk:%'
+                                   OR title LIKE '%Template:%'
+                              THEN substr(title, strpos(title, ':') + 1) ELSE title END, '"', ''''),
+                 '/\\:*?<>|', '--------') AS clean_title
+FROM (SELECT DISTINCT title FROM dump_pages)
+"""
+
+# Person lines: a complete JSON object with an integer id and a string title.
+_PERSON_LINES = """
+WITH counted AS (
+  SELECT * FROM person_files
+  WHERE file_name LIKE '%.json' AND regexp_matches(line, '\\S')
+), typed AS (
+  SELECT *,
+         CASE WHEN NOT json_valid(line) OR json_type(line) <> 'OBJECT' THEN 'malformed'
+              WHEN coalesce(json_type(line, '$.id'), '') NOT IN ('BIGINT', 'UBIGINT') THEN 'bad_id'
+              WHEN coalesce(json_type(line, '$.title'), '') <> 'VARCHAR' THEN 'bad_title'
+         END AS reason
+  FROM counted
+)
+"""
+
+PERSON_LINE_REJECTS = _PERSON_LINES + """
+SELECT batch, file_name, line_no, line, reason FROM typed WHERE reason IS NOT NULL
+"""
+
+# The indexed persons' ids, titles and names: the latest line per id.
+_INDEXED = _PERSON_LINES + """
+, persons AS (
+  SELECT CAST(json_extract(line, '$.id') AS BIGINT) AS id,
+         arg_max(json_extract_string(line, '$.title'), (batch, written_at, file_name, line_no)) AS title,
+         arg_max(CASE WHEN json_type(line, '$.names') = 'ARRAY'
+                      THEN json_extract_string(line, '$.names[*]') END,
+                 (batch, written_at, file_name, line_no)) AS names
+  FROM typed WHERE reason IS NULL GROUP BY 1
+)
+"""
+
+TITLE_COLLISIONS = _INDEXED + """
+SELECT title, count(DISTINCT id) AS persons, list(DISTINCT id ORDER BY id) AS ids
+FROM persons GROUP BY title HAVING count(DISTINCT id) >= 2
+"""
+
+NAME_AMBIGUITY = _INDEXED + """
+, named AS (SELECT DISTINCT id, unnest(names) AS name FROM persons)
+SELECT name, count(DISTINCT id) AS persons, list(DISTINCT id ORDER BY id) AS ids
+FROM named WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT id) >= 2
+"""
+
+REQUEST_WINDOWS = """
+WITH requests AS (SELECT DISTINCT pair_id, session_id, asked_at, received_at FROM meet_pairs),
+windows AS (
+  SELECT pair_id, session_id, date_trunc('hour', asked_at) AS window_start,
+         date_trunc('hour', asked_at) + INTERVAL 1 HOUR AS window_end, received_at
+  FROM requests
+)
+SELECT window_start, window_end, count(DISTINCT pair_id) AS requests, count(DISTINCT session_id) AS sessions
+FROM windows WHERE received_at <= window_end + INTERVAL 6 HOUR
+GROUP BY window_start, window_end
+"""
+
+ALL: dict[str, str] = {
+    "page_text": PAGE_TEXT,
+    "read_pages": READ_PAGES,
+    "latest_page_revisions": LATEST_PAGE_REVISIONS,
+    "clean_titles": CLEAN_TITLES,
+    "person_line_rejects": PERSON_LINE_REJECTS,
+    "title_collisions": TITLE_COLLISIONS,
+    "name_ambiguity": NAME_AMBIGUITY,
+    "request_windows": REQUEST_WINDOWS,
+}

@@ -1,0 +1,58 @@
+"""Jobs compared with their reference SQL, run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import duckdb
+import pytest
+
+from lifeline.plans import jobs, reference_sql
+from lifeline.streaming import streams
+
+TABLES = ["dump_pages", "infobox_types", "person_files", "query_clauses", "meet_pairs"]
+JOBS = {
+    "page_text": jobs.page_text,
+    "read_pages": jobs.read_pages,
+    "latest_page_revisions": jobs.latest_page_revisions,
+    "clean_titles": jobs.clean_titles,
+    "person_line_rejects": jobs.person_line_rejects,
+    "title_collisions": jobs.title_collisions,
+    "name_ambiguity": jobs.name_ambiguity,
+    "request_windows": streams.request_windows,
+}
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(x)) for x in row)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    folder = os.path.join(data_dir, "sf0.01")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.execute("SET TimeZone = 'UTC'")
+    return con, folder
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.ALL))
+def test_job_matches_reference_sql(spark, duck, name):
+    con, folder = duck
+    expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(reference_sql.ALL[name]).fetchall()), key=_key)
+    got_df = JOBS[name](spark, folder)
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
+    assert len(got) == len(expected)
+    assert got == expected

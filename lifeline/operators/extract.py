@@ -137,18 +137,24 @@ def raw_value_rows(flat: DataFrame, entries: list[str], keys: list[str]) -> Data
     return out.distinct()
 
 
-def parsed_date_values(flat: DataFrame, entries: list[str]) -> DataFrame:
-    """(raw, prepared, date) for every distinct raw birth/death date value."""
-    raws = raw_value_rows(flat, entries, ["birth_date", "death_date"])
-    raws = raws.withColumn("prepared", wiki.date_text(F.col("raw")))
-    return wiki.with_parsed_date(raws, "raw", "date")
+def _latest_small(flat: DataFrame, value) -> DataFrame:
+    """Per page, ``value`` (a small struct computed per revision) of its latest revision.
+
+    The value is computed before the shuffle, so page text never crosses the network.
+    """
+    rows = flat.select("page_id", F.struct("rev_timestamp", "rev_id").alias("o"), value.alias("v"))
+    return rows.groupBy("page_id").agg(F.max_by("v", "o").alias("v")).select("page_id", "v.*")
 
 
-def infobox_type_census(latest: DataFrame, entries: list[str]) -> DataFrame:
+def infobox_type_census(flat: DataFrame, entries: list[str]) -> DataFrame:
     """Current pages per infobox type, and how many of them the allow-list admits."""
-    pages = latest.where(wiki.has_infobox(F.col("text"))).select(
-        wiki.infobox_type(F.col("text")).alias("type"), admits(F.col("text"), entries).alias("ok"),
+    text = F.col("text")
+    value = F.struct(
+        F.coalesce(wiki.has_infobox(text), F.lit(False)).alias("boxed"),
+        wiki.infobox_type(text).alias("type"),
+        admits(text, entries).alias("ok"),
     )
+    pages = _latest_small(flat, value).where("boxed")
     return pages.groupBy("type").agg(
         F.count("*").alias("pages"), F.count_if(F.col("ok")).alias("admitted_pages"),
     )
@@ -167,10 +173,15 @@ def extraction_gaps(persons: DataFrame) -> DataFrame:
         .select("field", F.col("persons").cast("bigint"), F.col("missing").cast("bigint"))
 
 
-def date_parse_failures(latest: DataFrame, entries: list[str]) -> DataFrame:
+def date_parse_failures(flat: DataFrame, entries: list[str]) -> DataFrame:
     """Non-empty raw date values of current admitted pages that give no date."""
-    admitted = latest.where(admits(F.col("text"), entries)).select("page_id", "text")
-    admitted = with_raw_fields(admitted)
+    text = F.col("text")
+    value = F.struct(
+        admits(text, entries).alias("ok"),
+        wiki.raw_field(text, "birth_date").alias("birth_date_raw"),
+        wiki.raw_field(text, "death_date").alias("death_date_raw"),
+    )
+    admitted = _latest_small(flat, value).where("ok")
     rows = admitted.select(
         "page_id",
         F.explode(F.array(

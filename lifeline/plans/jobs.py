@@ -147,7 +147,7 @@ def write_persons(spark, tables_dir):
 
 
 def infobox_type_census(spark, tables_dir):
-    return X.infobox_type_census(X.latest_page_revisions(flat_pages(spark, tables_dir)), allow_list(spark, tables_dir))
+    return X.infobox_type_census(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
 def extraction_gaps(spark, tables_dir):
@@ -155,7 +155,7 @@ def extraction_gaps(spark, tables_dir):
 
 
 def date_parse_failures(spark, tables_dir):
-    return X.date_parse_failures(X.latest_page_revisions(flat_pages(spark, tables_dir)), allow_list(spark, tables_dir))
+    return X.date_parse_failures(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------- indexing

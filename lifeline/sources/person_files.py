@@ -39,7 +39,7 @@ def read_person_folder(spark: SparkSession, path: str, batch: int) -> DataFrame:
     """
     files = (
         spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true")
-        .option("wholetext", "true").text(path)
+        .text(path, wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("file_name"),
                 F.col("_metadata.file_modification_time").alias("written_at"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeline.functions.analysis import STOP_WORDS, tokens
+from lifeline.session import stored
 
 K1 = 1.2
 B = 0.75
@@ -182,15 +183,32 @@ def wildcard_matches(c: DataFrame, postings: DataFrame, tstats: DataFrame) -> Da
     return _constant_matches(hits, postings)
 
 
+def _regex_prefix(pattern):
+    """A literal prefix every full match of the expression starts with ('' if unsure).
+
+    The leading run of plain characters counts, minus its last character when a
+    quantifier follows; an expression with an alternation anywhere gets no prefix.
+    """
+    run = F.regexp_extract(pattern, r"^([^\\.^$|?*+()\[\]{}]*)", 1)
+    after = F.substr(pattern, F.length(run) + 1, F.lit(1))
+    trimmed = F.when(after.isin("?", "*", "{"), F.substr(run, F.lit(1), F.length(run) - 1)).otherwise(run)
+    return F.when(pattern.contains("|"), F.lit("")).otherwise(trimmed)
+
+
 def regex_matches(c: DataFrame, postings: DataFrame, tstats: DataFrame) -> DataFrame:
-    """Regex clauses that fully match a term; an invalid expression matches nothing."""
+    """Regex clauses that fully match a term; an invalid expression matches nothing.
+
+    A literal prefix of the expression, when there is one, narrows the candidate
+    terms through the prefix-key join; the full expression then decides.
+    """
     r = c.where((F.col("kind") == "regex") & F.col("value").isNotNull()).select(
         "query_id", "clause_id", "field", "boost", F.lower("value").alias("pattern"))
     r = r.where(F.expr("try_reflect('java.util.regex.Pattern', 'compile', pattern)").isNotNull())
     r = r.withColumn("regex", F.concat(F.lit("^(?:"), F.col("pattern"), F.lit(")$")))
     r = r.where(F.expr("try_reflect('java.util.regex.Pattern', 'compile', regex)").isNotNull())
-    hits = r.join(_dictionary(tstats, r.select("field").distinct()), "field") \
-        .where(F.expr("term rlike regex"))
+    r = r.withColumn("key", _regex_prefix(F.col("pattern"))).withColumn("m", F.length("key"))
+    keys = _prefix_keys(_dictionary(tstats, r.select("field").distinct()), r.select("field", "m").distinct())
+    hits = r.join(keys, ["field", "m", "key"]).where(F.expr("term rlike regex"))
     return _constant_matches(hits, postings)
 
 
@@ -249,7 +267,11 @@ def fuzzy_matches(c: DataFrame, postings: DataFrame, tstats: DataFrame, fstats:
                   F.explode(deletion_variants(F.col("v"), max_edits)).alias("key")) \
         .where(F.length("v") - F.length("key") <= F.col("k"))
     dictionary = _dictionary(tstats, f.select("field").distinct())
-    dv = dictionary.select("field", "term", F.explode(deletion_variants(F.col("term"), max_edits)).alias("key"))
+    # Only terms whose length is within reach of some clause value can be candidates.
+    reach = f.groupBy("field").agg(
+        (F.min(F.length("v")) - F.max("k")).alias("lo"), (F.max(F.length("v")) + F.max("k")).alias("hi"))
+    near = dictionary.join(F.broadcast(reach), "field").where(F.length("term").between(F.col("lo"), F.col("hi")))
+    dv = near.select("field", "term", F.explode(deletion_variants(F.col("term"), max_edits)).alias("key"))
     cand = qv.join(dv, ["field", "key"]).select("query_id", "clause_id", "field", "v", "k", "term").distinct()
     cand = cand.withColumn("edits", F.levenshtein("v", "term")).where(F.col("edits") <= F.col("k"))
     top = cand.withColumn("r", F.row_number().over(
@@ -374,13 +396,13 @@ def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFr
 
 def search(clauses: DataFrame, index) -> DataFrame:
     """(query_id, id, score): every matching person of every query, score rounded to 6 places."""
-    c = prepare_clauses(clauses).checkpoint()
+    c = stored(prepare_clauses(clauses), "clauses")
     n_persons = index.persons.count()
     matches, usable = leaf_matches(c, index, n_persons)
     # Leaf matches feed every boolean level; store them once instead of recomputing.
-    matches = matches.checkpoint()
-    usable = usable.checkpoint()
-    depths = clause_depths(c).checkpoint()
+    matches = stored(matches, "leaf-matches")
+    usable = stored(usable, "leaf-usable")
+    depths = stored(clause_depths(c), "clause-depths")
     max_depth = depths.agg(F.max("depth")).first()[0]
     if max_depth is None:
         return matches.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double")
@@ -399,8 +421,8 @@ def search(clauses: DataFrame, index) -> DataFrame:
             "query_id", "clause_id", "id", (F.col("score") * F.col("boost")).alias("score"))
         g_usable = level_usable.withColumnRenamed("parent_key", "clause_id").join(
             groups.select("query_id", "clause_id"), ["query_id", "clause_id"])
-        matches = matches.unionByName(g_matches).checkpoint()
-        usable = usable.unionByName(g_usable).checkpoint()
+        matches = stored(matches.unionByName(g_matches), "matches")
+        usable = stored(usable.unionByName(g_usable), "usable")
     return result.select("query_id", "id", F.round("score", 6).alias("score"))
 
 

@@ -19,7 +19,7 @@ from lifeline.operators import graph as G
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.operators import search as S
-from lifeline.session import new_run_dir
+from lifeline.session import new_run_dir, stored
 from lifeline.sources import dump as D
 from lifeline.sources import index_store
 from lifeline.sources import person_files as PF
@@ -182,13 +182,13 @@ def upsert_persons(spark, tables_dir):
 def build_index_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Indexing run: check lines, quarantine rejects, upsert, write a committed version."""
     # Lines are parsed once; rejects and persons are both read from the stored result.
-    classified = PF.classify_person_lines(lines).checkpoint()
+    classified = stored(PF.classify_person_lines(lines), "lines")
     PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
     persons = I.upsert_persons(PF.person_rows(classified))
     staged = f"{root}/staging-{new_run_dir(spark, 'p').rsplit('-', 1)[-1]}"
     persons.write.parquet(staged)
-    stored = spark.read.parquet(staged)
-    return _write_index(spark, root, stored)
+    saved = spark.read.parquet(staged)
+    return _write_index(spark, root, saved)
 
 
 def _write_index(spark: SparkSession, root: str, persons: DataFrame) -> str:
@@ -224,7 +224,7 @@ def refresh_index_root(spark: SparkSession, root: str, new_lines: DataFrame) ->
     current until the commit row is appended.
     """
     old = index_store.open_index(spark, root)
-    classified = PF.classify_person_lines(new_lines).checkpoint()
+    classified = stored(PF.classify_person_lines(new_lines), "lines")
     PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
     merged = I.merge_persons(old.persons, PF.person_rows(classified))
     staged = f"{root}/staging-{new_run_dir(spark, 'p').rsplit('-', 1)[-1]}"
@@ -251,9 +251,9 @@ def update_index_from_dump(spark, tables_dir):
         .withColumn("source", F.lit("files"))
     merged = files.unionByName(dumped.select(*PERSON_COLUMNS).withColumn("source", F.lit("dump")))
     root = new_run_dir(spark, "index-merged")
-    stored = merged.withColumn("batch", F.lit(None).cast("int")).withColumn("written_at", F.lit(None).cast("timestamp")) \
+    saved = merged.withColumn("batch", F.lit(None).cast("int")).withColumn("written_at", F.lit(None).cast("timestamp")) \
         .withColumn("file_name", F.lit(None).cast("string")).withColumn("line_no", F.lit(None).cast("int"))
-    path = _write_index(spark, root, stored)
+    path = _write_index(spark, root, saved)
     return spark.read.parquet(f"{path}/persons").select(*PERSON_COLUMNS, "source")
 
 
@@ -361,7 +361,7 @@ def search_batch(spark, tables_dir):
 
 def _resolved(spark, tables_dir):
     """Rank-1 person of every query, stored once: both sides of each request read it."""
-    return resolve_person(spark, tables_dir).checkpoint()
+    return stored(resolve_person(spark, tables_dir), "resolved")
 
 
 def pairs_table(spark, tables_dir):

@@ -48,3 +48,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def require_absent(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
+
+
+def stored(df, name: str = "stage"):
+    """Write ``df`` once under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once; a lost
+    executor later recomputes nothing before this point.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

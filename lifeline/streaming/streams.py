@@ -20,7 +20,7 @@ from lifeline.operators import extract as X
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.plans import jobs
-from lifeline.session import new_run_dir, path_exists
+from lifeline.session import new_run_dir, path_exists, stored
 from lifeline.sources import dump as D
 from lifeline.sources import person_files as PF
 
@@ -106,38 +106,49 @@ def _stream_table(spark: SparkSession, source: str, schema, max_files: int | Non
     return reader.parquet(folder)
 
 
-def _run_available(stream: DataFrame, fn, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint) \
+def _log_changes(spark: SparkSession, state_dir: str):
+    """A foreachBatch function appending each micro-batch's changed keys to the change log."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        unit = f"batch-{batch_id}"
+        if unit in ledger_rows(spark, state_dir):
+            return
+        out = _attempt(state_dir, "changes", unit)
+        batch.withColumn("unit", F.lit(unit)).write.parquet(out)
+        record_unit(spark, state_dir, unit, out)
+    return append
+
+
+def _run_update(stream: DataFrame, fn, checkpoint: str) -> None:
+    q = stream.writeStream.outputMode("update").foreachBatch(fn).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     q.awaitTermination()
 
 
+def change_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    paths = [p for u, p in ledger_rows(spark, state_dir).items() if u.startswith("batch-")]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def stream_extract(spark: SparkSession, source: str, entries: list[str], state_dir: str,
                    max_files: int | None = None) -> DataFrame:
     """Keep the latest revision per page across arrivals; persons are the admitted ones.
 
-    Each micro-batch is reduced to per-page latest candidates and merged with the
-    stored state (greatest timestamp, then rev_id, wins), so an old revision arriving
-    late never replaces a newer one and a newer failing revision deletes the person.
+    Extraction runs per revision as it arrives; the newest revision per page
+    (greatest timestamp, then rev_id) is kept in Structured Streaming's state, and
+    each micro-batch appends only the pages whose newest revision changed to a change
+    log.  So an old revision arriving late never replaces a newer one, a newer
+    failing revision removes the person, and a micro-batch costs what it carries,
+    not what the table holds.  The persons table is the latest entry per page.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        unit = f"batch-{batch_id}"
-        if unit in ledger_rows(spark, state_dir):
-            return
-        cand = X.latest_records(X.candidate_records(D.flatten_pages(batch), entries))
-        prev = _latest_state(spark, state_dir, "batch-")
-        if prev is not None:
-            cand = X.latest_records(spark.read.parquet(prev).unionByName(cand))
-        out = _attempt(state_dir, "state", unit)
-        cand.write.parquet(out)
-        record_unit(spark, state_dir, unit, out)
-
-    _run_available(_stream_table(spark, source, D.PAGE_SCHEMA, max_files), merge, f"{state_dir}/_checkpoint")
-    state = _latest_state(spark, state_dir, "batch-")
-    if state is None:
+    stream = _stream_table(spark, source, D.PAGE_SCHEMA, max_files)
+    latest = X.latest_records(X.candidate_records(D.flatten_pages(stream), entries))
+    _run_update(latest, _log_changes(spark, state_dir), f"{state_dir}/_checkpoint")
+    log = change_log(spark, state_dir)
+    if log is None:
         return spark.createDataFrame([], "id bigint, title string, names array<string>, birth_date date, "
                                          "death_date date, birth_place string, death_place string")
-    return X.persons_from_latest(spark.read.parquet(state))
+    current = X.latest_records(log.select("page_id", "rev_timestamp", "rev_id", "admitted", "person"))
+    return X.persons_from_latest(current)
 
 
 def stream_extract_persons(spark, tables_dir):
@@ -149,51 +160,56 @@ def stream_upserts(spark: SparkSession, source: str, state_dir: str, with_index:
                    max_files: int | None = None) -> str:
     """Apply person-file lines as they arrive; returns the state folder.
 
-    Each micro-batch quarantines its rejected lines and merges its person lines into
-    the stored persons (latest by batch, written_at, file_name, line_no), so the
-    arrival order of files never matters.  With ``with_index`` the postings of ids
-    whose record changed are replaced and the statistics recomputed.
+    Rejected lines go to a quarantine table through an exactly-once file sink.  Person
+    lines feed a streaming aggregation that keeps, per id, the latest line (by batch,
+    written_at, file_name, line_no), so the arrival order of files never matters;
+    each micro-batch appends the ids whose record it touched to a change log, with
+    their postings when ``with_index`` is set.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    lines = _stream_table(spark, source, PF.LINE_SCHEMA, max_files)
+    classified = PF.classify_person_lines(lines)
+    rq = PF.line_rejects(classified).writeStream.format("parquet").option("path", f"{state_dir}/quarantine") \
+        .option("checkpointLocation", f"{state_dir}/_quarantine_checkpoint").outputMode("append") \
+        .trigger(availableNow=True).start()
+    rq.awaitTermination()
+
+    persons = I.upsert_persons(PF.person_rows(_stream_table(spark, source, PF.LINE_SCHEMA, max_files)
+                                              .transform(PF.classify_person_lines)))
+    log_changes = _log_changes(spark, state_dir)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id}"
         if unit in ledger_rows(spark, state_dir):
             return
-        classified = PF.classify_person_lines(batch)
-        out = _attempt(state_dir, "state", unit)
-        PF.line_rejects(classified).write.parquet(f"{out}/rejects")
-        rows = PF.person_rows(classified)
-        prev = _latest_state(spark, state_dir, "batch-")
-        if prev is None:
-            persons = I.upsert_persons(rows)
-        else:
-            persons = I.merge_persons(spark.read.parquet(f"{prev}/persons"), rows)
-        persons.write.parquet(f"{out}/persons")
+        out = _attempt(state_dir, "changes", unit)
+        batch.withColumn("unit", F.lit(unit)).write.parquet(out)
         if with_index:
-            stored = spark.read.parquet(f"{out}/persons")
-            if prev is None:
-                posts = I.postings(stored)
-            else:
-                old = spark.read.parquet(f"{prev}/persons")
-                posts = I.refresh_postings(spark.read.parquet(f"{prev}/index/postings"), stored,
-                                           I.changed_ids(old, stored))
-            posts.write.parquet(f"{out}/index/postings")
-            written = spark.read.parquet(f"{out}/index/postings")
-            I.term_stats(written).write.parquet(f"{out}/index/term_stats")
-            I.field_stats(written).write.parquet(f"{out}/index/field_stats")
+            saved = spark.read.parquet(out)
+            I.postings(saved).withColumn("unit", F.lit(unit)).write.parquet(f"{out}-postings")
         record_unit(spark, state_dir, unit, out)
 
-    _run_available(_stream_table(spark, source, PF.LINE_SCHEMA, max_files), merge, f"{state_dir}/_checkpoint")
+    _run_update(persons, append if with_index else log_changes, f"{state_dir}/_checkpoint")
     return state_dir
 
 
 def current_persons(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = _latest_state(spark, state_dir, "batch-")
-    return spark.read.parquet(f"{state}/persons")
+    """The persons table: per id, the latest record in the change log."""
+    log = change_log(spark, state_dir)
+    cols = I.PERSON_COLUMNS + I.ORDER_COLUMNS
+    best = log.groupBy("id").agg(F.max_by(F.struct(*cols, "unit"), F.struct(*I.ORDER_COLUMNS)).alias("r"))
+    return best.select(*[F.col(f"r.{c}").alias(c) for c in cols + ["unit"]])
+
+
+def current_postings(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Postings of each id's current record only; older versions are left out."""
+    paths = [p + "-postings" for u, p in ledger_rows(spark, state_dir).items() if u.startswith("batch-")]
+    posts = spark.read.parquet(*paths)
+    current = current_persons(spark, state_dir).select("id", "unit")
+    return posts.join(current, ["id", "unit"], "left_semi").drop("unit")
 
 
 def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
-    paths = [f"{p}/rejects" for u, p in ledger_rows(spark, state_dir).items() if u.startswith("batch-")]
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(f"{state_dir}/quarantine")
 
 
 def stream_person_upserts(spark, tables_dir):
@@ -203,10 +219,13 @@ def stream_person_upserts(spark, tables_dir):
 
 
 def stream_index_refresh(spark, tables_dir):
+    """Postings kept current while person files stream in; statistics follow from them."""
     src = f"{tables_dir.rstrip('/')}::person_files.parquet"
     state = stream_upserts(spark, src, new_run_dir(spark, "stream-index"), with_index=True)
-    return spark.read.parquet(f"{_latest_state(spark, state, 'batch-')}/index/postings").select(
-        "field", "term", "id", "tf", "positions", "field_len")
+    posts = stored(current_postings(spark, state), "stream-postings")
+    I.term_stats(posts).write.parquet(f"{state}/term_stats")
+    I.field_stats(posts).write.parquet(f"{state}/field_stats")
+    return posts.select("field", "term", "id", "tf", "positions", "field_len")
 
 
 def answer_requests(spark: SparkSession, source: str, resolved: DataFrame, out_dir: str,

@@ -104,3 +104,21 @@ def test_flagship_covers_every_request(spark, tables):
     assert out.where(F.col("verdict").isNull()).count() == 0
     summary = jobs.verdict_summary(spark, tables)
     assert summary.agg(F.sum("pairs")).first()[0] == distinct_pairs
+
+
+def test_stream_index_equals_rebuild(spark, tables):
+    streamed = streams.stream_index_refresh(spark, tables)
+    cols = ["field", "term", "id", "tf", "positions", "field_len"]
+    assert _rows(streamed, cols) == _rows(jobs.build_index(spark, tables), cols)
+
+
+def test_streamed_extraction_in_any_arrival_order(spark, tables, scratch_dir):
+    src = os.path.join(scratch_dir, "arrivals")
+    # Rows are spread over several files with no regard to time, so newer revisions
+    # of a page can arrive before older ones.
+    jobs.pages(spark, tables).repartition(5, F.rand(3)).write.parquet(src)
+    state = os.path.join(scratch_dir, "state")
+    got = streams.stream_extract(spark, src, jobs.allow_list(spark, tables), state, max_files=1)
+    assert _rows(got) == _rows(jobs.extract_persons(spark, tables))
+    again = streams.stream_extract(spark, src, jobs.allow_list(spark, tables), state, max_files=1)
+    assert _rows(again) == _rows(got)

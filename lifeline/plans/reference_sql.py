@@ -91,6 +91,53 @@ FROM windows WHERE received_at <= window_end + INTERVAL 6 HOUR
 GROUP BY window_start, window_end
 """
 
+# Person records per valid line: missing values (absent, JSON null, 'null') are NULL;
+# dates must read 'yyyy-MM-dd' with an optional '-' and at least four year digits.
+_PERSON_RECORDS = _PERSON_LINES + """
+, fields AS (
+  SELECT batch, file_name, line_no, written_at,
+         CAST(json_extract(line, '$.id') AS BIGINT) AS id,
+         json_extract_string(line, '$.title') AS title,
+         CASE WHEN json_type(line, '$.names') = 'ARRAY' THEN json_extract_string(line, '$.names[*]') END AS names,
+         CASE WHEN json_type(line, '$.birth_date') = 'VARCHAR' THEN json_extract_string(line, '$.birth_date') END AS bd,
+         CASE WHEN json_type(line, '$.death_date') = 'VARCHAR' THEN json_extract_string(line, '$.death_date') END AS dd,
+         nullif(CASE WHEN json_type(line, '$.birth_place') = 'VARCHAR'
+                     THEN json_extract_string(line, '$.birth_place') END, 'null') AS birth_place,
+         nullif(CASE WHEN json_type(line, '$.death_place') = 'VARCHAR'
+                     THEN json_extract_string(line, '$.death_place') END, 'null') AS death_place
+  FROM typed WHERE reason IS NULL
+), records AS (
+  SELECT *,
+    CASE WHEN regexp_matches(bd, '^-?[0-9]{4,}-[0-9]{2}-[0-9]{2}$')
+              AND CAST(regexp_extract(bd, '^-?([0-9]+)-', 1) AS BIGINT) <= 9999
+         THEN try(make_date(CAST(regexp_extract(bd, '^(-?[0-9]+)-', 1) AS BIGINT),
+                            CAST(regexp_extract(bd, '-([0-9]{2})-[0-9]{2}$', 1) AS BIGINT),
+                            CAST(regexp_extract(bd, '-([0-9]{2})$', 1) AS BIGINT))) END AS birth_date,
+    CASE WHEN regexp_matches(dd, '^-?[0-9]{4,}-[0-9]{2}-[0-9]{2}$')
+              AND CAST(regexp_extract(dd, '^-?([0-9]+)-', 1) AS BIGINT) <= 9999
+         THEN try(make_date(CAST(regexp_extract(dd, '^(-?[0-9]+)-', 1) AS BIGINT),
+                            CAST(regexp_extract(dd, '-([0-9]{2})-[0-9]{2}$', 1) AS BIGINT),
+                            CAST(regexp_extract(dd, '-([0-9]{2})$', 1) AS BIGINT))) END AS death_date
+  FROM fields
+)
+"""
+
+LOAD_PERSON_FILES = _PERSON_RECORDS + """
+SELECT batch, file_name, line_no, written_at, id, title, names, birth_date, death_date, birth_place, death_place
+FROM records
+"""
+
+UPSERT_PERSONS = _PERSON_RECORDS + """
+SELECT id, r.title, r.names, r.birth_date, r.death_date, r.birth_place, r.death_place, r.batch
+FROM (
+  SELECT id, arg_max({'title': title, 'names': names, 'birth_date': birth_date, 'death_date': death_date,
+                      'birth_place': birth_place, 'death_place': death_place, 'batch': batch},
+                     (batch, written_at, file_name, line_no)) AS r
+  FROM records GROUP BY id
+)
+"""
+
+
 ALL: dict[str, str] = {
     "page_text": PAGE_TEXT,
     "read_pages": READ_PAGES,
@@ -100,4 +147,6 @@ ALL: dict[str, str] = {
     "title_collisions": TITLE_COLLISIONS,
     "name_ambiguity": NAME_AMBIGUITY,
     "request_windows": REQUEST_WINDOWS,
+    "load_person_files": LOAD_PERSON_FILES,
+    "upsert_persons": UPSERT_PERSONS,
 }

@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from lifeline.plans import jobs, reference_sql
 from lifeline.streaming import streams
@@ -21,6 +22,8 @@ JOBS = {
     "title_collisions": jobs.title_collisions,
     "name_ambiguity": jobs.name_ambiguity,
     "request_windows": streams.request_windows,
+    "load_person_files": jobs.load_person_files,
+    "upsert_persons": jobs.upsert_persons,
 }
 
 
@@ -51,8 +54,15 @@ def duck(data_dir):
 @pytest.mark.parametrize("name", sorted(reference_sql.ALL))
 def test_job_matches_reference_sql(spark, duck, name):
     con, folder = duck
-    expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(reference_sql.ALL[name]).fetchall()), key=_key)
     got_df = JOBS[name](spark, folder)
+    # Python dates cannot hold BC years, so dates are compared as day numbers.
+    dates = [c for c, t in got_df.dtypes if t == "date"]
+    got_df = got_df.select(*[F.unix_date(c).alias(c) if c in dates else F.col(c) for c in got_df.columns])
+    sql = reference_sql.ALL[name]
+    if dates:
+        days = ", ".join(f"datediff('day', DATE '1970-01-01', {c}) AS {c}" for c in dates)
+        sql = f"SELECT * REPLACE ({days}) FROM ({sql})"
+    expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
     assert len(got) == len(expected)
     assert got == expected

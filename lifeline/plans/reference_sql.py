@@ -127,16 +127,116 @@ SELECT batch, file_name, line_no, written_at, id, title, names, birth_date, deat
 FROM records
 """
 
-UPSERT_PERSONS = _PERSON_RECORDS + """
-SELECT id, r.title, r.names, r.birth_date, r.death_date, r.birth_place, r.death_place, r.batch
-FROM (
+_PERSONS = _PERSON_RECORDS + """
+, winners AS (
   SELECT id, arg_max({'title': title, 'names': names, 'birth_date': birth_date, 'death_date': death_date,
                       'birth_place': birth_place, 'death_place': death_place, 'batch': batch},
                      (batch, written_at, file_name, line_no)) AS r
   FROM records GROUP BY id
+), persons AS (
+  SELECT id, r.title AS title, r.names AS names, r.birth_date AS birth_date, r.death_date AS death_date,
+         r.birth_place AS birth_place, r.death_place AS death_place, r.batch AS batch
+  FROM winners
 )
 """
 
+UPSERT_PERSONS = _PERSONS + """
+SELECT id, title, names, birth_date, death_date, birth_place, death_place, batch FROM persons
+"""
+
+
+def _parts(place: str) -> str:
+    """Comma-separated parts of a place, trailing empty parts dropped (SQL text)."""
+    trimmed = f"regexp_replace({place}, ',+$', '')"
+    return (f"CASE WHEN {place} IS NULL OR {trimmed} = '' THEN []::VARCHAR[] "
+            f"ELSE string_split({trimmed}, ',') END")
+
+
+_PLACE_LIST = (f"CASE WHEN birth_place IS NULL AND death_place IS NULL THEN NULL "
+               f"ELSE list_concat({_parts('birth_place')}, {_parts('death_place')}) END")
+
+PLACE_TOKENS = _PERSONS + f"""
+SELECT id, {_PLACE_LIST} AS places FROM persons
+"""
+
+# Every pair of dated persons with different titles whose lifespans allow a meeting.
+_PAIRS = _PERSONS + f"""
+, dated AS (
+  SELECT id, title, birth_date AS b, death_date AS d, {_PLACE_LIST} AS places
+  FROM persons WHERE birth_date IS NOT NULL
+), pairs AS (
+  SELECT x.id AS id_a, y.id AS id_b,
+         CASE WHEN x.b = y.b THEN 'could_meet'
+              WHEN (CASE WHEN x.b < y.b THEN x.d ELSE y.d END) IS NULL THEN 'could_meet_open'
+              ELSE 'could_meet' END AS verdict,
+         CASE WHEN x.places IS NULL OR y.places IS NULL THEN NULL
+              WHEN list_has_any(x.places, y.places) THEN 'HIGH' ELSE 'LOW' END AS likelihood
+  FROM dated x JOIN dated y ON x.id < y.id AND x.title <> y.title
+  WHERE x.b = y.b
+     OR (CASE WHEN x.b < y.b THEN x.d ELSE y.d END) IS NULL
+     OR (CASE WHEN x.b < y.b THEN x.d ELSE y.d END) >= greatest(x.b, y.b)
+)
+"""
+
+CONTEMPORARIES = _PAIRS + """
+SELECT id_a, id_b, verdict, likelihood FROM pairs
+"""
+
+CONTEMPORARY_COUNTS = _PAIRS + """
+, sides AS (SELECT id_a AS id, verdict FROM pairs UNION ALL SELECT id_b AS id, verdict FROM pairs)
+SELECT d.id, coalesce(c.n, 0) AS contemporaries, coalesce(c.o, 0) AS open
+FROM dated d LEFT JOIN (
+  SELECT id, count(*) AS n, count(*) FILTER (WHERE verdict = 'could_meet_open') AS o FROM sides GROUP BY id
+) c USING (id)
+"""
+
+BIRTHS_BY_CENTURY = _PERSONS + """
+SELECT CAST(CASE WHEN y >= 1 THEN floor((y - 1) / 100) + 1
+                 WHEN y <= -1 THEN -(floor((-y - 1) / 100) + 1) ELSE 0 END AS INTEGER) AS century,
+       count(*) AS persons, count(death_date) AS with_death
+FROM (SELECT year(birth_date) AS y, death_date FROM persons WHERE birth_date IS NOT NULL)
+GROUP BY 1
+"""
+
+ALIVE_PER_DECADE = _PERSONS + """
+SELECT CAST(t.d AS INTEGER) AS decade, count(*) AS alive, count(*) FILTER (WHERE death_date IS NULL) AS open
+FROM persons, range(-800, 2021, 10) AS t(d)
+WHERE birth_date IS NOT NULL AND birth_date <= make_date(t.d, 1, 1)
+  AND (death_date IS NULL OR death_date >= make_date(t.d, 1, 1))
+GROUP BY t.d
+"""
+
+PLACE_GAZETTEER = _PERSONS + """
+, raw_parts AS (
+  SELECT id, 'b' AS side, unnest(string_split(birth_place, ',')) AS raw FROM persons WHERE birth_place IS NOT NULL
+  UNION ALL
+  SELECT id, 'd' AS side, unnest(string_split(death_place, ',')) AS raw FROM persons WHERE death_place IS NOT NULL
+), parts AS (
+  SELECT id, side, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS part FROM raw_parts
+)
+SELECT part, count(DISTINCT id) FILTER (WHERE side = 'b') AS births,
+       count(DISTINCT id) FILTER (WHERE side = 'd') AS deaths, count(DISTINCT id) AS persons
+FROM parts WHERE part <> '' GROUP BY part
+"""
+
+_ISO = "printf('%s%04d-%02d-%02d', CASE WHEN year({d}) < 0 THEN '-' ELSE '' END, abs(year({d})), month({d}), day({d}))"
+
+FIELD_VALUES = _PERSONS + f"""
+SELECT id, 'title' AS field, 0 AS ordinal, title AS value FROM persons WHERE title IS NOT NULL
+UNION ALL
+SELECT id, 'names', CAST(i - 1 AS INTEGER), names[i]
+FROM (SELECT id, names, unnest(range(1, len(names) + 1)) AS i FROM persons WHERE names IS NOT NULL)
+WHERE names[i] IS NOT NULL
+UNION ALL
+SELECT id, 'birth_date', 0, {_ISO.format(d='birth_date')} FROM persons WHERE birth_date IS NOT NULL
+UNION ALL
+SELECT id, 'death_date', 0, {_ISO.format(d='death_date')} FROM persons WHERE death_date IS NOT NULL
+UNION ALL
+SELECT id, 'birth_place', 0, birth_place FROM persons WHERE birth_place IS NOT NULL
+UNION ALL
+SELECT id, 'death_place', 0, death_place FROM persons WHERE death_place IS NOT NULL
+"""
+
 
 ALL: dict[str, str] = {
     "page_text": PAGE_TEXT,
@@ -149,4 +249,11 @@ ALL: dict[str, str] = {
     "request_windows": REQUEST_WINDOWS,
     "load_person_files": LOAD_PERSON_FILES,
     "upsert_persons": UPSERT_PERSONS,
+    "place_tokens": PLACE_TOKENS,
+    "contemporaries": CONTEMPORARIES,
+    "contemporary_counts": CONTEMPORARY_COUNTS,
+    "births_by_century": BIRTHS_BY_CENTURY,
+    "alive_per_decade": ALIVE_PER_DECADE,
+    "place_gazetteer": PLACE_GAZETTEER,
+    "field_values": FIELD_VALUES,
 }

@@ -238,6 +238,70 @@ SELECT id, 'death_place', 0, death_place FROM persons WHERE death_place IS NOT N
 """
 
 
+_TOKEN = "'[\\p{L}\\p{M}\\p{N}_]+(?:[''’.][\\p{L}\\p{M}\\p{N}_]+)*'"
+_STOP = ("['a', 'an', 'and', 'are', 'as', 'at', 'be', 'but', 'by', 'for', 'if', 'in', 'into', 'is', 'it', "
+         "'no', 'not', 'of', 'on', 'or', 'such', 'that', 'the', 'their', 'then', 'there', 'these', "
+         "'they', 'this', 'to', 'was', 'will', 'with']")
+
+# Index statistics over the persons: kept tokens with positions, then BM25 inputs.
+_INDEX = _PERSONS + f"""
+, fvals AS (
+  SELECT id, 'title' AS field, [title] AS vals FROM persons WHERE title IS NOT NULL
+  UNION ALL SELECT id, 'names', list_filter(names, lambda x: x IS NOT NULL) FROM persons WHERE names IS NOT NULL
+  UNION ALL SELECT id, 'birth_date', [{_ISO.format(d='birth_date')}] FROM persons WHERE birth_date IS NOT NULL
+  UNION ALL SELECT id, 'death_date', [{_ISO.format(d='death_date')}] FROM persons WHERE death_date IS NOT NULL
+  UNION ALL SELECT id, 'birth_place', [birth_place] FROM persons WHERE birth_place IS NOT NULL
+  UNION ALL SELECT id, 'death_place', [death_place] FROM persons WHERE death_place IS NOT NULL
+), toks AS (
+  SELECT id, field,
+         flatten(list_transform(vals, lambda v: list_transform(regexp_extract_all(v, {_TOKEN}), lambda t: lower(t)))) AS ts
+  FROM fvals
+), kept AS (
+  SELECT id, field, term FROM (SELECT id, field, unnest(ts) AS term FROM toks)
+  WHERE NOT list_contains({_STOP}, term)
+), tf AS (SELECT field, term, id, count(*) AS tf FROM kept GROUP BY ALL),
+flen AS (SELECT field, id, count(*) AS field_len FROM kept GROUP BY ALL),
+dfs AS (SELECT field, term, count(DISTINCT id) AS df FROM kept GROUP BY ALL),
+fstats AS (SELECT field, count(*) AS doc_count, avg(field_len) AS avg_len FROM flen GROUP BY field)
+"""
+
+# Queries made only of top-level term clauses, scored with BM25 (k1 = 1.2, b = 0.75).
+SEARCH_TERMS = _INDEX + f"""
+, clauses AS (SELECT DISTINCT * FROM query_clauses),
+eligible AS (
+  SELECT query_id FROM clauses GROUP BY query_id
+  HAVING bool_and(kind = 'term' AND parent_id IS NULL)
+), qterms AS (
+  SELECT query_id, clause_id, occur, field, boost, unnest(terms) AS term FROM (
+    SELECT c.query_id, clause_id, occur, coalesce(field, 'names') AS field, boost,
+           list_filter(list_transform(regexp_extract_all(value, {_TOKEN}), lambda t: lower(t)),
+                       lambda t: NOT list_contains({_STOP}, t)) AS terms
+    FROM clauses c JOIN eligible USING (query_id))
+), usable AS (
+  SELECT query_id, count(DISTINCT clause_id) FILTER (WHERE occur = 'must') AS n_must,
+         count(DISTINCT clause_id) FILTER (WHERE occur = 'should') AS n_should
+  FROM qterms GROUP BY query_id
+), hits AS (
+  SELECT q.query_id, q.clause_id, q.occur, t.id,
+         sum(q.boost * ln(1 + (s.doc_count - d.df + 0.5) / (d.df + 0.5))
+             * t.tf * 2.2 / (t.tf + 1.2 * (0.25 + 0.75 * l.field_len / s.avg_len))) AS score
+  FROM qterms q JOIN tf t USING (field, term) JOIN dfs d USING (field, term)
+       JOIN flen l ON l.field = q.field AND l.id = t.id JOIN fstats s ON s.field = q.field
+  GROUP BY ALL
+), per AS (
+  SELECT query_id, id,
+         count(*) FILTER (WHERE occur = 'must') AS must_hits,
+         count(*) FILTER (WHERE occur = 'should') AS should_hits,
+         count(*) FILTER (WHERE occur = 'must_not') AS not_hits,
+         sum(score) FILTER (WHERE occur <> 'must_not') AS score
+  FROM hits GROUP BY ALL
+)
+SELECT query_id, id, round(coalesce(score, 0), 6) AS score
+FROM per JOIN usable USING (query_id)
+WHERE must_hits = n_must AND not_hits = 0 AND (n_must > 0 OR should_hits > 0) AND n_must + n_should > 0
+"""
+
+
 ALL: dict[str, str] = {
     "page_text": PAGE_TEXT,
     "read_pages": READ_PAGES,
@@ -256,4 +320,5 @@ ALL: dict[str, str] = {
     "alive_per_decade": ALIVE_PER_DECADE,
     "place_gazetteer": PLACE_GAZETTEER,
     "field_values": FIELD_VALUES,
+    "search_terms": SEARCH_TERMS,
 }

@@ -31,6 +31,7 @@ JOBS = {
     "alive_per_decade": jobs.alive_per_decade,
     "place_gazetteer": jobs.place_gazetteer,
     "field_values": jobs.field_values,
+    "search_terms": jobs.search_terms,
 }
 
 
@@ -72,4 +73,14 @@ def test_job_matches_reference_sql(spark, duck, name):
     expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
     assert len(got) == len(expected)
-    assert got == expected
+    if "score" in got_df.columns:
+        # Sums taken in a different order may differ in the last place.
+        pos = got_df.columns.index("score")
+        def strip(rows):
+            return [r[:pos] + r[pos + 1:] for r in rows]
+
+        assert sorted(strip(got), key=_key) == sorted(strip(expected), key=_key)
+        exp = {r[:pos] + r[pos + 1:]: r[pos] for r in expected}
+        assert all(abs(r[pos] - exp[r[:pos] + r[pos + 1:]]) <= 2e-6 for r in got)
+    else:
+        assert got == expected

@@ -487,3 +487,24 @@ def approx_distinct_names(spark, tables_dir):
         F.approx_count_distinct(F.when(F.col("k") == "n", F.col("v")), 0.005).cast("double").alias("distinct_names"),
         F.approx_count_distinct(F.when(F.col("k") == "p", F.col("v")), 0.005).cast("double").alias("distinct_places"),
     )
+
+
+def dump_index_drift(spark, tables_dir):
+    """Per id, how the dump's extracted record relates to the indexed one.
+
+    status is 'only_dump', 'only_files', 'same' or 'changed'; ``changed`` lists the
+    person fields whose values differ.  A refresh from the dump would touch exactly
+    the 'only_dump' and 'changed' ids.
+    """
+    fields = ["title", "names", "birth_date", "death_date", "birth_place", "death_place"]
+    dump = extract_persons(spark, tables_dir).select("id", F.struct(*fields).alias("d"))
+    files = indexed(spark, tables_dir).persons.select("id", F.struct(*fields).alias("f"))
+    both = dump.join(files, "id", "full")
+    diffs = F.filter(F.array(*[
+        F.when(~F.col(f"d.{c}").eqNullSafe(F.col(f"f.{c}")), F.lit(c)) for c in fields
+    ]), lambda x: x.isNotNull())
+    status = (F.when(F.col("f").isNull(), "only_dump").when(F.col("d").isNull(), "only_files")
+              .when(F.size(diffs) == 0, "same").otherwise("changed"))
+    return both.select("id", status.alias("status"),
+                       F.when(F.col("d").isNotNull() & F.col("f").isNotNull(), diffs)
+                       .otherwise(F.array().cast("array<string>")).alias("changed"))

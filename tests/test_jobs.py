@@ -122,3 +122,19 @@ def test_streamed_extraction_in_any_arrival_order(spark, tables, scratch_dir):
     assert _rows(got) == _rows(jobs.extract_persons(spark, tables))
     again = streams.stream_extract(spark, src, jobs.allow_list(spark, tables), state, max_files=1)
     assert _rows(again) == _rows(got)
+
+
+def test_dump_index_drift_partitions_ids(spark, tables):
+    drift = jobs.dump_index_drift(spark, tables)
+    dump_ids = {r["id"] for r in jobs.extract_persons(spark, tables).select("id").collect()}
+    file_ids = {r["id"] for r in jobs.indexed(spark, tables).persons.select("id").collect()}
+    got = {r["id"]: (r["status"], r["changed"]) for r in drift.collect()}
+    assert set(got) == dump_ids | file_ids
+    for i, (status, changed) in got.items():
+        if status == "only_dump":
+            assert i in dump_ids and i not in file_ids
+        elif status == "only_files":
+            assert i in file_ids and i not in dump_ids
+        else:
+            assert i in dump_ids and i in file_ids
+            assert (status == "same") == (changed == [])

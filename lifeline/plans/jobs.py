@@ -331,8 +331,22 @@ search_fuzzy = _search_kind("fuzzy")
 search_range = _search_kind("range")
 
 
+_MATCHES: dict[str, str] = {}
+
+
 def _matches(spark, tables_dir):
-    return search_boolean(spark, tables_dir)
+    """All matches of the clause batch, searched once per session and folder and stored.
+
+    Hit lists, counts, resolution and the meeting jobs all read this one table, as
+    the stages of one pipeline would.
+    """
+    key = f"{id(spark)}:{tables_dir}"
+    path = _MATCHES.get(key)
+    if path is None:
+        path = new_run_dir(spark, "matches")
+        search_boolean(spark, tables_dir).write.parquet(path)
+        _MATCHES[key] = path
+    return spark.read.parquet(path)
 
 
 def count_hits(spark, tables_dir):
@@ -351,7 +365,7 @@ def search_batch(spark, tables_dir):
     """Answer the whole clause batch against the stored index and write the hits table."""
     idx = indexed(spark, tables_dir)
     c = clauses(spark, tables_dir)
-    hits = S.search_batch(S.search(c, idx), c, idx.persons)
+    hits = S.search_batch(_matches(spark, tables_dir), c, idx.persons)
     out = new_run_dir(spark, "hits")
     hits.write.parquet(out)
     return spark.read.parquet(out)

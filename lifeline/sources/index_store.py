@@ -69,7 +69,9 @@ def write_version(spark: SparkSession, root: str, persons: DataFrame, postings:
     version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     path = f"{root}/v-{version}"
     persons.write.mode("errorifexists").parquet(f"{path}/persons")
-    (postings.repartition("field").sortWithinPartitions("field", "term")
+    # Range-partition on (field, term): tasks get balanced slices even of a huge
+    # field, and files come out sorted by term for row-group skipping.
+    (postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term")
      .write.mode("errorifexists").partitionBy("field").parquet(f"{path}/postings"))
     # Statistics are derived from the written postings, so they always agree with them.
     written = spark.read.parquet(f"{path}/postings")

@@ -387,7 +387,7 @@ def verdict_table(spark, tables_dir) -> DataFrame:
 
 
 def could_meet(spark, tables_dir):
-    """Resolve every request's two queries in one batch, judge them, write the verdicts."""
+    """Resolve every request's two queries in one batch, decide each request, write the verdicts."""
     out = new_run_dir(spark, "verdicts")
     verdict_table(spark, tables_dir).write.parquet(out)
     return spark.read.parquet(out)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used as tests.
+"""SQL statements (DuckDB dialect) stating what some jobs return, used as tests.
 
 Each statement reads the tables as views named after them and returns the same
 columns as the job of the same name.  Only jobs whose whole result SQL can state

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run in DuckDB over the same tables."""
+"""Jobs compared with SQL statements of what they return, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from lifeline.plans import jobs, reference_sql
+from lifeline.plans import jobs, sql_statements
 from lifeline.streaming import streams
 
 TABLES = ["dump_pages", "infobox_types", "person_files", "query_clauses", "meet_pairs"]
@@ -59,14 +59,14 @@ def duck(data_dir):
     return con, folder
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ALL))
-def test_job_matches_reference_sql(spark, duck, name):
+@pytest.mark.parametrize("name", sorted(sql_statements.ALL))
+def test_job_matches_its_sql(spark, duck, name):
     con, folder = duck
     got_df = JOBS[name](spark, folder)
     # Python dates cannot hold BC years, so dates are compared as day numbers.
     dates = [c for c, t in got_df.dtypes if t == "date"]
     got_df = got_df.select(*[F.unix_date(c).alias(c) if c in dates else F.col(c) for c in got_df.columns])
-    sql = reference_sql.ALL[name]
+    sql = sql_statements.ALL[name]
     if dates:
         days = ", ".join(f"datediff('day', DATE '1970-01-01', {c}) AS {c}" for c in dates)
         sql = f"SELECT * REPLACE ({days}) FROM ({sql})"

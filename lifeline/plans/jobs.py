@@ -19,7 +19,7 @@ from lifeline.operators import graph as G
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.operators import search as S
-from lifeline.session import new_run_dir, stored
+from lifeline.session import checkpoint_root, is_committed, new_run_dir, stored
 from lifeline.sources import dump as D
 from lifeline.sources import index_store
 from lifeline.sources import person_files as PF
@@ -198,11 +198,16 @@ def _write_index(spark: SparkSession, root: str, persons: DataFrame) -> str:
 _INDEXES: dict[str, str] = {}
 
 
+def _cache_key(spark: SparkSession, tables_dir: str) -> str:
+    """Stored stages are reused within one checkpoint folder and one table folder."""
+    return f"{checkpoint_root(spark)}|{tables_dir.rstrip('/')}"
+
+
 def indexed(spark: SparkSession, tables_dir: str) -> index_store.Index:
     """The index of index_persons over ``tables_dir``, built once per session and folder."""
-    key = f"{id(spark)}:{tables_dir}"
+    key = _cache_key(spark, tables_dir)
     root = _INDEXES.get(key)
-    if root is None:
+    if root is None or index_store.current_version(spark, root) is None:
         root = new_run_dir(spark, "index")
         build_index_from_lines(spark, person_lines(spark, tables_dir), root)
         _INDEXES[key] = root
@@ -212,7 +217,7 @@ def indexed(spark: SparkSession, tables_dir: str) -> index_store.Index:
 def index_persons(spark, tables_dir):
     root = new_run_dir(spark, "index")
     build_index_from_lines(spark, person_lines(spark, tables_dir), root)
-    _INDEXES[f"{id(spark)}:{tables_dir}"] = root
+    _INDEXES[_cache_key(spark, tables_dir)] = root
     return index_store.open_index(spark, root).persons.select(*PERSON_COLUMNS)
 
 
@@ -340,9 +345,9 @@ def _matches(spark, tables_dir):
     Hit lists, counts, resolution and the meeting jobs all read this one table, as
     the stages of one pipeline would.
     """
-    key = f"{id(spark)}:{tables_dir}"
+    key = _cache_key(spark, tables_dir)
     path = _MATCHES.get(key)
-    if path is None:
+    if path is None or not is_committed(spark, path):
         path = new_run_dir(spark, "matches")
         search_boolean(spark, tables_dir).write.parquet(path)
         _MATCHES[key] = path

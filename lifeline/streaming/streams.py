@@ -232,14 +232,15 @@ def answer_requests(spark: SparkSession, source: str, resolved: DataFrame, out_d
                     max_files: int | None = None) -> DataFrame:
     """Answer each distinct request once, appending answers to a Parquet table.
 
-    Resubmissions are exact copies, so de-duplicating on (pair_id, received_at) under
-    a watermark on received_at drops them while letting old state expire.  The file
-    sink and the checkpoint make the appended answers exactly-once across restarts.
+    Resubmissions are dropped by de-duplicating on pair_id in streaming state.  No
+    watermark is used: a watermark would also drop genuine requests that arrive out of
+    order by more than its delay, and every request must be answered; the state holds
+    one key per request (a RocksDB state store keeps it on disk).  The file sink and
+    the checkpoint make the appended answers exactly-once across restarts.
     """
     schema = "pair_id bigint, query_a bigint, query_b bigint, session_id bigint, asked_at timestamp, " \
              "received_at timestamp"
-    requests = _stream_table(spark, source, schema, max_files).withWatermark("received_at", "7 days") \
-        .dropDuplicates(["pair_id", "received_at"])
+    requests = _stream_table(spark, source, schema, max_files).dropDuplicates(["pair_id"])
     a = resolved.select(F.col("query_id").alias("query_a"), *[F.col(c).alias("a_" + c) for c in M.PERSON_COLUMNS])
     b = resolved.select(F.col("query_id").alias("query_b"), *[F.col(c).alias("b_" + c) for c in M.PERSON_COLUMNS])
     paired = requests.join(a, "query_a", "left").join(b, "query_b", "left")
@@ -267,7 +268,9 @@ def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hour
     """Requests per hour of asking, admitting arrivals up to ``lateness_hours`` after the hour.
 
     A request is late when it arrives more than the allowed lateness after its
-    window's end; late requests go to a side table.  Counted requests are aggregated
+    window's end; late requests go to a side table.  Lateness is decided per request
+    from its own received_at, so the counts do not depend on the order or batching in
+    which requests reach the stream (a watermark would).  Counted requests are aggregated
     per (window, session) in streaming state; the per-window totals are taken from
     that state's complete output in each micro-batch.
     """
@@ -275,7 +278,7 @@ def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hour
              "received_at timestamp"
 
     def stream():
-        r = _stream_table(spark, source, schema, max_files).withWatermark("received_at", "7 days").dropDuplicates(["pair_id", "received_at"])
+        r = _stream_table(spark, source, schema, max_files).dropDuplicates(["pair_id"])
         start = F.date_trunc("hour", "asked_at")
         r = r.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
         late = F.col("received_at") > F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")

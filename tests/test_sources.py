@@ -93,3 +93,30 @@ def test_stream_restart_adds_nothing_twice(spark, data_dir, scratch_dir):
     assert first == batch.count()
     rejects = streams.quarantined(spark, state)
     assert rejects.count() == jobs.person_line_rejects(spark, tables).count()
+
+
+def test_request_answers_exactly_once_across_restart(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    src = os.path.join(scratch_dir, "requests")
+    # Requests split over several files, resubmitted copies included.
+    jobs.pairs_table(spark, tables).repartition(3, "pair_id").write.parquet(src)
+    resolved = jobs.resolve_person(spark, tables)
+    out = os.path.join(scratch_dir, "answers")
+    first = streams.answer_requests(spark, src, resolved, out, max_files=1).count()
+    again = streams.answer_requests(spark, src, resolved, out, max_files=1)
+    assert again.count() == first
+    assert first == jobs.pairs_table(spark, tables).select("pair_id").distinct().count()
+    expected = {r["pair_id"]: (r["verdict"], r["likelihood"]) for r in jobs.could_meet(spark, tables).collect()}
+    assert {r["pair_id"]: (r["verdict"], r["likelihood"]) for r in again.collect()} == expected
+
+
+def test_late_requests_go_to_side_table(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch_dir, "windows")
+    counted = streams.hourly_windows(spark, f"{tables}::meet_pairs.parquet", out)
+    late = spark.read.parquet(os.path.join(out, "late"))
+    distinct = jobs.pairs_table(spark, tables).dropDuplicates(["pair_id"])
+    start = F.date_trunc("hour", "asked_at")
+    is_late = F.col("received_at") > start + F.expr("INTERVAL 7 HOURS")
+    assert late.select("pair_id").distinct().count() == distinct.where(is_late).count()
+    assert counted.agg(F.sum("requests")).first()[0] == distinct.where(~is_late).count()

@@ -25,7 +25,6 @@ K1 = 1.2
 B = 0.75
 MAX_FUZZY_TERMS = 50
 DEFAULT_FUZZY_EDITS = 2
-LEAF_KINDS = ["term", "id", "phrase", "prefix", "wildcard", "regex", "fuzzy", "range", "all"]
 MATCH_COLUMNS = ["query_id", "clause_id", "id", "score"]
 
 
@@ -319,19 +318,27 @@ def leaf_usable(c: DataFrame, terms: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- combination
 
-def clause_depths(c: DataFrame, max_depth: int = 16) -> DataFrame:
-    """(query_id, clause_id, parent_id, depth); clauses under a missing group are dropped."""
+def clause_depths(c: DataFrame) -> DataFrame:
+    """(query_id, clause_id, parent_id, depth); clauses under a missing group are dropped.
+
+    Depths are resolved one nesting level per round until every clause has one;
+    clauses whose parents never resolve (a cycle) are dropped.
+    """
     d = c.select("query_id", "clause_id", "parent_id", "occur", "kind", "boost").withColumn(
         "depth", F.when(F.col("parent_id").isNull(), F.lit(0)))
     groups = c.where(F.col("kind") == "group").select("query_id", F.col("clause_id").alias("parent_id"))
     d = d.join(groups.withColumn("parent_ok", F.lit(True)), ["query_id", "parent_id"], "left") \
         .where(F.col("parent_id").isNull() | F.col("parent_ok")).drop("parent_ok")
-    for _ in range(max_depth):
-        if d.where(F.col("depth").isNull()).isEmpty():
-            break
+    d = stored(d, "clause-depths")
+    open_count = d.where(F.col("depth").isNull()).count()
+    while open_count > 0:
         parents = d.select("query_id", F.col("clause_id").alias("parent_id"), F.col("depth").alias("pd"))
-        d = d.join(parents, ["query_id", "parent_id"], "left") \
-            .withColumn("depth", F.coalesce(F.col("depth"), F.col("pd") + 1)).drop("pd")
+        d = stored(d.join(parents, ["query_id", "parent_id"], "left")
+                   .withColumn("depth", F.coalesce(F.col("depth"), F.col("pd") + 1)).drop("pd"), "clause-depths")
+        remaining = d.where(F.col("depth").isNull()).count()
+        if remaining == open_count:
+            break
+        open_count = remaining
     return d.where(F.col("depth").isNotNull())
 
 
@@ -402,7 +409,7 @@ def search(clauses: DataFrame, index) -> DataFrame:
     # Leaf matches feed every boolean level; store them once instead of recomputing.
     matches = stored(matches, "leaf-matches")
     usable = stored(usable, "leaf-usable")
-    depths = stored(clause_depths(c), "clause-depths")
+    depths = clause_depths(c)
     max_depth = depths.agg(F.max("depth")).first()[0]
     if max_depth is None:
         return matches.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double")

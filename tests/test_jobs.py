@@ -138,3 +138,52 @@ def test_dump_index_drift_partitions_ids(spark, tables):
         else:
             assert i in dump_ids and i in file_ids
             assert (status == "same") == (changed == [])
+
+
+def test_alias_clusters_equal_union_find(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    persons = jobs.indexed(spark, tables).persons.select("id", "names").collect()
+    parent = {p["id"]: p["id"] for p in persons}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    owner = {}
+    for p in persons:
+        for n in set(p["names"] or []):
+            if n is None:
+                continue
+            if n in owner:
+                a, b = find(owner[n]), find(p["id"])
+                parent[max(a, b)] = min(a, b)
+            else:
+                owner[n] = p["id"]
+    groups = {}
+    for i in parent:
+        groups.setdefault(find(i), []).append(i)
+    expected = {i: (min(g), len(g)) for g in groups.values() for i in g}
+    got = {r["id"]: (r["cluster_id"], r["size"]) for r in jobs.alias_clusters(spark, tables).collect()}
+    assert got == expected
+
+
+def test_chain_lengths_equal_breadth_first_search(spark, tables):
+    persons = jobs.indexed(spark, tables).persons
+    pairs = M.contemporaries(persons).select("id_a", "id_b").collect()
+    adj = {}
+    for r in pairs:
+        adj.setdefault(r["id_a"], set()).add(r["id_b"])
+        adj.setdefault(r["id_b"], set()).add(r["id_a"])
+    got = {r["pair_id"]: (r["a_id"], r["b_id"], r["hops"]) for r in jobs.meet_chain_length(spark, tables).collect()}
+    assert got
+    for a, b, hops in got.values():
+        seen, frontier, dist = {a}, {a}, 0
+        found = 0 if a == b else None
+        while found is None and frontier and dist < 6:
+            dist += 1
+            frontier = {n for f in frontier for n in adj.get(f, ())} - seen
+            seen |= frontier
+            if b in frontier:
+                found = dist
+        assert hops == found

@@ -269,3 +269,34 @@ def most_requested_people(pairs: DataFrame, resolved: DataFrame, persons: DataFr
         p.join(r.withColumnRenamed("query_id", "query_b"), "query_b").select("pair_id", "id")).distinct()
     counts = named.groupBy("id").agg(F.count("*").alias("requests"))
     return counts.join(persons.select("id", "title"), "id").select("id", "title", "requests")
+
+
+def prefix_max(points: DataFrame, queries: DataFrame) -> DataFrame:
+    """For each query (qid, x): the greatest ``value`` among points with pos < x.
+
+    The same power-of-two blocks as ``prefix_counts``, aggregated with max: each point
+    feeds one block per level, each prefix reads at most LEVELS blocks.
+    """
+    lv = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+    blocks = points.select("pos", "value", lv).select(
+        "level", F.expr("shiftright(pos, level)").alias("block"), "value")
+    best = blocks.groupBy("level", "block").agg(F.max("value").alias("value"))
+    q = queries.select("qid", "x", lv).where(F.expr("shiftright(x, level) & 1") == 1) \
+        .select("qid", "level", (F.expr("shiftright(x, level)") - 1).alias("block"))
+    return q.join(best, ["level", "block"]).groupBy("qid").agg(F.max("value").alias("value"))
+
+
+# An unknown death reaches past every birth.
+OPEN_END = (1 << LEVELS) - 1
+
+
+def life_spans(persons: DataFrame) -> DataFrame:
+    """(id, title, b, e): shifted birth day and the last day a partner may be born.
+
+    Two persons could have met exactly when their spans [b, e] intersect.
+    """
+    return persons.where(F.col("birth_date").isNotNull()).select(
+        "id", "title", (F.unix_date("birth_date") + OFFSET).alias("b"),
+        F.when(F.col("death_date").isNull(), F.lit(OPEN_END))
+        .otherwise(F.greatest(F.unix_date("death_date") + OFFSET, F.unix_date("birth_date") + OFFSET)).alias("e"),
+    )

@@ -478,8 +478,7 @@ def meet_chain_length(spark, tables_dir):
     a = resolved.select(F.col("query_id").alias("query_a"), F.col("id").alias("a_id"))
     b = resolved.select(F.col("query_id").alias("query_b"), F.col("id").alias("b_id"))
     requests = p.join(a, "query_a").join(b, "query_b").select("pair_id", "a_id", "b_id")
-    edges = M.contemporaries(persons).select("id_a", "id_b")
-    return G.shortest_hops(edges, requests)
+    return G.chain_hops(persons, requests)
 
 
 def approx_lifespan_quantiles(spark, tables_dir):

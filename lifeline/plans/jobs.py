@@ -50,31 +50,38 @@ def person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- extraction
 
 def read_pages(spark, tables_dir):
+    """Page revisions with the nested revision fields lifted out; every row kept."""
     return flat_pages(spark, tables_dir)
 
 
 def page_text(spark, tables_dir):
+    """Page id, stored title and wiki text of every revision row."""
     return D.page_text(pages(spark, tables_dir))
 
 
 def latest_page_revisions(spark, tables_dir):
+    """Each page's current revision (latest timestamp, then rev_id) and its revision count."""
     return X.latest_page_revisions(flat_pages(spark, tables_dir))
 
 
 def filter_infobox(spark, tables_dir):
+    """Distinct revisions whose text has an allow-listed infobox."""
     return X.filter_infobox(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
 def extract_fields(spark, tables_dir):
+    """Raw birth/death date and place values cut from each admitted revision."""
     return X.extract_fields(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
 def clean_titles(spark, tables_dir):
+    """Every distinct stored title with its cleaned form."""
     titles = pages(spark, tables_dir).select("title").distinct()
     return titles.select("title", wiki.clean_title(F.col("title")).alias("clean_title"))
 
 
 def extract_aliases(spark, tables_dir):
+    """Names of each admitted revision: cleaned title, then each '...name =' value."""
     admitted = X.filter_infobox(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
     admitted = admitted.withColumn("clean_title", wiki.clean_title(F.col("title")))
     return admitted.select("page_id", "rev_id", wiki.alias_names(F.col("text"), F.col("clean_title")).alias("names"))
@@ -85,31 +92,37 @@ def _raw_dates(spark, tables_dir):
 
 
 def normalize_months(spark, tables_dir):
+    """Distinct raw date values with month names rewritten as numbers."""
     return _raw_dates(spark, tables_dir).select("raw", wiki.normalize_months(F.col("raw")).alias("normalized"))
 
 
 def extract_dates(spark, tables_dir):
+    """Distinct raw date values with the date they read as (NULL when unreadable)."""
     return wiki.with_parsed_date(_raw_dates(spark, tables_dir), "raw", "date").select("raw", "date")
 
 
 def century_dates(spark, tables_dir):
+    """Raw date values naming a century, with the first day of that century."""
     raws = _raw_dates(spark, tables_dir).withColumn("_p", wiki.date_text(F.col("raw")))
     return raws.where(wiki.has_century(F.col("_p"))).select("raw", wiki.century_date(F.col("_p")).alias("date"))
 
 
 def era_dates(spark, tables_dir):
+    """Raw date values with a BC/BCE marker after a number, with their (negative-year) date."""
     raws = _raw_dates(spark, tables_dir).withColumn("_p", wiki.date_text(F.col("raw")))
     marked = raws.where(wiki.has_era_marker(F.col("_p"))).select("raw")
     return wiki.with_parsed_date(marked, "raw", "date").select("raw", "date")
 
 
 def clean_places(spark, tables_dir):
+    """Distinct raw place values reduced to plain text."""
     raws = X.raw_value_rows(flat_pages(spark, tables_dir), allow_list(spark, tables_dir),
                             ["birth_place", "death_place"])
     return raws.select("raw", wiki.clean_place(F.col("raw")).alias("place"))
 
 
 def build_persons(spark, tables_dir):
+    """One person record per distinct admitted revision, older revisions included."""
     return X.build_persons(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
@@ -136,31 +149,37 @@ def run_extraction(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
 
 
 def extract_persons(spark, tables_dir):
+    """Whole extraction run: one person per page from its latest revision, stored as JSON lines."""
     out = run_extraction(spark, tables_dir, new_run_dir(spark, "persons") + "/json")
     return read_person_json(spark, out)
 
 
 def write_persons(spark, tables_dir):
+    """The extracted persons as the JSON lines written to a new output folder."""
     out = run_extraction(spark, tables_dir, new_run_dir(spark, "persons") + "/json")
     lines = spark.read.text(out)
     return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("line"))
 
 
 def infobox_type_census(spark, tables_dir):
+    """Current pages per infobox type, and how many the allow-list admits."""
     return X.infobox_type_census(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
 def extraction_gaps(spark, tables_dir):
+    """Per person field, how many extracted persons lack a value."""
     return X.extraction_gaps(extract_persons(spark, tables_dir))
 
 
 def date_parse_failures(spark, tables_dir):
+    """Non-empty raw dates of current admitted pages that read as no date, with page counts."""
     return X.date_parse_failures(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------- indexing
 
 def load_person_files(spark, tables_dir):
+    """Valid person lines of the person files (rejects are written to a quarantine table)."""
     classified = PF.classify_person_lines(person_lines(spark, tables_dir))
     run = new_run_dir(spark, "person-load")
     PF.line_rejects(classified).write.parquet(f"{run}/rejects")
@@ -168,6 +187,7 @@ def load_person_files(spark, tables_dir):
 
 
 def person_line_rejects(spark, tables_dir):
+    """Lines of person files that are not valid person records, with the reason."""
     classified = PF.classify_person_lines(person_lines(spark, tables_dir))
     run = new_run_dir(spark, "person-load")
     PF.line_rejects(classified).write.parquet(f"{run}/rejects")
@@ -175,6 +195,7 @@ def person_line_rejects(spark, tables_dir):
 
 
 def upsert_persons(spark, tables_dir):
+    """One record per id: the whole record of its latest line."""
     rows = PF.person_rows(PF.classify_person_lines(person_lines(spark, tables_dir)))
     return I.upsert_persons(rows).select(*PERSON_COLUMNS, "batch")
 
@@ -215,6 +236,7 @@ def indexed(spark: SparkSession, tables_dir: str) -> index_store.Index:
 
 
 def index_persons(spark, tables_dir):
+    """Whole indexing run: load, upsert and store persons, postings and statistics."""
     root = new_run_dir(spark, "index")
     build_index_from_lines(spark, person_lines(spark, tables_dir), root)
     _INDEXES[_cache_key(spark, tables_dir)] = root
@@ -241,6 +263,7 @@ def refresh_index_root(spark: SparkSession, root: str, new_lines: DataFrame) ->
 
 
 def refresh_index(spark, tables_dir):
+    """Index built from the first batches, then refreshed with the last; returns its postings."""
     lines = person_lines(spark, tables_dir)
     root = new_run_dir(spark, "index")
     build_index_from_lines(spark, lines.where(F.col("batch") <= 1), root)
@@ -250,6 +273,7 @@ def refresh_index(spark, tables_dir):
 
 
 def update_index_from_dump(spark, tables_dir):
+    """Indexed persons with freshly extracted dump records replacing theirs by id."""
     idx = indexed(spark, tables_dir)
     dumped = extract_persons(spark, tables_dir)
     files = idx.persons.join(dumped.select("id"), "id", "left_anti").select(*PERSON_COLUMNS) \
@@ -263,26 +287,32 @@ def update_index_from_dump(spark, tables_dir):
 
 
 def field_values(spark, tables_dir):
+    """Each indexed person spread into searchable field values, one row per alias."""
     return I.field_values(indexed(spark, tables_dir).persons)
 
 
 def analyze_text(spark, tables_dir):
+    """Kept word terms of every field value with their positions."""
     return I.analyze_text(indexed(spark, tables_dir).persons)
 
 
 def build_index(spark, tables_dir):
+    """The stored postings: per field, term and person, frequency and positions."""
     return indexed(spark, tables_dir).postings.select("field", "term", "id", "tf", "positions", "field_len")
 
 
 def term_stats(spark, tables_dir):
+    """Per field and term, how many persons contain the term."""
     return indexed(spark, tables_dir).term_stats
 
 
 def field_stats(spark, tables_dir):
+    """Per field, persons with text in it and their average length in terms."""
     return indexed(spark, tables_dir).field_stats
 
 
 def top_terms_per_field(spark, tables_dir):
+    """The twenty most widespread terms of each field."""
     from pyspark.sql import Window
     w = Window.partitionBy("field").orderBy(F.col("df").desc(), F.col("term").asc())
     ts = indexed(spark, tables_dir).term_stats
@@ -308,14 +338,17 @@ def _only_top_level(c: DataFrame, kind: str) -> DataFrame:
 
 
 def search_boolean(spark, tables_dir):
+    """Every matching person of every query, with its BM25 score."""
     return S.search(clauses(spark, tables_dir), indexed(spark, tables_dir))
 
 
 def search_terms(spark, tables_dir):
+    """Matches of the queries made only of top-level term clauses."""
     return S.search(_only_top_level(clauses(spark, tables_dir), "term"), indexed(spark, tables_dir))
 
 
 def search_ids(spark, tables_dir):
+    """Matches of the queries made only of top-level id clauses."""
     return S.search(_only_top_level(clauses(spark, tables_dir), "id"), indexed(spark, tables_dir))
 
 
@@ -355,14 +388,17 @@ def _matches(spark, tables_dir):
 
 
 def count_hits(spark, tables_dir):
+    """Number of matching persons per query, zero included."""
     return S.count_hits(_matches(spark, tables_dir), clauses(spark, tables_dir))
 
 
 def top_hits(spark, tables_dir):
+    """The ten best persons of each query."""
     return S.top_hits(_matches(spark, tables_dir), indexed(spark, tables_dir).persons)
 
 
 def resolve_person(spark, tables_dir):
+    """Each query's best person with the whole record."""
     return S.resolve_person(_matches(spark, tables_dir), indexed(spark, tables_dir).persons)
 
 
@@ -399,23 +435,28 @@ def could_meet(spark, tables_dir):
 
 
 def pair_status(spark, tables_dir):
+    """Both resolved people of each request, flagged unknown or identical."""
     paired = M.pair_people(pairs_table(spark, tables_dir), _resolved(spark, tables_dir))
     return paired.select("pair_id", "a_id", "a_title", "b_id", "b_title", "status")
 
 
 def lifespan_overlap(spark, tables_dir):
+    """The date verdict of each request."""
     return verdict_table(spark, tables_dir).select("pair_id", "verdict")
 
 
 def place_likelihood(spark, tables_dir):
+    """HIGH or LOW meeting likelihood of requests that could have met."""
     return verdict_table(spark, tables_dir).where(F.col("verdict").isin(*M.MEETS)).select("pair_id", "likelihood")
 
 
 def verdict_summary(spark, tables_dir):
+    """Requests counted by verdict and likelihood."""
     return M.verdict_summary(verdict_table(spark, tables_dir))
 
 
 def place_tokens_job(spark, tables_dir):
+    """Each person's birth and death places as one list of comma-separated parts."""
     p = indexed(spark, tables_dir).persons
     return p.select("id", place_tokens(F.col("birth_place"), F.col("death_place")).alias("places"))
 
@@ -425,53 +466,65 @@ def _persons(spark, tables_dir):
 
 
 def contemporaries(spark, tables_dir):
+    """Every pair of indexed persons who could have met, with the likelihood."""
     return M.contemporaries(_persons(spark, tables_dir)).select("id_a", "id_b", "verdict", "likelihood")
 
 
 def contemporaries_same_place(spark, tables_dir):
+    """Contemporary pairs sharing a place part, with the shared parts."""
     return M.contemporaries_same_place(M.contemporaries(_persons(spark, tables_dir)))
 
 
 def contemporary_counts(spark, tables_dir):
+    """Per person, how many others could have met them (and how many open-ended)."""
     return M.contemporary_counts(_persons(spark, tables_dir))
 
 
 def approx_contemporary_counts(spark, tables_dir):
+    """Estimated contemporaries per person (computed exactly by range counts)."""
     counts = M.contemporary_counts(_persons(spark, tables_dir))
     return counts.select("id", F.col("contemporaries").cast("double").alias("estimate"))
 
 
 def name_ambiguity(spark, tables_dir):
+    """Names carried by several persons, with their ids."""
     return M.name_ambiguity(_persons(spark, tables_dir))
 
 
 def title_collisions(spark, tables_dir):
+    """Titles held by several persons, with their ids."""
     return M.title_collisions(_persons(spark, tables_dir))
 
 
 def place_gazetteer(spark, tables_dir):
+    """Every place part with the persons born, died or either there."""
     return M.place_gazetteer(_persons(spark, tables_dir))
 
 
 def births_by_century(spark, tables_dir):
+    """Persons per century of birth, BC centuries negative."""
     return M.births_by_century(_persons(spark, tables_dir))
 
 
 def alive_per_decade(spark, tables_dir):
+    """Persons alive on 1 January of each decade year from -800 to 2020."""
     return M.alive_per_decade(_persons(spark, tables_dir)).select(
         F.col("decade").cast("int"), "alive", "open")
 
 
 def most_requested_people(spark, tables_dir):
+    """Persons ranked by how many requests name them."""
     return M.most_requested_people(pairs_table(spark, tables_dir), _resolved(spark, tables_dir),
                                    _persons(spark, tables_dir))
 
 
 def alias_clusters(spark, tables_dir):
+    """Connected groups of persons linked by shared names."""
     return G.alias_clusters(_persons(spark, tables_dir))
 
 
 def meet_chain_length(spark, tables_dir):
+    """Per request, the fewest could-have-met links joining the two people (up to six)."""
     persons = _persons(spark, tables_dir)
     resolved = _resolved(spark, tables_dir).where(F.col("birth_date").isNotNull())
     p = M.distinct_pairs(pairs_table(spark, tables_dir))
@@ -482,6 +535,7 @@ def meet_chain_length(spark, tables_dir):
 
 
 def approx_lifespan_quantiles(spark, tables_dir):
+    """Approximate lifespan quantiles in days."""
     qs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
     p = _persons(spark, tables_dir).where(
         F.col("birth_date").isNotNull() & F.col("death_date").isNotNull() & (F.col("death_date") >= F.col("birth_date")))
@@ -492,6 +546,7 @@ def approx_lifespan_quantiles(spark, tables_dir):
 
 
 def approx_distinct_names(spark, tables_dir):
+    """Estimated numbers of distinct names and distinct place parts."""
     p = _persons(spark, tables_dir)
     empty = F.array().cast("array<string>")
     tagged = F.concat(

@@ -89,6 +89,7 @@ def resumable_extraction(spark: SparkSession, flat: DataFrame, entries: list[str
 
 
 def resume_extraction(spark, tables_dir):
+    """Whole extraction shard by shard, restartable after a stop at any point."""
     flat = D.flatten_pages(jobs.pages(spark, tables_dir), extra=("shard",))
     return resumable_extraction(spark, flat, jobs.allow_list(spark, tables_dir), new_run_dir(spark, "resume"))
 
@@ -152,6 +153,7 @@ def stream_extract(spark: SparkSession, source: str, entries: list[str], state_d
 
 
 def stream_extract_persons(spark, tables_dir):
+    """Persons kept current from a stream of page revisions in any arrival order."""
     src = f"{tables_dir.rstrip('/')}::dump_pages.parquet"
     return stream_extract(spark, src, jobs.allow_list(spark, tables_dir), new_run_dir(spark, "stream-extract"))
 
@@ -213,6 +215,7 @@ def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def stream_person_upserts(spark, tables_dir):
+    """Persons kept current from person files streaming in, in any order."""
     src = f"{tables_dir.rstrip('/')}::person_files.parquet"
     state = stream_upserts(spark, src, new_run_dir(spark, "stream-upserts"))
     return current_persons(spark, state).select(*I.PERSON_COLUMNS, "batch")
@@ -256,6 +259,7 @@ def answer_requests(spark: SparkSession, source: str, resolved: DataFrame, out_d
 
 
 def stream_meet_requests(spark, tables_dir):
+    """Meeting requests answered as they stream in, each exactly once."""
     out = new_run_dir(spark, "stream-requests")
     resolved = jobs.resolve_person(spark, tables_dir)
     resolved.write.parquet(f"{out}/resolved")
@@ -312,6 +316,7 @@ def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hour
 
 
 def request_windows(spark, tables_dir):
+    """Requests per hour of asking, late arrivals set aside."""
     return hourly_windows(spark, f"{tables_dir.rstrip('/')}::meet_pairs.parquet", new_run_dir(spark, "windows"))
 
 

@@ -243,13 +243,8 @@ def answer_requests(spark: SparkSession, source: str, resolved: DataFrame, out_d
     """
     schema = "pair_id bigint, query_a bigint, query_b bigint, session_id bigint, asked_at timestamp, " \
              "received_at timestamp"
-    requests = _stream_table(spark, source, schema, max_files).dropDuplicates(["pair_id"])
-    a = resolved.select(F.col("query_id").alias("query_a"), *[F.col(c).alias("a_" + c) for c in M.PERSON_COLUMNS])
-    b = resolved.select(F.col("query_id").alias("query_b"), *[F.col(c).alias("b_" + c) for c in M.PERSON_COLUMNS])
-    paired = requests.join(a, "query_a", "left").join(b, "query_b", "left")
-    status = F.when(F.col("a_id").isNull() | F.col("b_id").isNull(), F.lit("unknown_person")) \
-        .when(F.col("a_title") == F.col("b_title"), F.lit("same_person"))
-    judged = M.verdicts(paired.withColumn("status", status)).select(
+    requests = _stream_table(spark, source, schema, max_files)
+    judged = M.verdicts(M.pair_people(requests, resolved)).select(
         "pair_id", "asked_at", "a_id", "b_id", "verdict", "likelihood")
     q = judged.writeStream.format("parquet").option("path", f"{out_dir}/answers") \
         .option("checkpointLocation", f"{out_dir}/_checkpoint").outputMode("append") \

@@ -171,7 +171,13 @@ def contemporary_counts(persons: DataFrame) -> DataFrame:
         "id", "title", (F.col("b") + OFFSET).alias("b"),
         F.when(F.col("d").isNotNull(), F.greatest("d", "b") + OFFSET).alias("e"),
     )
-    scopes = F.array(F.lit("*"), F.concat(F.lit("t:"), F.col("title")))
+    # A title held by one dated person needs no correction (it would count only the
+    # person itself), so only shared titles get a title scope.
+    shared = p.groupBy("title").agg(F.count("*").alias("holders")).where("holders > 1").select(
+        "title", F.lit(True).alias("shared"))
+    p = p.join(shared, "title", "left")
+    scopes = F.when(F.col("shared"), F.array(F.lit("*"), F.concat(F.lit("t:"), F.col("title")))) \
+        .otherwise(F.array(F.lit("*")))
     ps = p.select("id", "b", "e", F.explode(scopes).alias("scope"))
     points = ps.select("scope", F.lit("b").alias("kind"), F.col("b").alias("pos")) \
         .unionByName(ps.where(F.col("e").isNotNull()).select("scope", F.lit("e").alias("kind"), F.col("e").alias("pos"))) \
@@ -194,6 +200,7 @@ def contemporary_counts(persons: DataFrame) -> DataFrame:
         "name", [a[0] for a in asks]).agg(F.first("n"))
     totals = ps.groupBy("scope").agg(F.count("*").alias("total"))
     wide = wide.join(totals, "scope").join(p.select("id", "e"), "id")
+
     def z(c):
         return F.coalesce(F.col(c), F.lit(0))
 

@@ -35,6 +35,7 @@ def test_date_verdict_symmetric(spark, ab, ad, bb, bd, expected):
 
 
 def test_pairs_status_and_likelihood(spark):
+    # Sample persons made up for the test (names borrowed, places shortened).
     resolved = persons_df(spark, [
         (1, "Albert Einstein", ["Albert Einstein"], "1879-03-14", "1955-04-18", "Ulm, German Empire",
          "Princeton, New Jersey, USA"),

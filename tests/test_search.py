@@ -13,6 +13,7 @@ from helpers import CLAUSE_SCHEMA, clause, memory_index, persons_df
 
 @pytest.fixture(scope="module")
 def index(spark):
+    # Sample persons made up for the test (names borrowed, other values invented).
     rows = [
         (1, "Albert Einstein", ["Albert Einstein"], "1879-03-14", "1955-04-18", "Ulm", None),
         (2, "Hans Albert Einstein", ["Hans Albert Einstein"], "1904-05-14", None, None, None),

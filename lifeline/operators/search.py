@@ -45,10 +45,21 @@ def _stop_array():
     return F.array(*[F.lit(w) for w in STOP_WORDS])
 
 
+def _term_count(value):
+    """Number of terms a value analyses to (stop words dropped)."""
+    stop = _stop_array()
+    return F.size(F.filter(tokens(value), lambda t: ~F.array_contains(stop, t)))
+
+
 def clause_terms(c: DataFrame) -> DataFrame:
-    """Analysed query terms with their offsets in the value (stop words leave gaps)."""
+    """Analysed query terms with their offsets in the value (stop words leave gaps).
+
+    ``n`` is the clause's number of terms, computed in the row, so no aggregation is
+    needed to tell one-term phrases or empty clauses apart.
+    """
     stop = _stop_array()
     t = c.select("query_id", "clause_id", "kind", "field", "boost", "distance",
+                 _term_count(F.col("value")).alias("n"),
                  F.posexplode(tokens(F.col("value"))).alias("offset", "term"))
     return t.where(~F.array_contains(stop, F.col("term")))
 
@@ -66,8 +77,7 @@ def _idf(df, n):
 def term_matches(c: DataFrame, terms: DataFrame, postings: DataFrame, tstats: DataFrame,
                  fstats: DataFrame) -> DataFrame:
     """Term clauses (and one-term phrases): each analysed term is an alternative."""
-    nterms = terms.groupBy("query_id", "clause_id").agg(F.count("*").alias("n"))
-    t = terms.join(nterms, ["query_id", "clause_id"]).where(
+    t = terms.where(
         (F.col("kind") == "term") | ((F.col("kind") == "phrase") & (F.col("n") == 1))
     ).select("query_id", "clause_id", "field", "term", "boost")
     t = t.join(tstats, ["field", "term"]).join(F.broadcast(fstats), "field")
@@ -113,10 +123,9 @@ def _phrase_spread_weight(slop):
 def phrase_matches(c: DataFrame, terms: DataFrame, postings: DataFrame, tstats: DataFrame,
                    fstats: DataFrame) -> DataFrame:
     """Phrases of two or more terms: positions in sequence, or within the slop."""
-    p = terms.where(F.col("kind") == "phrase").withColumn("slop", F.coalesce(F.col("distance"), F.lit(0)))
-    w = p.groupBy("query_id", "clause_id").agg(F.count("*").alias("n"))
-    p = p.join(w, ["query_id", "clause_id"]).where(F.col("n") >= 2)
-    p = p.withColumn("i", F.row_number().over(Window.partitionBy("query_id", "clause_id").orderBy("offset")))
+    p = terms.where((F.col("kind") == "phrase") & (F.col("n") >= 2)) \
+        .withColumn("slop", F.coalesce(F.col("distance"), F.lit(0))).withColumnRenamed("offset", "i")
+    p = p.withColumn("offset", F.col("i"))
     p = p.join(tstats, ["field", "term"]).join(F.broadcast(fstats), "field")
     idf_sum = p.groupBy("query_id", "clause_id").agg(
         F.sum(_idf(F.col("df"), F.col("doc_count"))).alias("idf_sum"), F.count("*").alias("present"))
@@ -303,8 +312,7 @@ def leaf_usable(c: DataFrame, terms: DataFrame) -> DataFrame:
     Term, id and phrase clauses whose value analyses to no term are dropped, as are
     pattern, fuzzy and range clauses without a value.
     """
-    counts = terms.groupBy("query_id", "clause_id").agg(F.count("*").alias("n"))
-    leaves = c.where(F.col("kind") != "group").join(counts, ["query_id", "clause_id"], "left")
+    leaves = c.where(F.col("kind") != "group").withColumn("n", _term_count(F.col("value")))
     usable = (
         F.when(F.col("kind").isin("term", "id", "phrase"), F.coalesce(F.col("n"), F.lit(0)) > 0)
         .when(F.col("kind") == "all", F.lit(True))

@@ -278,7 +278,8 @@ def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hour
 
     def stream():
         r = _stream_table(spark, source, schema, max_files).dropDuplicates(["pair_id"])
-        start = F.date_trunc("hour", "asked_at")
+        # Hours start on the UTC hour whatever the session time zone.
+        start = F.timestamp_seconds(F.floor(F.unix_seconds("asked_at") / 3600) * 3600)
         r = r.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
         late = F.col("received_at") > F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
         return r.withColumn("late", late)

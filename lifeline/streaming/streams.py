@@ -125,11 +125,38 @@ def _run_update(stream: DataFrame, fn, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _log_paths(spark: SparkSession, state_dir: str) -> list[str]:
+    """The latest snapshot (if any) and the micro-batches recorded after it."""
+    rows = ledger_rows(spark, state_dir)
+    snaps = [int(u.split("-")[1]) for u in rows if u.startswith("snapshot-")]
+    last = max(snaps) if snaps else -1
+    paths = [rows[f"snapshot-{last}"]] if snaps else []
+    return paths + [p for u, p in rows.items() if u.startswith("batch-") and int(u.split("-")[1]) > last]
+
+
 def change_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    paths = [p for u, p in ledger_rows(spark, state_dir).items() if u.startswith("batch-")]
+    paths = _log_paths(spark, state_dir)
     return spark.read.parquet(*paths) if paths else None
 
 
+def compact(spark: SparkSession, state_dir: str, current: DataFrame, postings: DataFrame | None = None) -> None:
+    """Write the current table as a snapshot covering every recorded micro-batch.
+
+    Later reads start from the snapshot, so the change log read stays as small as the
+    table plus recent changes.  Older folders stay as they are; nothing is deleted.
+    """
+    rows = ledger_rows(spark, state_dir)
+    batches = [int(u.split("-")[1]) for u in rows if u.startswith("batch-")]
+    if len(_log_paths(spark, state_dir)) < 2 or not batches:
+        return
+    unit = f"snapshot-{max(batches)}"
+    out = _attempt(state_dir, "snapshots", unit)
+    current.write.parquet(out)
+    if postings is not None:
+        postings.write.parquet(f"{out}-postings")
+    record_unit(spark, state_dir, unit, out)
+
+
 def stream_extract(spark: SparkSession, source: str, entries: list[str], state_dir: str,
                    max_files: int | None = None) -> DataFrame:
     """Keep the latest revision per page across arrivals; persons are the admitted ones.
@@ -148,7 +175,9 @@ def stream_extract(spark: SparkSession, source: str, entries: list[str], state_d
     if log is None:
         return spark.createDataFrame([], "id bigint, title string, names array<string>, birth_date date, "
                                          "death_date date, birth_place string, death_place string")
-    current = X.latest_records(log.select("page_id", "rev_timestamp", "rev_id", "admitted", "person"))
+    current = stored(X.latest_records(log.select("page_id", "rev_timestamp", "rev_id", "admitted", "person")),
+                     "pages-snapshot")
+    compact(spark, state_dir, current)
     return X.persons_from_latest(current)
 
 
@@ -191,6 +220,14 @@ def stream_upserts(spark: SparkSession, source: str, state_dir: str, with_index:
         record_unit(spark, state_dir, unit, out)
 
     _run_update(persons, append if with_index else log_changes, f"{state_dir}/_checkpoint")
+    if change_log(spark, state_dir) is not None:
+        current = stored(current_persons(spark, state_dir), "persons-snapshot")
+        posts = None
+        if with_index:
+            keep = current.select("id", "unit")
+            posts = spark.read.parquet(*[p + "-postings" for p in _log_paths(spark, state_dir)]).join(
+                keep, ["id", "unit"], "left_semi")
+        compact(spark, state_dir, current, posts)
     return state_dir
 
 
@@ -204,8 +241,7 @@ def current_persons(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_postings(spark: SparkSession, state_dir: str) -> DataFrame:
     """Postings of each id's current record only; older versions are left out."""
-    paths = [p + "-postings" for u, p in ledger_rows(spark, state_dir).items() if u.startswith("batch-")]
-    posts = spark.read.parquet(*paths)
+    posts = spark.read.parquet(*[p + "-postings" for p in _log_paths(spark, state_dir)])
     current = current_persons(spark, state_dir).select("id", "unit")
     return posts.join(current, ["id", "unit"], "left_semi").drop("unit")
 

@@ -187,3 +187,16 @@ def test_chain_lengths_equal_breadth_first_search(spark, tables):
             if b in frontier:
                 found = dist
         assert hops == found
+
+
+def test_audits_agree_with_extraction(spark, tables):
+    census = jobs.infobox_type_census(spark, tables)
+    persons = jobs.extract_persons(spark, tables)
+    assert census.agg(F.sum("admitted_pages")).first()[0] == persons.count()
+    failures = jobs.date_parse_failures(spark, tables)
+    # A value reads the same whatever precedes its '=' as long as that holds no digit.
+    dates = jobs.extract_dates(spark, tables).where(
+        F.col("date").isNotNull() & ~F.regexp_extract("raw", r"^([^=]*)=", 1).rlike("[0-9]")).select(
+        F.regexp_replace(F.regexp_replace("raw", r"^[^=]*=", ""), r"^\s+|\s+$", "").alias("value"))
+    assert failures.join(dates, "value", "left_semi").count() == 0
+    assert failures.where(F.col("pages") < 1).count() == 0

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 #: A space after white space of any kind: such a text is encoded without being cut.
 _SPACE_RUN = re.compile(r"\s ")
 #: Texts are turned into ids in steps of about this many characters.
-_STEP_CHARS = 8_000_000
+_STEP_CHARS = 2_000_000
 
 
 class BpeEncoder:
@@ -43,30 +43,26 @@ class BpeEncoder:
     checked for long unsplit stretches; leaf: bytes of the tree's leaves.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000, long_piece: int = 2_000, leaf: int = 512):
+    def __init__(self, definition: str, remembered: int = 150_000, long_piece: int = 2_000, leaf: int = 512):
         from tokenizers import Tokenizer
 
-        spec = json.loads(definition)
+        self.definition = definition
         self.whole = Tokenizer.from_str(definition)
         self.whole.no_truncation()
         self.whole.no_padding()
-        self.specials = [t["content"] for t in spec["added_tokens"]]
-        self.splitter = self.whole.pre_tokenizer
-        self.unsplit = Tokenizer.from_str(json.dumps(spec | {"pre_tokenizer": None, "added_tokens": [],
-                                                             "post_processor": None}))
-        self.mapped = {i: token for token, i in self.whole.get_vocab(with_added_tokens=False).items()}
-        size = max([*self.mapped, *(t["id"] for t in spec["added_tokens"])]) + 1
-        self.token_bytes = [b""] * size
-        byte_of = {char: value for value, char in enumerate(_byte_alphabet())}
-        for i, token in self.mapped.items():
-            self.token_bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) \
-                else token.encode()
-        for t in spec["added_tokens"]:
-            self.token_bytes[t["id"]] = t["content"].encode()
-        self.lengths = np.array([len(b) for b in self.token_bytes], np.int64)
+        self.specials = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.lengths = np.array([len(b) for b in token_bytes(definition)], np.int64)
         self.remembered, self.long_piece, self.leaf = remembered, long_piece, leaf
         self.known: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def unsplit(self):
+        """The same tokenizer without its splitting rule; needed for long stretches only."""
+        from tokenizers import Tokenizer
+
+        changes = {"pre_tokenizer": None, "added_tokens": [], "post_processor": None}
+        return Tokenizer.from_str(json.dumps(json.loads(self.definition) | changes))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
         heads, tails = [], []
@@ -96,11 +92,6 @@ class BpeEncoder:
         self.known.update(fresh)
         return [fresh[p] if ids is None else ids for p, ids in zip(pieces, got, strict=True)]
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids, special tokens included."""
-        ids = np.frombuffer(packed, "<u4").tolist()
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of pieces that each follow a space, by piece."""
         fresh = {p: self._uncut(" " + p) for p in pieces if len(p) > self.long_piece}
@@ -127,7 +118,7 @@ class BpeEncoder:
             if part in self.specials:
                 ids.append(self.whole.token_to_id(part))
             elif part:
-                words = [word for word, _ in self.splitter.pre_tokenize_str(part)]
+                words = [word for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(part)]
                 short = iter(self.unsplit.encode_batch_fast([w for w in words if len(w) <= self.leaf],
                                                             add_special_tokens=False))
                 for word in words:
@@ -147,7 +138,7 @@ class BpeEncoder:
         width = 4
         while True:
             a, b = left[-width:], right[:width]
-            window = "".join(self.mapped[i] for i in a + b)
+            window = "".join(map(self.unsplit.id_to_token, a + b))
             ids = self.unsplit.encode(window, add_special_tokens=False).ids
             left_agrees = len(a) == len(left) or ids[0] == a[0]
             right_agrees = len(b) == len(right) or ids[-1] == b[-1]
@@ -163,6 +154,22 @@ def _byte_alphabet() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each id stands for, by id."""
+    spec = json.loads(definition)
+    byte_of = {char: value for value, char in enumerate(_byte_alphabet())}
+    tokens = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()
+              if all(c in byte_of for c in token)}
+    tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def decoded(packed: bytes, tokens: list[bytes]) -> str:
+    """The text of packed ids, special tokens included."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
+
 @functools.lru_cache(maxsize=2)
 def encoder(definition: str) -> BpeEncoder:
     """One encoder for each worker process, so that remembered pieces serve later tasks too."""
@@ -217,11 +224,11 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: s
     shared = rows.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(shared.value)
+        tokens = token_bytes(shared.value)
         for batch in batches:
             packed = batch.column(ids)
             for start in range(0, len(packed), 256):
-                texts = [bpe.decode(x.as_py() or b"") for x in packed.slice(start, 256)]
+                texts = [decoded(x.as_py() or b"", tokens) for x in packed.slice(start, 256)]
                 yield _with_column(batch, start, text, pa.array(texts, pa.string()))
 
     return rows.mapInArrow(run, _schema_with(rows, text, T.StringType()))

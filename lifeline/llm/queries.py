@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeline.llm import bpe, sharding, token_files
+from lifeline.llm import bpe, decontamination, html_text, sharding, token_files
 from lifeline.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -49,3 +49,20 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.decode(coded, _tokenizer_file()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words lie in ten-word passages of the benchmark, and which items they are from."""
+    found = decontamination.match_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.col("matches")["item_id"]))
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"),
+        decontamination.covered(F.col("matches")).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))

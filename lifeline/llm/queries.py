@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeline.llm import bpe, decontamination, html_text, sharding, token_files
+from lifeline.llm import bpe, decontamination, html_text, quality, sharding, simhash, token_files
 from lifeline.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -66,3 +66,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint over three-word shingles and the smallest id in its near-duplicate group."""
+    found = simhash.groups(_table(spark, tables_dir, "documents").select("doc_id", "text"), shingle=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document and whether it passes the quality rules."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit(docs, _table(spark, tables_dir, "labels"))
+    return quality.judge(docs, model).drop("text")

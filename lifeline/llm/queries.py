@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeline.llm import bpe, decontamination, html_text, quality, sharding, simhash, token_files
+from lifeline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, token_files, toxicity
 from lifeline.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -25,6 +25,11 @@ def _tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone; null ids are in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
 def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and slot in a reproducible shuffle over 24 shards of equal row counts."""
     docs = _table(spark, tables_dir, "documents").select(
@@ -79,3 +84,20 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     model = quality.fit(docs, _table(spark, tables_dir, "labels"))
     return quality.judge(docs, model).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the nearest labelled examples; a fifth of the ids is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(_fold(5) != 0))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def language_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the ids."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(_fold(4) != 2))
+    return language.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

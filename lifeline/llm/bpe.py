@@ -196,27 +196,35 @@ def steps(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[str]]]
         yield start, texts
 
 
-def _with_column(batch: pa.RecordBatch, start: int, name: str, values: pa.Array) -> pa.RecordBatch:
-    part = batch.slice(start, len(values))
-    kept = [c for c in part.schema.names if c != name]
-    return pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [values], [*kept, name])
+def _with_columns(batch: pa.RecordBatch, start: int, added: dict[str, pa.Array]) -> pa.RecordBatch:
+    part = batch.slice(start, len(next(iter(added.values()))))
+    kept = [c for c in part.schema.names if c not in added]
+    return pa.RecordBatch.from_arrays([part.column(c) for c in kept] + list(added.values()), [*kept, *added])
 
 
-def _schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
+def _schema_with(df: DataFrame, added: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([f for f in df.schema.fields if f.name not in added] + [T.StructField(*x) for x in added.items()])
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add each row's packed token ids as a binary column; a column of that name is replaced."""
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids",
+           decoded_as: str | None = None) -> DataFrame:
+    """Add each row's packed token ids as a binary column; a column of that name is replaced.
+
+    decoded_as: also decode the ids again into a column of this name, in the same pass.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(shared.value)
+        bpe, tokens = encoder(shared.value), token_bytes(shared.value)
         for batch in batches:
             for start, texts in steps(batch.column(text)):
-                yield _with_column(batch, start, ids, pa.array(bpe.encode(texts), pa.binary()))
+                packed = bpe.encode(texts)
+                added = {ids: pa.array(packed, pa.binary())}
+                if decoded_as:
+                    added[decoded_as] = pa.array([decoded(x, tokens) for x in packed], pa.string())
+                yield _with_columns(batch, start, added)
 
-    return docs.mapInArrow(run, _schema_with(docs, ids, T.BinaryType()))
+    return docs.mapInArrow(run, _schema_with(docs, {ids: T.BinaryType()} | ({decoded_as: T.StringType()} if decoded_as else {})))
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -229,6 +237,6 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: s
             packed = batch.column(ids)
             for start in range(0, len(packed), 256):
                 texts = [decoded(x.as_py() or b"", tokens) for x in packed.slice(start, 256)]
-                yield _with_column(batch, start, text, pa.array(texts, pa.string()))
+                yield _with_columns(batch, start, {text: pa.array(texts, pa.string())})
 
-    return rows.mapInArrow(run, _schema_with(rows, text, T.StringType()))
+    return rows.mapInArrow(run, _schema_with(rows, {text: T.StringType()}))

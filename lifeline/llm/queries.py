@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, token_files, toxicity
+from lifeline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, suffix_tree, token_files, toxicity
 from lifeline.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -50,8 +50,7 @@ def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids again and report digests of both."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = bpe.encode(docs, _tokenizer_file()).select("doc_id", "token_ids")
-    return bpe.decode(coded, _tokenizer_file()).select(
+    return bpe.encode(docs, _tokenizer_file(), decoded_as="decoded").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -101,3 +100,12 @@ def language_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(_fold(4) != 2))
     return language.with_language(docs.select("doc_id", "text"), model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from nine tenths of the ids, beside a unigram baseline."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = suffix_tree.fit(docs.where(_fold(10) != 0))
+    return suffix_tree.score(docs, model).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

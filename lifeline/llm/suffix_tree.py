@@ -154,7 +154,7 @@ def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray, blend: float = 4.
         own = length == k
         contexts, row = np.unique(gram[own] >> np.uint64(8), return_inverse=True)
         table = np.zeros((len(contexts), width))
-        table[row, codes[(gram[own] & _MASKS[1]).astype(np.int64)]] = n[own]
+        np.add.at(table, (row, codes[(gram[own] & _MASKS[1]).astype(np.int64)]), n[own])
         levels.append((contexts, table))
     smooth = [(levels[0][1] + 0.5) / (total + 128.0)]
     smooth[0][:, -1] = 0

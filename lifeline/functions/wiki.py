@@ -116,8 +116,8 @@ def has_century(prepared: Column) -> Column:
 
 
 def has_era_marker(prepared: Column) -> Column:
-    """True when BC, B.C., BCE or B.C.E. follows a number after at most one non-letter."""
-    return prepared.rlike(_ERA_ANYWHERE)
+    """True when BC, B.C., BCE or B.C.E. follows a number, or the century mention, after at most one non-letter."""
+    return prepared.rlike(_ERA_ANYWHERE) | (F.regexp_extract(prepared, _CENTURY, 2) != "")
 
 
 def picked_numbers(prepared: Column) -> tuple[Column, Column]:

@@ -28,10 +28,14 @@ def distinct_revisions(flat: DataFrame) -> DataFrame:
     return flat.dropDuplicates(["rev_id"])
 
 
+def admitted(flat: DataFrame, entries: list[str]) -> DataFrame:
+    """Revisions whose text admits an allow-listed infobox, exact copies included."""
+    return flat.select("page_id", "rev_id", "title", "text").where(admits(F.col("text"), entries))
+
+
 def filter_infobox(flat: DataFrame, entries: list[str]) -> DataFrame:
     """Revisions (one per rev_id) whose text admits an allow-listed infobox."""
-    kept = flat.select("page_id", "rev_id", "title", "text").where(admits(F.col("text"), entries))
-    return distinct_revisions(kept)
+    return distinct_revisions(admitted(flat, entries))
 
 
 def with_raw_fields(df: DataFrame, text: str = "text") -> DataFrame:
@@ -42,10 +46,10 @@ def with_raw_fields(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def extract_fields(flat: DataFrame, entries: list[str]) -> DataFrame:
-    admitted = filter_infobox(flat, entries)
-    return with_raw_fields(admitted).select(
+    """The raw values of each admitted revision; copies are dropped after the cut, so no page text is shuffled."""
+    return distinct_revisions(with_raw_fields(admitted(flat, entries)).select(
         "page_id", "rev_id", *[f"{k}_raw" for k in wiki.FIELD_KEYS],
-    )
+    ))
 
 
 def with_person_fields(df: DataFrame, text: str = "text", title: str = "title") -> DataFrame:
@@ -77,14 +81,14 @@ def build_persons(flat: DataFrame, entries: list[str]) -> DataFrame:
 def latest_page_revisions(flat: DataFrame) -> DataFrame:
     """Each page's current revision: greatest timestamp, ties by greatest rev_id.
 
-    One hash aggregation on page_id with map-side partial aggregation, so a page
-    with a huge number of revisions is reduced on every map task before the shuffle.
+    Every map task reduces a page to its latest revision before the shuffle.  Revisions are
+    counted apart, from their ids alone, as a distinct count would shuffle every text.
     """
     rec = F.struct("rev_id", "rev_timestamp", "title", "ns", "redirect_title", "text")
     order = F.struct("rev_timestamp", "rev_id")
-    agg = flat.groupBy("page_id").agg(
-        F.max_by(rec, order).alias("r"), F.count_distinct("rev_id").alias("revisions"),
-    )
+    revisions = flat.groupBy("page_id").agg(F.count_distinct("rev_id").alias("revisions"))
+    agg = flat.groupBy("page_id").agg(F.max_by(rec, order).alias("r")) \
+        .withColumnRenamed("page_id", "_page").join(revisions, F.col("_page").eqNullSafe(F.col("page_id")))
     return agg.select(
         "page_id", "r.rev_id", "r.rev_timestamp", "r.title", "r.ns", "r.redirect_title", "r.text", "revisions",
     )
@@ -129,7 +133,7 @@ def extract_persons(flat: DataFrame, entries: list[str]) -> DataFrame:
 
 def raw_value_rows(flat: DataFrame, entries: list[str], keys: list[str]) -> DataFrame:
     """Distinct raw values of the given keys over admitted revisions (column ``raw``)."""
-    fields = extract_fields(flat, entries)
+    fields = with_raw_fields(admitted(flat, entries))
     parts = [fields.select(F.col(f"{k}_raw").alias("raw")) for k in keys]
     out = parts[0]
     for p in parts[1:]:

@@ -350,18 +350,16 @@ def clause_depths(c: DataFrame) -> DataFrame:
     return d.where(F.col("depth").isNotNull())
 
 
-def combine_level(children: DataFrame, matches: DataFrame, usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+def combine_level(children: DataFrame, matches: DataFrame, usable: DataFrame) -> DataFrame:
     """Combine child clauses by parent: must all, no must_not, one should if no must.
 
-    Returns (matches per (query_id, parent_key, id) with summed score,
-    usable per (query_id, parent_key)).
+    Returns the matches per (query_id, parent_key, id) with summed score.
     """
     ch = children.join(usable, ["query_id", "clause_id"], "left").withColumn(
         "usable", F.coalesce(F.col("usable"), F.lit(False)))
     levels = ch.groupBy("query_id", "parent_key").agg(
         F.count_if(F.col("usable") & (F.col("occur") == "must")).alias("n_must"),
         F.count_if(F.col("usable") & (F.col("occur") == "should")).alias("n_should"),
-        F.count_if(F.col("usable")).alias("n_usable"),
     )
     m = ch.where("usable").select("query_id", "clause_id", "parent_key", "occur").join(
         matches, ["query_id", "clause_id"])
@@ -376,8 +374,7 @@ def combine_level(children: DataFrame, matches: DataFrame, usable: DataFrame) ->
         & ((F.col("n_must") > 0) | (F.col("should_hits") > 0))
         & ((F.col("n_must") + F.col("n_should")) > 0)
     )
-    return ok.select("query_id", "parent_key", "id", "score"), levels.select(
-        "query_id", "parent_key", (F.col("n_usable") > 0).alias("usable"))
+    return ok.select("query_id", "parent_key", "id", "score")
 
 
 def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFrame]:
@@ -425,7 +422,7 @@ def search(clauses: DataFrame, index) -> DataFrame:
     result = None
     for depth in range(max_depth, -1, -1):
         children = nodes.where(F.col("depth") == depth).select("query_id", "clause_id", "parent_key", "occur")
-        level_matches, level_usable = combine_level(children, matches, usable)
+        level_matches = combine_level(children, matches, usable)
         if depth == 0:
             result = level_matches.where(F.col("parent_key") == -1)
             break
@@ -434,8 +431,8 @@ def search(clauses: DataFrame, index) -> DataFrame:
         g_matches = level_matches.withColumnRenamed("parent_key", "clause_id").join(
             groups, ["query_id", "clause_id"]).select(
             "query_id", "clause_id", "id", (F.col("score") * F.col("boost")).alias("score"))
-        g_usable = level_usable.withColumnRenamed("parent_key", "clause_id").join(
-            groups.select("query_id", "clause_id"), ["query_id", "clause_id"])
+        # a group without usable clauses stays a clause that matches nothing
+        g_usable = groups.select("query_id", "clause_id", F.lit(True).alias("usable"))
         matches = stored(matches.unionByName(g_matches), "matches")
         usable = stored(usable.unionByName(g_usable), "usable")
     return result.select("query_id", "id", F.round("score", 6).alias("score"))

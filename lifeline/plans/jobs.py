@@ -19,7 +19,7 @@ from lifeline.operators import graph as G
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.operators import search as S
-from lifeline.session import checkpoint_root, is_committed, new_run_dir, stored
+from lifeline.session import checkpoint_root, files_signature, new_run_dir, stored
 from lifeline.sources import dump as D
 from lifeline.sources import index_store
 from lifeline.sources import person_files as PF
@@ -82,9 +82,10 @@ def clean_titles(spark, tables_dir):
 
 def extract_aliases(spark, tables_dir):
     """Names of each admitted revision: cleaned title, then each '...name =' value."""
-    admitted = X.filter_infobox(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
+    admitted = X.admitted(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
     admitted = admitted.withColumn("clean_title", wiki.clean_title(F.col("title")))
-    return admitted.select("page_id", "rev_id", wiki.alias_names(F.col("text"), F.col("clean_title")).alias("names"))
+    return X.distinct_revisions(
+        admitted.select("page_id", "rev_id", wiki.alias_names(F.col("text"), F.col("clean_title")).alias("names")))
 
 
 def _raw_dates(spark, tables_dir):
@@ -216,7 +217,8 @@ def _write_index(spark: SparkSession, root: str, persons: DataFrame) -> str:
     return index_store.write_version(spark, root, persons, I.postings(persons))
 
 
-_INDEXES: dict[str, str] = {}
+#: Index roots by checkpoint and table folder, each with the signature of the files it was built from.
+_INDEXES: dict[str, tuple[str, str]] = {}
 
 
 def _cache_key(spark: SparkSession, tables_dir: str) -> str:
@@ -225,21 +227,23 @@ def _cache_key(spark: SparkSession, tables_dir: str) -> str:
 
 
 def indexed(spark: SparkSession, tables_dir: str) -> index_store.Index:
-    """The index of index_persons over ``tables_dir``, built once per session and folder."""
+    """The index of index_persons over ``tables_dir``; built again once the person files change."""
     key = _cache_key(spark, tables_dir)
-    root = _INDEXES.get(key)
-    if root is None or index_store.current_version(spark, root) is None:
+    signature = files_signature(spark, f"{tables_dir}/person_files.parquet")
+    built_from, root = _INDEXES.get(key, ("", ""))
+    if built_from != signature or index_store.current_version(spark, root) is None:
         root = new_run_dir(spark, "index")
         build_index_from_lines(spark, person_lines(spark, tables_dir), root)
-        _INDEXES[key] = root
+        _INDEXES[key] = (signature, root)
     return index_store.open_index(spark, root)
 
 
 def index_persons(spark, tables_dir):
     """Whole indexing run: load, upsert and store persons, postings and statistics."""
     root = new_run_dir(spark, "index")
+    signature = files_signature(spark, f"{tables_dir}/person_files.parquet")
     build_index_from_lines(spark, person_lines(spark, tables_dir), root)
-    _INDEXES[_cache_key(spark, tables_dir)] = root
+    _INDEXES[_cache_key(spark, tables_dir)] = (signature, root)
     return index_store.open_index(spark, root).persons.select(*PERSON_COLUMNS)
 
 
@@ -369,22 +373,9 @@ search_fuzzy = _search_kind("fuzzy")
 search_range = _search_kind("range")
 
 
-_MATCHES: dict[str, str] = {}
-
-
 def _matches(spark, tables_dir):
-    """All matches of the clause batch, searched once per session and folder and stored.
-
-    Hit lists, counts, resolution and the meeting jobs all read this one table, as
-    the stages of one pipeline would.
-    """
-    key = _cache_key(spark, tables_dir)
-    path = _MATCHES.get(key)
-    if path is None or not is_committed(spark, path):
-        path = new_run_dir(spark, "matches")
-        search_boolean(spark, tables_dir).write.parquet(path)
-        _MATCHES[key] = path
-    return spark.read.parquet(path)
+    """All matches of the clause batch, searched once for this job and stored."""
+    return stored(search_boolean(spark, tables_dir), "matches")
 
 
 def count_hits(spark, tables_dir):
@@ -415,8 +406,12 @@ def search_batch(spark, tables_dir):
 # ---------------------------------------------------------------------------- meeting
 
 def _resolved(spark, tables_dir):
-    """Rank-1 person of every query, stored once: both sides of each request read it."""
-    return stored(resolve_person(spark, tables_dir), "resolved")
+    """Rank-1 person of every query that a request names, stored once: both sides of each request read it."""
+    asked = pairs_table(spark, tables_dir)
+    named = asked.select(F.col("query_a").alias("query_id")).union(asked.select("query_b")).distinct()
+    idx = indexed(spark, tables_dir)
+    matches = S.search(clauses(spark, tables_dir).join(named, "query_id", "left_semi"), idx)
+    return stored(S.resolve_person(matches, idx.persons), "resolved")
 
 
 def pairs_table(spark, tables_dir):

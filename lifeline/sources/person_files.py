@@ -90,6 +90,9 @@ def classify_person_lines(lines: DataFrame) -> DataFrame:
         vv.isNotNull()
         & F.schema_of_variant(vv).startswith("OBJECT<")
         & F.regexp_replace(F.col("line"), r"\s+$", "").endswith("}")
+        # the parser ignores what follows a value; inside brackets and braces it does not
+        & F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}"))).isNotNull()
     )
     id_type = F.schema_of_variant(F.try_variant_get(vv, "$.id", "variant"))
     title_type = F.schema_of_variant(F.try_variant_get(vv, "$.title", "variant"))

@@ -7,10 +7,11 @@ is the small extracted record, never the page text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeline.functions import wiki
+from lifeline.functions.analysis import iso_date
 
 PERSON_COLUMNS = ["id", "title", "names", "birth_date", "death_date", "birth_place", "death_place"]
 
@@ -197,3 +198,52 @@ def date_parse_failures(flat: DataFrame, entries: list[str]) -> DataFrame:
     rows = rows.withColumn("value", F.regexp_replace(F.regexp_replace("raw", r"^[^=]*=", ""), r"^\s+|\s+$", ""))
     failed = rows.where((F.col("value") != "") & F.col("date").isNull())
     return failed.groupBy("field", "value").agg(F.count_distinct("page_id").alias("pages"))
+
+
+def redirect_names(flat: DataFrame, entries: list[str]) -> DataFrame:
+    """Extracted persons with the titles of redirect pages that lead to them as further names.
+
+    A redirect names its target by the stored title of the target's latest revision; several
+    persons may share it.  Redirects to redirects are not followed.
+    """
+    current = _latest_small(flat, F.struct("title", "redirect_title"))
+    leading = current.where(F.col("redirect_title").isNotNull()).groupBy("redirect_title").agg(
+        F.array_sort(F.collect_set(wiki.clean_title(F.col("title")))).alias("others"))
+    stored_titles = current.select(F.col("page_id").alias("id"), F.col("title").alias("redirect_title"))
+    persons = extract_persons(flat, entries).select("id", "title", "names")
+    others = F.array_except(F.coalesce("others", F.array().cast("array<string>")), "names")
+    return persons.join(stored_titles, "id").join(leading, "redirect_title", "left").withColumn("others", others).select(
+        "id", "title", F.concat("names", "others").alias("names"), F.size("others").alias("added"))
+
+
+def fact_history(flat: DataFrame, entries: list[str]) -> DataFrame:
+    """Runs of successive admitted revisions of a page that give a fact the same value.
+
+    Revisions are compared and numbered within periods of thirty days, and each period learns
+    from the ones before it where it starts.  So a page with a large part of all revisions is
+    spread over many tasks; only its changes are ordered together.
+    """
+    read = flat.select("page_id", "rev_id", "rev_timestamp", "title", "text").where(admits(F.col("text"), entries))
+    facts = {"birth_date": iso_date(F.col("birth_date")), "death_date": iso_date(F.col("death_date")),
+             "birth_place": F.col("birth_place"), "death_place": F.col("death_place")}
+    rows = with_person_fields(read).select(
+        F.col("page_id").alias("id"), "rev_id", "rev_timestamp",
+        F.array(*[F.struct(F.lit(k).alias("field"), v.alias("value")) for k, v in facts.items()]).alias("facts"),
+    ).dropDuplicates(["rev_id"]).select("id", "rev_id", "rev_timestamp", F.inline("facts"))
+    rows = rows.withColumn("period", F.coalesce(F.floor(F.unix_date(F.col("rev_timestamp").cast("date")) / 30), F.lit(-1 << 40)))
+
+    order, value = F.struct("rev_timestamp", "rev_id"), F.struct("value")
+    periods = Window.partitionBy("id", "field").orderBy("period")
+    earlier = rows.groupBy("id", "field", "period").agg(F.count("*").alias("n"), F.max_by(value, order).alias("last")).select(
+        "id", "field", "period", F.lag("last").over(periods).alias("last_before"),
+        (F.sum("n").over(periods) - F.col("n")).alias("before"), F.sum("n").over(Window.partitionBy("id", "field")).alias("total"))
+    in_period = Window.partitionBy("id", "field", "period").orderBy("rev_timestamp", "rev_id")
+    numbered = rows.withColumn("number", F.row_number().over(in_period)).withColumn("previous", F.lag(value).over(in_period)) \
+        .join(earlier, ["id", "field", "period"]).withColumn("number", F.col("number") + F.col("before")) \
+        .withColumn("previous", F.coalesce("previous", "last_before"))
+    starts = numbered.where(F.col("previous").isNull() | ~F.col("previous.value").eqNullSafe(F.col("value")))
+    runs = Window.partitionBy("id", "field").orderBy("number")
+    return starts.select(
+        "id", "field", F.col("rev_id").alias("from_rev"), "value", F.col("rev_timestamp").alias("valid_from"),
+        F.lead("rev_timestamp").over(runs).alias("valid_to"),
+        (F.coalesce(F.lead("number").over(runs), F.col("total") + 1) - F.col("number")).alias("revisions"))

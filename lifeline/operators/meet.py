@@ -78,6 +78,30 @@ def verdict_summary(table: DataFrame) -> DataFrame:
     return table.groupBy("verdict", "likelihood").agg(F.count_distinct("pair_id").alias("pairs"))
 
 
+def pairs_by_place(pairs: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per place part that both people of a likely meeting share: the requests and the people in them."""
+    likely = verdicts(pair_people(pairs, resolved)).where(F.col("likelihood") == "HIGH")
+    shared = F.array_intersect(place_tokens(F.col("a_birth_place"), F.col("a_death_place")),
+                               place_tokens(F.col("b_birth_place"), F.col("b_death_place")))
+    rows = likely.select("pair_id", F.array("a_id", "b_id").alias("ids"), F.explode(shared).alias("place")) \
+        .select("pair_id", "place", F.explode("ids").alias("id"))
+    return rows.groupBy("place").agg(F.count_distinct("pair_id").alias("pairs"), F.count_distinct("id").alias("people"))
+
+
+def meeting_periods(pairs: DataFrame, resolved: DataFrame) -> DataFrame:
+    """From when to when both people of a request were alive, and the elder's completed years at the start."""
+    met = verdicts(pair_people(pairs, resolved)).where(F.col("verdict").isin(*MEETS))
+    first, last = F.greatest("a_birth_date", "b_birth_date"), F.least("a_death_date", "b_death_date")
+    elder = F.least("a_birth_date", "b_birth_date")
+
+    def day_of_year(d: Column) -> Column:
+        return F.month(d) * 100 + F.dayofmonth(d)
+
+    age = F.year(first) - F.year(elder) - (day_of_year(first) < day_of_year(elder)).cast("int")
+    return met.select("pair_id", first.alias("first_day"), last.alias("last_day"), F.datediff(last, first).alias("days"),
+                      age.alias("elder_age"))
+
+
 # ---------------------------------------------------------------------------- pairs of people
 
 def _dated(persons: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ K1 = 1.2
 B = 0.75
 MAX_FUZZY_TERMS = 50
 DEFAULT_FUZZY_EDITS = 2
+TEXT_KINDS = ["term", "phrase", "prefix", "wildcard", "regex", "fuzzy", "range"]
 MATCH_COLUMNS = ["query_id", "clause_id", "id", "score"]
 
 
@@ -406,11 +407,33 @@ def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFr
     return out, leaf_usable(c, terms)
 
 
-def search(clauses: DataFrame, index) -> DataFrame:
-    """(query_id, id, score): every matching person of every query, score rounded to 6 places."""
-    c = stored(prepare_clauses(clauses), "clauses")
+def unfielded(clauses: DataFrame) -> F.Column:
+    """Clauses that search text but name no field."""
+    return clauses["field"].isNull() & clauses["kind"].isin(*TEXT_KINDS)
+
+
+def boosted_matches(c: DataFrame, index, n_persons: int, fields: dict[str, float]) -> tuple[DataFrame, DataFrame]:
+    """As leaf_matches, with unfielded clauses answered on each of the fields and their scores summed."""
+    own = F.array(F.struct(F.lit(0).alias("i"), F.col("field").alias("f"), F.lit(1.0).alias("weight")))
+    each = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(f).alias("f"), F.lit(float(w)).alias("weight"))
+                     for i, (f, w) in enumerate(fields.items())])
+    answers = c.withColumn("_a", F.explode(F.when(F.col("unfielded"), each).otherwise(own))) \
+        .withColumn("clause_id", F.col("clause_id") * len(fields) + F.col("_a.i")).withColumn("field", F.col("_a.f")) \
+        .withColumn("boost", F.col("boost") * F.col("_a.weight")).drop("_a")
+    matches, usable = leaf_matches(stored(answers, "clause-answers"), index, n_persons)
+    clause = F.floor(F.col("clause_id") / len(fields)).cast("int").alias("clause_id")
+    return (matches.groupBy("query_id", clause, "id").agg(F.sum("score").alias("score")),
+            usable.groupBy("query_id", clause).agg(F.max("usable").alias("usable")))
+
+
+def search(clauses: DataFrame, index, fields: dict[str, float] | None = None) -> DataFrame:
+    """(query_id, id, score): every matching person of every query, score rounded to 6 places.
+
+    fields: answer clauses without a field on each of these fields, with its boost, instead of on names.
+    """
+    c = stored(prepare_clauses(clauses.withColumn("unfielded", unfielded(clauses))), "clauses")
     n_persons = index.persons.count()
-    matches, usable = leaf_matches(c, index, n_persons)
+    matches, usable = boosted_matches(c, index, n_persons, fields) if fields else leaf_matches(c, index, n_persons)
     # Leaf matches feed every boolean level; store them once instead of recomputing.
     matches = stored(matches, "leaf-matches")
     usable = stored(usable, "leaf-usable")
@@ -476,3 +499,22 @@ def search_batch(matches: DataFrame, clauses: DataFrame, persons: DataFrame, k:
     top = top_hits(matches, persons, k)
     return totals.join(top, "query_id", "left").select(
         "query_id", "total_hits", "rank", "id", "title", "score")
+
+
+def spelling(clauses: DataFrame, term_stats: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The nearest indexed term for every searched term that its field lacks.
+
+    Fewest edits win, then the more widespread term, then code-point order; NULLs when no term
+    is within ``max_edits``.  Candidates share a string that both reach by deleting characters.
+    """
+    asked = clause_terms(prepare_clauses(clauses).where(F.col("kind") == "term")) \
+        .select("query_id", "clause_id", "term", "field").distinct()
+    missing = stored(asked.join(term_stats, ["field", "term"], "left_anti"), "missing-terms")
+    words = missing.select("field", "term").distinct().withColumn("key", F.explode(deletion_variants(F.col("term"), max_edits)))
+    known = term_stats.select("field", F.col("term").alias("suggestion"), "df") \
+        .withColumn("key", F.explode(deletion_variants(F.col("suggestion"), max_edits)))
+    near = words.join(known, ["field", "key"]).withColumn("edits", F.levenshtein("term", "suggestion")) \
+        .where(F.col("edits") <= max_edits)
+    best = near.groupBy("field", "term").agg(F.min(F.struct("edits", (-F.col("df")).alias("_"), "suggestion", "df")).alias("b"))
+    return missing.join(best, ["field", "term"], "left").select(
+        "query_id", "clause_id", "term", "field", "b.suggestion", "b.edits", "b.df")

@@ -1,7 +1,7 @@
 """Whole jobs over a folder of tables, each ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds Parquet tables named ``<table>.parquet``: ``dump_pages``,
-``infobox_types``, ``person_files``, ``query_clauses`` and ``meet_pairs``.  Jobs
+``dump_xml``, ``infobox_types``, ``person_files``, ``query_clauses`` and ``meet_pairs``.  Jobs
 that store results write them under a fresh folder inside ``spark.checkpoint.dir``
 and return a DataFrame read back from what they wrote.
 """
@@ -19,8 +19,9 @@ from lifeline.operators import graph as G
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.operators import search as S
-from lifeline.session import checkpoint_root, files_signature, new_run_dir, stored
+from lifeline.session import checkpoint_root, files_signature, new_run_dir, require_absent, stored
 from lifeline.sources import dump as D
+from lifeline.sources import dump_xml as DX
 from lifeline.sources import index_store
 from lifeline.sources import person_files as PF
 
@@ -162,6 +163,60 @@ def write_persons(spark, tables_dir):
     return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("line"))
 
 
+def _load_xml(spark: SparkSession, elements: DataFrame, run: str) -> DataFrame:
+    """Parse page elements once and write their revisions and rejects under ``run``; returns the revisions."""
+    parsed = stored(DX.parse_pages(elements), "xml-pages")
+    DX.page_rejects(parsed).write.parquet(f"{run}/rejects")
+    DX.page_revisions(parsed).write.parquet(f"{run}/revisions")
+    return spark.read.parquet(f"{run}/revisions")
+
+
+def _xml_pages(spark, tables_dir):
+    return DX.page_elements_of_lines(table(spark, tables_dir, "dump_xml"))
+
+
+def load_dump_xml(spark, tables_dir):
+    """Every revision of the readable pages in XML dump files (broken pages go to a quarantine table)."""
+    return _load_xml(spark, _xml_pages(spark, tables_dir), new_run_dir(spark, "xml-load"))
+
+
+def dump_xml_rejects(spark, tables_dir):
+    """Page elements of XML dump files that cannot be read as pages, with the reason."""
+    run = new_run_dir(spark, "xml-load")
+    _load_xml(spark, _xml_pages(spark, tables_dir), run)
+    return spark.read.parquet(f"{run}/rejects")
+
+
+def run_xml_extraction(spark: SparkSession, elements: DataFrame, entries: list[str], out_dir: str) -> str:
+    """Extract persons from page elements into JSON lines at ``out_dir`` (must not exist)."""
+    require_absent(spark, out_dir)
+    revisions = _load_xml(spark, elements, new_run_dir(spark, "xml-load"))
+    PF.write_person_json(X.extract_persons(revisions, entries), out_dir)
+    return out_dir
+
+
+def extract_dump_files(spark: SparkSession, xml_path: str, allow_list_file: str, out_dir: str) -> str:
+    """Extract persons from the XML dump files under a path, with an allow-list text file."""
+    return run_xml_extraction(spark, DX.page_elements(spark, xml_path), D.read_allow_list_file(spark, allow_list_file), out_dir)
+
+
+def extract_persons_xml(spark, tables_dir):
+    """Whole extraction run on XML dump files: one person per page from its latest revision over all files."""
+    out = run_xml_extraction(spark, _xml_pages(spark, tables_dir), allow_list(spark, tables_dir),
+                             new_run_dir(spark, "persons") + "/json")
+    return read_person_json(spark, out)
+
+
+def redirect_names(spark, tables_dir):
+    """Extracted persons with the titles of redirects that lead to them as further names."""
+    return X.redirect_names(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
+
+
+def person_fact_history(spark, tables_dir):
+    """How each page's birth and death facts changed over its admitted revisions."""
+    return X.fact_history(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
+
+
 def infobox_type_census(spark, tables_dir):
     """Current pages per infobox type, and how many the allow-list admits."""
     return X.infobox_type_census(flat_pages(spark, tables_dir), allow_list(spark, tables_dir))
@@ -202,7 +257,12 @@ def upsert_persons(spark, tables_dir):
 
 
 def build_index_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
-    """Indexing run: check lines, quarantine rejects, upsert, write a committed version."""
+    """Indexing run: check lines, quarantine rejects, upsert, write a committed version.
+
+    If ``root`` holds an index already, the lines are merged into it.
+    """
+    if index_store.current_version(spark, root) is not None:
+        return refresh_index_root(spark, root, lines)
     # Lines are parsed once; rejects and persons are both read from the stored result.
     classified = stored(PF.classify_person_lines(lines), "lines")
     PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
@@ -276,17 +336,32 @@ def refresh_index(spark, tables_dir):
         "field", "term", "id", "tf", "positions", "field_len")
 
 
+def append_index_runs(spark, tables_dir):
+    """Index the person files batch by batch, each run on the same index, and report what each run did."""
+    lines, root, report = person_lines(spark, tables_dir), new_run_dir(spark, "index"), []
+    for (batch,) in lines.select("batch").distinct().orderBy("batch").collect():
+        run = lines.where(F.col("batch") == batch)
+        ids = PF.person_rows(PF.classify_person_lines(run)).select("id").distinct()
+        known = index_store.open_index(spark, root).persons if report else None
+        build_index_from_lines(spark, run, root)
+        replaced = ids.join(known, "id", "left_semi").count() if report else 0
+        now = index_store.open_index(spark, root)
+        report.append((batch, ids.count() - replaced, replaced, now.persons.count(), now.postings.count()))
+    return spark.createDataFrame(report, "batch int, added bigint, replaced bigint, persons bigint, postings bigint")
+
+
 def update_index_from_dump(spark, tables_dir):
-    """Indexed persons with freshly extracted dump records replacing theirs by id."""
+    """Indexed persons with freshly extracted dump records replacing theirs by id.
+
+    Dump records count as written now, in the latest batch, so lines of later batches replace them.
+    """
     idx = indexed(spark, tables_dir)
     dumped = extract_persons(spark, tables_dir)
-    files = idx.persons.join(dumped.select("id"), "id", "left_anti").select(*PERSON_COLUMNS) \
-        .withColumn("source", F.lit("files"))
-    merged = files.unionByName(dumped.select(*PERSON_COLUMNS).withColumn("source", F.lit("dump")))
-    root = new_run_dir(spark, "index-merged")
-    saved = merged.withColumn("batch", F.lit(None).cast("int")).withColumn("written_at", F.lit(None).cast("timestamp")) \
-        .withColumn("file_name", F.lit(None).cast("string")).withColumn("line_no", F.lit(None).cast("int"))
-    path = _write_index(spark, root, saved)
+    latest = idx.persons.agg(F.max("batch")).first()[0] or 0
+    files = idx.persons.join(dumped.select("id"), "id", "left_anti").withColumn("source", F.lit("files"))
+    fresh = dumped.select(*PERSON_COLUMNS, F.lit(latest).alias("batch"), F.current_timestamp().alias("written_at"),
+                          F.lit("dump").alias("file_name"), F.lit(0).alias("line_no"), F.lit("dump").alias("source"))
+    path = _write_index(spark, new_run_dir(spark, "index-merged"), stored(files.unionByName(fresh), "merged-persons"))
     return spark.read.parquet(f"{path}/persons").select(*PERSON_COLUMNS, "source")
 
 
@@ -373,6 +448,17 @@ search_fuzzy = _search_kind("fuzzy")
 search_range = _search_kind("range")
 
 
+def search_field_boosts(spark, tables_dir):
+    """Queries with clauses that name no field, answered on titles (double weight) and names."""
+    c = clauses(spark, tables_dir)
+    return S.search(_queries_with(c, S.unfielded(c)), indexed(spark, tables_dir), {"title": 2.0, "names": 1.0})
+
+
+def query_spelling(spark, tables_dir):
+    """For each searched word that no person has, the nearest indexed word."""
+    return S.spelling(clauses(spark, tables_dir), indexed(spark, tables_dir).term_stats)
+
+
 def _matches(spark, tables_dir):
     """All matches of the clause batch, searched once for this job and stored."""
     return stored(search_boolean(spark, tables_dir), "matches")
@@ -450,6 +536,16 @@ def verdict_summary(spark, tables_dir):
     return M.verdict_summary(verdict_table(spark, tables_dir))
 
 
+def meet_pairs_by_place(spark, tables_dir):
+    """Likely meetings grouped by the place part that the two people share."""
+    return M.pairs_by_place(pairs_table(spark, tables_dir), _resolved(spark, tables_dir))
+
+
+def meeting_periods(spark, tables_dir):
+    """For each request whose people could have met, when both were alive and the elder's age then."""
+    return M.meeting_periods(pairs_table(spark, tables_dir), _resolved(spark, tables_dir))
+
+
 def place_tokens_job(spark, tables_dir):
     """Each person's birth and death places as one list of comma-separated parts."""
     p = indexed(spark, tables_dir).persons

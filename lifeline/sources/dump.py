@@ -1,4 +1,4 @@
-"""Reading page revisions of a wiki dump, as Parquet tables or as XML files."""
+"""Reading page revisions of a wiki dump stored as Parquet tables, and the infobox allow-list."""
 
 from __future__ import annotations
 
@@ -39,61 +39,11 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("shard", T.StringType()),
 ])
 
-# The same revision as written in an XML dump: <page><title/><ns/><id/><redirect title=""/>
-# <revision><id/><parentid/><timestamp/>...<text bytes="">...</text></revision></page>.
-XML_PAGE_SCHEMA = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("ns", T.IntegerType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("redirect", T.StructType([T.StructField("_title", T.StringType())])),
-    T.StructField("revision", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("parentid", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("contributor", CONTRIBUTOR_TYPE),
-        T.StructField("comment", T.StringType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("text", TEXT_TYPE),
-        T.StructField("sha1", T.StringType()),
-    ])),
-])
-
-
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     """Page revisions stored as Parquet, read with the declared schema."""
     return spark.read.schema(PAGE_SCHEMA).parquet(path)
 
 
-def read_dump_xml(spark: SparkSession, path: str) -> DataFrame:
-    """Page revisions from XML dump files, split across tasks.
-
-    Each file is read as text records ending at ``</page>``, so a large dump file is
-    cut into many input splits instead of being parsed whole by one task.  Markup
-    inside page text is escaped in dumps, so the record separator never occurs in it.
-    """
-    chunks = spark.read.option("lineSep", "</page>").text(path)
-    start = F.locate("<page>", F.col("value"))
-    body = F.when(start > 0, F.concat(F.expr("substr(value, locate('<page>', value))"), F.lit("</page>")))
-    parsed = chunks.select(
-        F.from_xml(body, XML_PAGE_SCHEMA, {"rowTag": "page", "mode": "PERMISSIVE"}).alias("p"),
-        F.col("_metadata.file_name").alias("shard"),
-    ).where(F.col("p").isNotNull() & F.col("p.id").isNotNull())
-    r = F.col("p.revision")
-    return parsed.select(
-        F.col("p.id").alias("page_id"),
-        F.col("p.title").alias("title"),
-        F.col("p.ns").alias("ns"),
-        F.col("p.redirect._title").alias("redirect_title"),
-        F.struct(
-            r["id"].alias("rev_id"), r["parentid"].alias("parent_id"), r["timestamp"].alias("timestamp"),
-            r["contributor"].alias("contributor"), r["comment"].alias("comment"), r["model"].alias("model"),
-            r["format"].alias("format"), r["text"].alias("text"), r["sha1"].alias("sha1"),
-        ).alias("revision"),
-        "shard",
-    )
-
-
 def flatten_pages(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The fields later jobs use, lifted out of the nested revision; no row dropped."""
     return raw.select(
@@ -118,3 +68,8 @@ def read_allow_list(types: DataFrame) -> list[str]:
     """The infobox allow-list, in line order.  The list is small and does not grow
     with the dump, so it is read once on the driver as a job parameter."""
     return [r["entry"] for r in types.orderBy("line_no").select("entry").collect()]
+
+
+def read_allow_list_file(spark: SparkSession, path: str) -> list[str]:
+    """The infobox allow-list from a text file with one entry per line."""
+    return [r["value"] for r in spark.read.text(path).collect()]

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from lifeline.session import path_exists
 
 TABLES = ["persons", "postings", "term_stats", "field_stats"]
+#: Declared, as an index without any term has no postings file to read it from.
+POSTINGS_SCHEMA = "term string, id bigint, tf int, positions array<int>, field_len int, field string"
 
 
 @dataclass
@@ -58,7 +60,7 @@ def open_version(spark: SparkSession, path: str) -> Index:
     return Index(
         path=path,
         persons=r.parquet(f"{path}/persons"),
-        postings=r.parquet(f"{path}/postings"),
+        postings=spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings"),
         term_stats=r.parquet(f"{path}/term_stats"),
         field_stats=r.parquet(f"{path}/field_stats"),
     )
@@ -69,12 +71,12 @@ def write_version(spark: SparkSession, root: str, persons: DataFrame, postings:
     version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     path = f"{root}/v-{version}"
     persons.write.mode("errorifexists").parquet(f"{path}/persons")
-    # Range-partition on (field, term): tasks get balanced slices even of a huge
-    # field, and files come out sorted by term for row-group skipping.
-    (postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term")
+    # Range-partition on (field, term, id): tasks get balanced slices even of a term that most
+    # persons have, and files come out sorted by term for row-group skipping.
+    (postings.repartitionByRange("field", "term", "id").sortWithinPartitions("field", "term", "id")
      .write.mode("errorifexists").partitionBy("field").parquet(f"{path}/postings"))
     # Statistics are derived from the written postings, so they always agree with them.
-    written = spark.read.parquet(f"{path}/postings")
+    written = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
     from lifeline.operators.index import field_stats as fstats, term_stats as tstats
     tstats(written).write.mode("errorifexists").parquet(f"{path}/term_stats")
     fstats(written).write.mode("errorifexists").parquet(f"{path}/field_stats")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lifeline.operators import extract as X
 from lifeline.plans import jobs
-from lifeline.sources import dump as D
+from lifeline.sources import dump_xml as DX
 from lifeline.sources import person_files as PF
 from lifeline.streaming import streams
 
@@ -41,9 +41,9 @@ def test_xml_dump_is_split_and_parsed(spark, scratch_dir):
         fh.write("</mediawiki>\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        raw = D.read_dump_xml(spark, path)
-        assert raw.rdd.getNumPartitions() > 1
-        flat = D.flatten_pages(raw)
+        elements = DX.page_elements(spark, path)
+        assert elements.rdd.getNumPartitions() > 1
+        flat = DX.page_revisions(DX.parse_pages(elements))
         rows = flat.select("page_id", "rev_id", "title", "text").orderBy("page_id").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

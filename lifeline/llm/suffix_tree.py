@@ -2,8 +2,8 @@
 
 A text is its words (A-Z in lower case) joined by single spaces, then one end mark.  The tree
 holds contexts of different lengths.  A context stays if it is frequent enough and its next bytes
-differ from those of its own suffix by more than chance and model size explain.  Each context's
-distribution is smoothed with that of its suffix.  To score a text, an automaton moves from byte
+differ from those of its own suffix by more than chance explains.  Each context's distribution is
+smoothed with that of its suffix, the more so the more different bytes follow it.  To score a text, an automaton moves from byte
 to byte and always stands on the longest context that fits.
 
 Counts are taken over all training texts.  The tree's size is bounded by ``least``: a context needs
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from lifeline.session import stored
 
 #: Longest context in bytes.
-DEPTH = 5
+DEPTH = 6
 END = b"\n"
 _WINDOW = 512
 _MASKS = [np.uint64((1 << 8 * n) - 1) for n in range(8)]
@@ -142,7 +142,13 @@ class Automaton:
         return total
 
 
-def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray, blend: float = 4.0) -> Automaton:
+def _smoothed(table: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Next-byte chances from counts; the suffix's distribution weighs one count for each different next byte."""
+    pull = (table > 0).sum(axis=1, keepdims=True)
+    return (table + pull * parent) / (table.sum(axis=1, keepdims=True) + pull)
+
+
+def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Automaton:
     """The tree and its automaton from counts of (context length, context and next byte packed, times seen)."""
     root = length == 0
     alphabet = np.unique(gram[root].astype(np.int64))
@@ -163,17 +169,17 @@ def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray, blend: float = 4.
         contexts, table = levels[k]
         above = np.searchsorted(levels[k - 1][0], contexts & _MASKS[k - 1])
         parent, sums = smooth[k - 1][above], table.sum(axis=1, keepdims=True)
-        smooth.append((table + blend * parent) / (sums + blend))
+        smooth.append(_smoothed(table, parent))
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = np.where(table > 0, table * np.log(table / sums / parent), 0).sum(axis=1)
-        kept.append(gain > 0.5 * (table > 0).sum(axis=1) * np.log(total))
+        kept.append(gain > (table > 0).sum(axis=1))
     for k in range(DEPTH, 1, -1):  # a context's suffixes stay with it
         kept[k - 1][np.searchsorted(levels[k - 1][0], levels[k][0][kept[k]] & _MASKS[k - 1])] = True
     # the distribution of a context that went is that of its longest remaining suffix
     for k in range(1, DEPTH + 1):
         above = np.searchsorted(levels[k - 1][0], levels[k][0] & _MASKS[k - 1])
-        parent, sums = smooth[k - 1][above], levels[k][1].sum(axis=1, keepdims=True)
-        smooth[k] = np.where(kept[k][:, None], (levels[k][1] + blend * parent) / (sums + blend), parent)
+        parent = smooth[k - 1][above]
+        smooth[k] = np.where(kept[k][:, None], _smoothed(levels[k][1], parent), parent)
     states = [np.unique(np.concatenate([levels[k + i][0][kept[k + i]] >> np.uint64(8 * i) for i in range(DEPTH + 1 - k)]))
               for k in range(DEPTH + 1)]
     base = np.cumsum([0, *map(len, states)])
@@ -210,7 +216,7 @@ class Model:
     rare: DataFrame
 
 
-def fit(docs: DataFrame, least: float = 5e-6, frequent: float = 2e-6) -> Model:
+def fit(docs: DataFrame, least: float = 2e-6, frequent: float = 2e-6) -> Model:
     """Learn from the column ``text`` of docs (null: an empty text).
 
     least: share of all positions that a context needs; frequent: share of all tokens from which a word's

@@ -144,7 +144,7 @@ class Automaton:
 
 def _smoothed(table: np.ndarray, parent: np.ndarray) -> np.ndarray:
     """Next-byte chances from counts; the suffix's distribution weighs one count for each different next byte."""
-    pull = (table > 0).sum(axis=1, keepdims=True)
+    pull = (table > 0).sum(axis=1, keepdims=True, dtype=np.float32)
     return (table + pull * parent) / (table.sum(axis=1, keepdims=True) + pull)
 
 
@@ -159,20 +159,20 @@ def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Automaton:
     for k in range(DEPTH + 1):
         own = length == k
         contexts, row = np.unique(gram[own] >> np.uint64(8), return_inverse=True)
-        table = np.zeros((len(contexts), width))
+        table = np.zeros((len(contexts), width), np.float32)
         np.add.at(table, (row, codes[(gram[own] & _MASKS[1]).astype(np.int64)]), n[own])
         levels.append((contexts, table))
-    smooth = [(levels[0][1] + 0.5) / (total + 128.0)]
+    smooth = [(levels[0][1] + np.float32(0.5)) / np.float32(total + 128.0)]
     smooth[0][:, -1] = 0
     kept: list[np.ndarray] = [np.ones(1, bool)]
     for k in range(1, DEPTH + 1):
         contexts, table = levels[k]
-        above = np.searchsorted(levels[k - 1][0], contexts & _MASKS[k - 1])
-        parent, sums = smooth[k - 1][above], table.sum(axis=1, keepdims=True)
+        parent = smooth[k - 1][np.searchsorted(levels[k - 1][0], contexts & _MASKS[k - 1])]
         smooth.append(_smoothed(table, parent))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.where(table > 0, table * np.log(table / sums / parent), 0).sum(axis=1)
-        kept.append(gain > (table > 0).sum(axis=1))
+        row, code = np.nonzero(table)
+        seen, sums = table[row, code].astype(float), table.sum(axis=1, dtype=float)
+        gain = np.bincount(row, seen * np.log(seen / sums[row] / parent[row, code]), len(contexts))
+        kept.append(gain > np.bincount(row, minlength=len(contexts)))
     for k in range(DEPTH, 1, -1):  # a context's suffixes stay with it
         kept[k - 1][np.searchsorted(levels[k - 1][0], levels[k][0][kept[k]] & _MASKS[k - 1])] = True
     # the distribution of a context that went is that of its longest remaining suffix
@@ -183,7 +183,7 @@ def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Automaton:
     states = [np.unique(np.concatenate([levels[k + i][0][kept[k + i]] >> np.uint64(8 * i) for i in range(DEPTH + 1 - k)]))
               for k in range(DEPTH + 1)]
     base = np.cumsum([0, *map(len, states)])
-    chance, follow = np.zeros((base[-1], width)), np.zeros((base[-1], width), np.int64)
+    chance, follow = np.zeros((base[-1], width), np.float32), np.zeros((base[-1], width), np.int32)
     for k, own in enumerate(states):
         rows = slice(base[k], base[k + 1])
         open_rows = np.ones(len(own), bool)
@@ -201,8 +201,9 @@ def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Automaton:
                 follow[rows, :len(alphabet)][fits] = base[j] + at[fits]
                 missing &= ~fits
     with np.errstate(divide="ignore"):
-        log10 = np.where(np.arange(width) == width - 1, 0, np.log10(chance)).astype(np.float32)
-    return Automaton((follow * width).astype(np.int32).ravel(), log10.ravel(), codes, width, int(sum(map(np.sum, kept))))
+        log10 = np.log10(chance, out=chance)
+    log10[:, -1] = 0
+    return Automaton((follow * width).ravel(), log10.ravel(), codes, width, int(sum(map(np.sum, kept))))
 
 
 @dataclass

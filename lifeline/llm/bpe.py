@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 from collections.abc import Iterator
 
@@ -172,7 +173,11 @@ def decoded(packed: bytes, tokens: list[bytes]) -> str:
 
 @functools.lru_cache(maxsize=2)
 def encoder(definition: str) -> BpeEncoder:
-    """One encoder for each worker process, so that remembered pieces serve later tasks too."""
+    """One encoder for each worker process, so that remembered pieces serve later tasks too.
+
+    Spark runs a task on every core, so the library's own threads would only compete with them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return BpeEncoder(definition)
 
 

@@ -149,61 +149,68 @@ def _smoothed(table: np.ndarray, parent: np.ndarray) -> np.ndarray:
 
 
 def build(length: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Automaton:
-    """The tree and its automaton from counts of (context length, context and next byte packed, times seen)."""
+    """The tree and its automaton from counts of (context length, context and next byte packed, times seen).
+
+    Wide tables exist for one context length at a time, and links are made some rows at a time, so the
+    memory in use stays near that of the automaton.
+    """
     root = length == 0
     alphabet = np.unique(gram[root].astype(np.int64))
     codes = np.full(256, len(alphabet), np.int64)  # one code for all bytes never seen
     codes[alphabet] = np.arange(len(alphabet))
     width = len(alphabet) + 2
-    levels, total = [], n.sum(where=root)
-    for k in range(DEPTH + 1):
+    contexts = [np.unique(gram[length == k] >> np.uint64(8)) for k in range(DEPTH + 1)]
+
+    def table(k: int, chosen: np.ndarray) -> np.ndarray:
+        """How often each byte follows the chosen contexts of one length."""
         own = length == k
-        contexts, row = np.unique(gram[own] >> np.uint64(8), return_inverse=True)
-        table = np.zeros((len(contexts), width), np.float32)
-        np.add.at(table, (row, codes[(gram[own] & _MASKS[1]).astype(np.int64)]), n[own])
-        levels.append((contexts, table))
-    smooth = [(levels[0][1] + np.float32(0.5)) / np.float32(total + 128.0)]
-    smooth[0][:, -1] = 0
-    kept: list[np.ndarray] = [np.ones(1, bool)]
+        row = np.searchsorted(contexts[k], gram[own] >> np.uint64(8))
+        found = np.zeros((int(chosen.sum()), width), np.float32)
+        use = chosen[row]
+        np.add.at(found, ((np.cumsum(chosen) - 1)[row[use]], codes[(gram[own][use] & _MASKS[1]).astype(np.int64)]), n[own][use])
+        return found
+
+    kept = [np.ones(len(own), bool) for own in contexts]
+    start = (table(0, kept[0]) + np.float32(0.5)) / np.float32(n.sum(where=root) + 128.0)
+    start[:, -1] = 0
+    above = start
     for k in range(1, DEPTH + 1):
-        contexts, table = levels[k]
-        parent = smooth[k - 1][np.searchsorted(levels[k - 1][0], contexts & _MASKS[k - 1])]
-        smooth.append(_smoothed(table, parent))
-        row, code = np.nonzero(table)
-        seen, sums = table[row, code].astype(float), table.sum(axis=1, dtype=float)
-        gain = np.bincount(row, seen * np.log(seen / sums[row] / parent[row, code]), len(contexts))
-        kept.append(gain > np.bincount(row, minlength=len(contexts)))
+        followed = table(k, kept[k])
+        parent = above[np.searchsorted(contexts[k - 1], contexts[k] & _MASKS[k - 1])]
+        row, code = np.nonzero(followed)
+        seen, sums = followed[row, code].astype(float), followed.sum(axis=1, dtype=float)
+        gain = np.bincount(row, seen * np.log(seen / sums[row] / parent[row, code]), len(contexts[k]))
+        kept[k] = gain > np.bincount(row, minlength=len(contexts[k]))
+        above = _smoothed(followed, parent)
+    del above, followed, parent
     for k in range(DEPTH, 1, -1):  # a context's suffixes stay with it
-        kept[k - 1][np.searchsorted(levels[k - 1][0], levels[k][0][kept[k]] & _MASKS[k - 1])] = True
-    # the distribution of a context that went is that of its longest remaining suffix
-    for k in range(1, DEPTH + 1):
-        above = np.searchsorted(levels[k - 1][0], levels[k][0] & _MASKS[k - 1])
-        parent = smooth[k - 1][above]
-        smooth[k] = np.where(kept[k][:, None], _smoothed(levels[k][1], parent), parent)
-    states = [np.unique(np.concatenate([levels[k + i][0][kept[k + i]] >> np.uint64(8 * i) for i in range(DEPTH + 1 - k)]))
+        kept[k - 1][np.searchsorted(contexts[k - 1], contexts[k][kept[k]] & _MASKS[k - 1])] = True
+    # every beginning of a context is a state, so the suffix of a state is one too
+    states = [np.unique(np.concatenate([contexts[k + i][kept[k + i]] >> np.uint64(8 * i) for i in range(DEPTH + 1 - k)]))
               for k in range(DEPTH + 1)]
     base = np.cumsum([0, *map(len, states)])
     chance, follow = np.zeros((base[-1], width), np.float32), np.zeros((base[-1], width), np.int32)
+    chance[0] = start[0]
+    for k in range(1, DEPTH + 1):  # a state that is no context has the distribution of its suffix
+        own = chance[base[k]:base[k + 1]]
+        own[:] = chance[base[k - 1] + np.searchsorted(states[k - 1], states[k] & _MASKS[k - 1])]
+        at = np.searchsorted(states[k], contexts[k][kept[k]])
+        own[at] = _smoothed(table(k, kept[k]), own[at])
     for k, own in enumerate(states):
-        rows = slice(base[k], base[k + 1])
-        open_rows = np.ones(len(own), bool)
-        for j in range(k, -1, -1):  # the longest suffix with a distribution
-            at = np.minimum(np.searchsorted(levels[j][0], own & _MASKS[j]), len(levels[j][0]) - 1)
-            fits = open_rows & (levels[j][0][at] == own & _MASKS[j]) & kept[j][at]
-            chance[rows][fits] = smooth[j][at[fits]]
-            open_rows &= ~fits
-        after = own[:, None] << np.uint64(8) | alphabet.astype(np.uint64)
-        missing = np.ones(after.shape, bool)
-        for j in range(min(k + 1, DEPTH), 0, -1):
-            if len(states[j]):
-                at = np.minimum(np.searchsorted(states[j], after & _MASKS[j]), len(states[j]) - 1)
-                fits = missing & (states[j][at] == after & _MASKS[j])
-                follow[rows, :len(alphabet)][fits] = base[j] + at[fits]
-                missing &= ~fits
+        for first in range(0, len(own), 4096):
+            after = own[first:first + 4096, None] << np.uint64(8) | alphabet.astype(np.uint64)
+            links = follow[base[k] + first:base[k] + first + len(after), :len(alphabet)]
+            missing = np.ones(after.shape, bool)
+            for j in range(min(k + 1, DEPTH), 0, -1):  # the longest state that fits
+                if len(states[j]):
+                    at = np.minimum(np.searchsorted(states[j], after & _MASKS[j]), len(states[j]) - 1)
+                    fits = missing & (states[j][at] == after & _MASKS[j])
+                    links[fits] = (base[j] + at[fits]) * width
+                    missing &= ~fits
     with np.errstate(divide="ignore"):
-        log10 = np.log10(chance, out=chance)
-    log10[:, -1] = 0
-    return Automaton((follow * width).ravel(), log10.ravel(), codes, width, int(sum(map(np.sum, kept))))
+        np.log10(chance, out=chance)
+    chance[:, -1] = 0
+    return Automaton(follow.ravel(), chance.ravel(), codes, width, int(sum(map(np.sum, kept))))
 
 
 @dataclass

@@ -30,6 +30,9 @@ from lifeline.session import stored
 DEPTH = 6
 END = b"\n"
 _WINDOW = 512
+#: Texts are counted in steps of about this many bytes.  A task holds so many distinct words and grams before it
+#: hands their counts to Spark, in batches of so many rows.
+_STEP_BYTES, _WORDS_HELD, _GRAMS_HELD, _ROWS_OUT = 1_000_000, 200_000, 2_000_000, 100_000
 _MASKS = [np.uint64((1 << 8 * n) - 1) for n in range(8)]
 
 
@@ -62,40 +65,43 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 def counts(docs: DataFrame) -> DataFrame:
     """``gram``, ``word``, ``n``: how often each packed byte gram and each word occurs; one of the two is null."""
 
+    def word_rows(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(list(seen), pa.binary()),
+                                           pa.array(list(seen.values()), pa.int64())], ["gram", "word", "n"])
+
+    def gram_rows(grams: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(grams), _ROWS_OUT):
+            own, times = grams[start:start + _ROWS_OUT].astype(np.int64), n[start:start + _ROWS_OUT]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.nulls(len(own), pa.binary()), pa.array(times)], ["gram", "word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, keys, sums, waiting, size = Counter(), [], [], [], 0
-
-        def grams() -> None:
+        for text in (text for batch in batches for text in batch.column("text")):
+            own = words(text.as_py())
+            seen.update(own)
+            waiting.append(b" ".join(own) + END)
+            size += len(waiting[-1])
+            if len(seen) > _WORDS_HELD:
+                yield word_rows(seen)
+                seen.clear()
+            if size >= _STEP_BYTES:
+                found, n = np.unique(byte_grams(waiting), return_counts=True)
+                keys.append(found)
+                sums.append(n)
+                waiting, size = [], 0
+                if sum(map(len, keys)) > _GRAMS_HELD:
+                    found, n = _merged(keys, sums)
+                    keys, sums = [found], [n]
+                    if len(found) > 0.75 * _GRAMS_HELD:
+                        keys, sums = [], []
+                        yield from gram_rows(found, n)
+        yield word_rows(seen)
+        if waiting:
             found, n = np.unique(byte_grams(waiting), return_counts=True)
             keys.append(found)
             sums.append(n)
-            waiting.clear()
-            if len(keys) > 7:
-                keys[:], sums[:] = [[x] for x in _merged(keys, sums)]
-
-        def out() -> Iterator[pa.RecordBatch]:
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(list(seen), pa.binary()),
-                                              pa.array(list(seen.values()), pa.int64())], ["gram", "word", "n"])
-            if keys:
-                found, n = _merged(keys, sums)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.nulls(len(found), pa.binary()),
-                                                  pa.array(n.astype(np.int64))], ["gram", "word", "n"])
-            seen.clear(), keys.clear(), sums.clear()
-
-        for batch in batches:
-            for text in batch.column("text"):
-                own = words(text.as_py())
-                seen.update(own)
-                waiting.append(b" ".join(own) + END)
-                size += len(waiting[-1])
-                if size >= 4_000_000:
-                    grams()
-                    size = 0
-            if len(seen) > 400_000:
-                yield from out()
-        if waiting:
-            grams()
-        yield from out()
+        if keys:
+            yield from gram_rows(*_merged(keys, sums))
 
     return docs.select("text").mapInArrow(run, "gram long, word binary, n long") \
         .groupBy("gram", "word").agg(F.sum("n").alias("n"))

@@ -1,17 +1,17 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the words and word beginnings that labelled toxic texts use far
-more than clean ones.  The labelled examples stand in an inverted index cut into blocks; each
-term's largest weight in a block bounds what any example there can reach, so a search visits
-blocks from the highest bound down and stops when no other block can change the k nearest.  The
-cosines are exact.  Similarity-weighted votes are mapped to probabilities by isotonic regression
-on the examples' own leave-one-out votes.  The nearest examples are returned as evidence.
+Texts become TF-IDF vectors over all words and word beginnings of the labelled examples, rare ones
+included, so a copy of an example always finds it.  Terms that toxic examples use more than chance
+explains weigh more.  An inverted index of the examples gives the exact cosine with each of them;
+terms that many examples share are rows of a matrix instead of lists.  Similarity-weighted votes
+are mapped to probabilities by isotonic regression on the examples' own leave-one-out votes.  The
+nearest examples are returned as evidence.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from lifeline.session import stored
 
 _TO_WORDS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-_BLOCK = 64
+#: Texts compared with the examples at a time, and the share of examples from which a term is a matrix row.
+_BATCH, _COMMON = 128, 1 / 8
 _EVIDENCE = "array<struct<doc_id:string,similarity:double,toxic:double>>"
 
 
@@ -47,65 +48,108 @@ class _Numbers(dict):
             self[word] = found
         return found
 
+    def key(self, text: str | None) -> np.ndarray:
+        """Numbers of the text's terms in order, and below them how often each occurs."""
+        found = np.fromiter(chain.from_iterable(map(self.__getitem__, words(text))), np.int32)
+        return np.array(np.unique(found, return_counts=True), np.int32)
+
 
 class NearestExamples:
-    """Block-max inverted index over the distinct vectors of labelled examples.
+    """Inverted index over the distinct vectors of labelled examples.
 
     rows: (id, toxic, {term number: count}).  Examples with equal vectors are one entry whose vote has
     their number as weight.
     """
 
-    def __init__(self, vocabulary: dict[bytes, int], rows: list[tuple[str, int, dict[int, int]]], k: int = 15):
+    def __init__(self, vocabulary: dict[bytes, int], rows: Iterable[tuple[str, int, dict[int, int]]], k: int = 15):
         self.vocabulary, self.k = vocabulary, k
         self.numbers = _Numbers(vocabulary)
-        entries: dict[tuple, list] = {}
-        for name, toxic, counts in sorted(rows, key=lambda r: (sorted(r[2].items()), r[0])):
-            entry = entries.setdefault(tuple(sorted(counts.items())), [name, 0, 0])
+        entries: dict[bytes, list] = {}
+        for name, toxic, counts in rows:
+            key = np.array([*zip(*sorted(counts.items()), strict=True)], np.int32)
+            entry = entries.setdefault(key.tobytes(), [name, 0, 0])
+            entry[0] = min(entry[0], name)
             entry[1] += 1
             entry[2] += toxic
-        used = Counter(t for counts in entries for t, _ in counts)
-        self.idf = np.array([np.log1p(len(entries) / (1 + used[t])) for t in range(len(vocabulary))])
-        blank = entries.pop((), [None, 0, 0])
+        blank = entries.pop(b"", [None, 0, 0])
         self.blank = (blank[2] + 0.02) / (blank[1] + 1)
-        self.names = [e[0] for e in entries.values()]
-        self.votes = np.array([(e[1], e[2]) for e in entries.values()], float).reshape(-1, 2)
-        self.keys = list(entries)
-        blocks = -(-len(entries) // _BLOCK)
-        lists: list[list[tuple[int, float]]] = [[] for _ in vocabulary]
-        for at, key in enumerate(entries):
-            for t, w in zip(*self.vector(key), strict=True):
-                lists[t].append((at, w))
-        self.at = [np.array([a for a, _ in x], np.int64) for x in lists]
-        self.weights = [np.array([w for _, w in x]) for x in lists]
-        self.cuts = [np.searchsorted(a, np.arange(blocks + 1) * _BLOCK) for a in self.at]
-        self.most = np.zeros((len(vocabulary), blocks))
-        for t, (at, weights) in enumerate(zip(self.at, self.weights, strict=True)):
-            np.maximum.at(self.most[t], at // _BLOCK, weights)
-        self.known: dict[tuple, tuple] = {}
+        order = sorted(entries, key=lambda key: (entries[key][0], key))
+        self.names = [entries[key][0] for key in order]
+        self.votes = np.array([entries[key][1:] for key in order], float).reshape(-1, 2)
+        self.keys = [np.frombuffer(key, np.int32).reshape(2, -1) for key in order]
+        self.weigh()
         self.steps = (np.array([0.0]), np.array([0.0]))
         self.calibrate()
 
-    def vector(self, key: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
+    def __getstate__(self) -> dict:
+        """What scoring needs, in few bytes, as every task gets a copy."""
+        return self.__dict__ | {"keys": [], "matrix": self.matrix.astype(np.float32)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ |= state | {"matrix": state["matrix"].astype(np.float64)}
+
+    def weigh(self) -> None:
+        """Term weights, then the lists and matrix rows of the examples' weights."""
+        size, n = len(self.vocabulary), len(self.keys)
+        term = np.concatenate([np.zeros(0, np.int32), *(key[0] for key in self.keys)])
+        entry = np.repeat(np.arange(n, dtype=np.int32), [key.shape[1] for key in self.keys])
+        used = np.bincount(term, minlength=size)
+        share = self.votes[:, 1] / self.votes[:, 0]
+        rate = share.mean() if n else 0.0
+        surprise = (np.bincount(term, share[entry], size) - rate * used) / np.sqrt(rate * (1 - rate) * used + 1e-9)
+        self.term_weights = np.log1p(n / (1 + used)) * (1 + np.maximum(0, surprise))
+        weight = np.concatenate([np.zeros(0, np.float32), *(self.vector(key)[1].astype(np.float32) for key in self.keys)])
+        common = np.flatnonzero(used > _COMMON * n)
+        self.row = np.full(size, -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), n))
+        often = self.row[term] >= 0
+        self.matrix[self.row[term[often]], entry[often]] = weight[often]
+        term, entry, weight = term[~often], entry[~often], weight[~often]
+        order = np.argsort(term, kind="stable")
+        self.at, self.weights = entry[order].astype(np.min_scalar_type(n)), weight[order]
+        self.sizes = np.bincount(term, minlength=size)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def vector(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit-length weights."""
-        t = np.array([t for t, _ in key], np.int64)
-        w = (1 + np.log([n for _, n in key])) * self.idf[t]
-        return t, w / np.sqrt((w * w).sum())
-
-    def nearest(self, key: tuple[tuple[int, int], ...], without: int = -1) -> list[tuple[float, int]]:
-        """(cosine, entry) of the k nearest entries that share a term, nearest first; ties by entry."""
-        t, w = self.vector(key)
-        bounds = w @ self.most[t]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == self.k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(_BLOCK)
-            for term, weight in zip(t, w, strict=True):
-                a, b = self.cuts[term][block:block + 2]
-                scores[self.at[term][a:b] - block * _BLOCK] += weight * self.weights[term][a:b]
-            found = [(-round(float(scores[i]), 12), int(block) * _BLOCK + int(i)) for i in np.flatnonzero(scores)]
-            best = sorted(best + [x for x in found if x[1] != without])[:self.k]
-        return [(-score, at) for score, at in best]
+        w = (1 + np.log(key[1])) * self.term_weights[key[0]]
+        return key[0], w / np.sqrt((w * w).sum())
+
+    def cosines(self, keys: list[np.ndarray]) -> np.ndarray:
+        """Cosine of each key's vector with each entry."""
+        vectors = [self.vector(key) for key in keys]
+        often = np.zeros((len(keys), len(self.matrix)))
+        for own, (t, w) in zip(often, vectors, strict=True):
+            row = self.row[t]
+            own[row[row >= 0]] = w[row >= 0]
+        found = often @ self.matrix
+        for own, (t, w) in zip(found, vectors, strict=True):
+            t, w = t[self.sizes[t] > 0], w[self.sizes[t] > 0]
+            if not len(t):
+                continue
+            sizes = self.sizes[t]
+            ends = np.cumsum(sizes)
+            place = np.arange(ends[-1]) + np.repeat(self.starts[t] - ends + sizes, sizes)
+            own += np.bincount(self.at[place], np.repeat(w, sizes) * self.weights[place], len(own))
+        return found
+
+    def all_nearest(self, keys: list[np.ndarray], without: int | None = None) -> Iterator[list[tuple[float, int]]]:
+        """(cosine, entry) of the k nearest entries that share a term, for each key, nearest first; ties by entry.
+
+        without: the keys are those of the entries from this one on, and none finds itself.
+        """
+        for start in range(0, len(keys), _BATCH):
+            for i, own in enumerate(self.cosines(keys[start:start + _BATCH]).round(12), start):
+                if without is not None:
+                    own[without + i] = 0
+                least = np.partition(own, -self.k)[-self.k] if len(own) > self.k else 0
+                at = np.flatnonzero((own >= least) & (own > 0))
+                at = at[np.argsort(-own[at], kind="stable")][:self.k]
+                yield list(zip(own[at].tolist(), at.tolist(), strict=True))
+
+    def nearest(self, key: np.ndarray) -> list[tuple[float, int]]:
+        return next(self.all_nearest([key]))
 
     def vote(self, near: list[tuple[float, int]], own: tuple[float, float] = (0, 0)) -> float:
         """Toxic share of the neighbours, each weighted by its squared cosine; pulled a little towards the blank rate.
@@ -122,8 +166,7 @@ class NearestExamples:
     def calibrate(self) -> None:
         """Isotonic regression (pool adjacent violators) of labels on leave-one-out votes."""
         points = []
-        for at, (n, toxic) in enumerate(self.votes):
-            near = self.nearest(self.keys[at], without=at)
+        for (n, toxic), near in zip(self.votes, self.all_nearest(self.keys, without=0), strict=True):
             for label, count in ((1, toxic), (0, n - toxic)):
                 if count:
                     points.append((self.vote(near, (n - 1, toxic - label)), label * count, count))
@@ -136,67 +179,52 @@ class NearestExamples:
         if pools:
             self.steps = (np.array([p[0] for p in pools]), np.array([(p[1] + 0.01) / (p[2] + 0.02) for p in pools]))
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Probability that the text is toxic, and its three nearest examples.
+    def score(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
+        """Probability that each text is toxic, and its three nearest examples.
 
-        A text without vocabulary terms, null and empty ones too, gets the toxic rate of such examples.
+        A text that shares no term with any example, null and empty ones too, gets the toxic rate of empty examples.
         """
-        counts = Counter(t for found in map(self.numbers.__getitem__, words(text)) if found for t in found)
-        if not counts or not self.names:
-            return self.blank, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.known:
-            near = self.nearest(key)
+        keys = [self.numbers.key(text) for text in texts]
+        full = [i for i, key in enumerate(keys) if key.size and self.names]
+        found: list[tuple[float, list[dict]]] = [(self.blank, [])] * len(texts)
+        for i, near in zip(full, self.all_nearest([keys[i] for i in full]), strict=True):
             step = max(0, np.searchsorted(self.steps[0], self.vote(near) + 1e-12) - 1)
-            evidence = [{"doc_id": self.names[a], "similarity": s, "toxic": self.votes[a, 1] / self.votes[a, 0]} for s, a in near[:3]]
-            result = float(self.steps[1][step]) if near else self.blank, evidence
-            if len(self.known) >= 50_000:
-                return result
-            self.known[key] = result
-        return self.known[key]
+            found[i] = float(self.steps[1][step]) if near else self.blank, [
+                {"doc_id": self.names[a], "similarity": s, "toxic": self.votes[a, 1] / self.votes[a, 0]} for s, a in near[:3]]
+        return found
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, vocabulary: int = 3_000, k: int = 15) -> NearestExamples:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, k: int = 15) -> NearestExamples:
     """Learn from up to ``sample`` labelled documents, chosen by a hash of the id.
 
-    docs: ``doc_id``, ``text``; labels: ``doc_id``, ``toxic`` (1 or 0).  vocabulary: most terms kept.
+    docs: ``doc_id``, ``text``; labels: ``doc_id``, ``toxic`` (1 or 0).
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "examples")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
-                seen[toxic].update({t for w in set(words(text.as_py())) for t in terms(w)})
-        every = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays([pa.array(every, pa.binary()), *(pa.array([s[t] for t in every], pa.int64()) for s in seen)],
-                                         ["term", "clean", "toxic"])
-
-    sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    n, toxic_n = sum(sizes.values()), sizes.get(1, 0)
-    rate = toxic_n / max(1, n)
-    used = F.col("clean") + F.col("toxic")
-    surprise = (F.col("toxic") - rate * used) / F.sqrt(rate * (1 - rate) * used + 1e-9)
-    telling = examples.select("text", "toxic").mapInArrow(count, "term binary, clean long, toxic long") \
-        .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")) \
-        .where((F.col("toxic") >= 4) & (surprise > 5.5) & (F.col("toxic") > 0.6 * used)) \
-        .orderBy(-surprise, "term").limit(vocabulary).select("term").collect()
-    model_terms = {bytes(r["term"]): i for i, r in enumerate(telling)}
-    shared = docs.sparkSession.sparkContext.broadcast(model_terms)
+            every = {w for text in batch.column("text") for w in words(text.as_py())}
+            yield pa.RecordBatch.from_arrays([pa.array(list({t for w in every for t in terms(w)}), pa.binary())], ["term"])
+
+    every = examples.select("text").mapInArrow(used, "term binary").distinct().orderBy("term").toArrow()
+    vocabulary = {t: i for i, t in enumerate(every.column("term").to_pylist())}
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers(shared.value)
         for batch in batches:
-            counts = [Counter(t for w in words(x.as_py()) for t in numbers[w]) for x in batch.column("text")]
+            keys = [numbers.key(x.as_py()) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.string()), batch.column("toxic"),
-                 pa.array([list(c) for c in counts], pa.list_(pa.int32())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
+                 *(pa.array([key[i] for key in keys], pa.list_(pa.int32())) for i in (0, 1))],
                 ["doc_id", "toxic", "terms", "counts"])
 
-    rows = examples.mapInArrow(vectors, "doc_id string, toxic int, terms array<int>, counts array<int>").collect()
-    return NearestExamples(model_terms, [(r["doc_id"], r["toxic"], dict(zip(r["terms"], r["counts"], strict=True))) for r in rows], k)
+    found = examples.mapInArrow(vectors, "doc_id string, toxic int, terms array<int>, counts array<int>").toArrow()
+    shared.destroy()
+    rows = ((name.as_py(), toxic.as_py(), dict(zip(t.as_py(), n.as_py(), strict=True))) for name, toxic, t, n in zip(*found.columns, strict=True))
+    return NearestExamples(vocabulary, rows, k)
 
 
 def with_toxicity(docs: DataFrame, model: NearestExamples, text: str = "text") -> DataFrame:
@@ -210,7 +238,7 @@ def with_toxicity(docs: DataFrame, model: NearestExamples, text: str = "text") -
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
-                scores, evidence = zip(*(shared.value.score(x.as_py()) for x in part.column(text)), strict=True)
+                scores, evidence = zip(*shared.value.score(part.column(text).to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in stay), pa.array(scores, pa.float64()), pa.array(evidence, near)],
                                                  [*stay, *added.names])
 

@@ -131,23 +131,24 @@ def components(pairs: DataFrame) -> DataFrame:
 def groups(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id") -> DataFrame:
     """Every row (without its text) with ``fingerprint`` and ``component_id``, the smallest id in its group.
 
-    Rows are in one group if a chain of fingerprints, each 2 or fewer bits from the next, connects them.
+    ``root``, the group's smallest fingerprint, tells groups apart even if ids are null or repeated.  Rows are in one group if a chain of fingerprints, each 2 or fewer bits from the next, connects them.
     """
     rows = stored(with_fingerprint(docs, shingle), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
     connected = components(links(distinct.select("fingerprint"))).toDF("fingerprint", "root")
     lowest = connected.join(distinct, "fingerprint").groupBy("root").agg(F.min("first_id").alias("lowest"))
     named = distinct.join(connected.join(lowest, "root"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id"))
-    return rows.drop("component_id").join(named, "fingerprint")
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"),
+        F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("lowest")).alias("component_id"))
+    return rows.drop("component_id", "root").join(named, "fingerprint")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of docs with one row left of each group: that with the smallest id."""
-    key = F.struct(F.col(id_column).alias("id"), F.col("_text").alias("text"))
+    """The rows of docs with one row left of each group: that with the smallest id, or one without an id if none has any."""
+    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col("_text").alias("text"))
     hashed = docs.withColumn("_text", F.xxhash64(text))
     found = groups(hashed.select(id_column, "_text", text), shingle, id_column)
-    best = found.groupBy("component_id").agg(F.min(key).alias("best"))
+    best = found.groupBy("root").agg(F.min(key).alias("best"))
     counts = found.groupBy(id_column, "_text").count()
     kept = best.select(F.col("best.id").alias("_id"), F.col("best.text").alias("_best")).join(
         counts.toDF("_i", "_t", "_copies"), F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_best") == F.col("_t"))) \

@@ -4,7 +4,9 @@ A page is cut into blocks at its block-level tags.  Blocks in navigation, footer
 adverts, comments and the like are left out by their markup.  The first pass then decides the
 clear cases by length, link density and share of stop words; the second gives each open block
 the class of the nearest decided one.  Inside an ``article`` or ``main`` element a block is
-only dropped for its links, as unusual prose there is still the page's own text.
+only dropped for its links, as unusual prose there is still the page's own text.  Markup never
+hides an element that holds the page's main element or, without one, its longest article.  Pages in
+languages without stop words here are judged by length and links alone.
 
 A null or empty page gives an empty text.  Unclosed and misplaced tags are tolerated.
 """
@@ -36,7 +38,7 @@ footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre sect
 ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _LEFT_OUT = frozenset("aside button dialog footer form head menu nav select".split())
-#: Words in class, id or role that mark a part of the page as not its main text.
+#: Whole names in class, id or role that mark a part of the page as not its main text.
 _LEFT_OUT_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related respond share
 sidebar signup social sponsor sponsored subscribe widget""".split())
@@ -75,22 +77,27 @@ class Rules:
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order, without those that its markup marks as left out."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, left out, article
-    pieces: list[str] = []
-    linked, in_link, own, articles, at = 0, 0, 0, 0, 0
-    left_out = False
+    open_tags: list[tuple[str, int, int, int]] = []  # name, innermost hidden element, article, where it starts
+    pieces: list[tuple[str, int, int]] = []  # text, in a link, innermost hidden element
+    waiting: list[tuple[list[tuple[str, int, int]], int]] = []
+    around = [0]  # for each hidden element the next one around it
+    best = (False, 0, 0)  # whether it is a main element, its length, innermost hidden element
+    in_link, own, articles, at, left_out = 0, 0, 0, 0, 0
 
     def end_block() -> None:
-        nonlocal pieces, linked
-        if text := " ".join("".join(pieces).split()):
-            found.append(Block(text, linked, own))
-        pieces, linked = [], 0
+        nonlocal pieces
+        if pieces:
+            waiting.append((pieces, own))
+        pieces = []
 
     def add(raw: str) -> None:
-        nonlocal linked
-        if raw and not left_out:
-            pieces.append(text := html.unescape(raw))
-            linked += len(text.strip()) if in_link else 0
+        if raw:
+            pieces.append((raw, in_link, left_out))
+
+    def closed(tag: tuple[str, int, int, int], end: int) -> None:
+        nonlocal best
+        if tag[0] in _OWN:
+            best = max(best, (tag[0] == "main", end - tag[3], tag[1]))
 
     for m in _MARKUP.finditer(page):
         add(page[at:m.start()])
@@ -98,7 +105,7 @@ def blocks(page: str) -> list[Block]:
         if not (tag := (m["tag"] or "").lower()):
             continue
         if tag in ("br", "td", "th"):
-            pieces.append(" ")
+            pieces.append((" ", 0, left_out))
         elif tag == "a":
             in_link = 0 if m["close"] else 1
         if tag in _BLOCKS:
@@ -108,11 +115,13 @@ def blocks(page: str) -> list[Block]:
         elif tag not in ("button", "select", "span"):
             continue
         if m["close"]:
-            if any(name == tag for name, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            if any(x[0] == tag for x in open_tags):
+                while True:
+                    closed(last := open_tags.pop(), m.start())
+                    if last[0] == tag:
+                        break
         elif tag not in _VOID:
-            names = {w for value in _NAMED.findall(m["attrs"]) for w in re.split("[^a-z]+", value.lower())}
+            names = {w for value in _NAMED.findall(m["attrs"]) for w in value.strip("\"'").lower().split()}
             inside = open_tags[-1][2] if open_tags else 0
             if tag in _OWN:
                 articles += 1
@@ -121,22 +130,45 @@ def blocks(page: str) -> list[Block]:
                 or tag not in ("html", "body", "main") and bool(names & _LEFT_OUT_NAMES or not inside and names & _TOP_NAMES)
             if tag == "body":
                 open_tags.clear()
-            open_tags.append((tag, hidden or bool(open_tags) and open_tags[-1][1], inside))
-        left_out, own = open_tags[-1][1:] if open_tags else (False, 0)
+            hider = open_tags[-1][1] if open_tags else 0
+            if hidden:
+                around.append(hider)
+                hider = len(around) - 1
+            open_tags.append((tag, hider, inside, m.end()))
+        left_out, own = open_tags[-1][1:3] if open_tags else (0, 0)
     add(page[at:])
     end_block()
+    for tag in open_tags:
+        closed(tag, len(page))
+    shown, holder = {0}, best[2]
+    while holder:
+        shown.add(holder)
+        holder = around[holder]
+    for parts, article in waiting:
+        seen = [(html.unescape(raw), link) for raw, link, hider in parts if hider in shown]
+        if text := " ".join("".join(x for x, _ in seen).split()):
+            found.append(Block(text, sum(len(x.strip()) for x, link in seen if link), article))
     return found
 
 
-def decided(block: Block, rules: Rules) -> bool | None:
-    """First pass: True for main text, False for other text, None where the rules leave it open."""
+def stop_word_share(text: str) -> float:
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def decided(block: Block, rules: Rules, listed: bool = True) -> bool | None:
+    """First pass: True for main text, False for other text, None where the rules leave it open.
+
+    listed: whether the page's language has stop words here.
+    """
     size = len(block.text)
     if block.linked > rules.links * size:
         return False
     if size < rules.short:
         return None
-    words = _WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    if not listed:
+        return True if size >= rules.long else None
+    share = stop_word_share(block.text)
     if share >= rules.many_stop_words and size >= rules.long or block.own and share >= rules.few_stop_words:
         return True
     return False if share < rules.few_stop_words and not block.own else None
@@ -144,8 +176,12 @@ def decided(block: Block, rules: Rules) -> bool | None:
 
 def main_text(page: str, rules: Rules | None = None) -> str:
     """The main text's blocks in page order, one on each line."""
-    parts = blocks(page)
-    first = [decided(b, rules or Rules()) for b in parts]
+    parts, rules = blocks(page), rules or Rules()
+    prose = [b.text for b in parts if len(b.text) >= rules.short and b.linked <= rules.links * len(b.text)]
+    listed = stop_word_share(" ".join(prose)) >= rules.few_stop_words
+    first = [decided(b, rules, listed) for b in parts]
+    if not listed and True not in first:  # only short paragraphs
+        first = [True if f is None and len(b.text) >= rules.short else f for f, b in zip(first, parts, strict=True)]
     kept, n = [], len(parts)
     before: list[int | None] = [None] * n
     after: list[int | None] = [None] * n
@@ -160,7 +196,7 @@ def main_text(page: str, rules: Rules | None = None) -> str:
         verdict = first[i]
         if verdict is None:
             near = sorted((abs(i - j), not first[j]) for j in (before[i], after[i]) if j is not None)
-            verdict = not near[0][1] if near else bool(block.own) or len(block.text) >= (rules or Rules()).short
+            verdict = not near[0][1] if near else bool(block.own) or len(block.text) >= rules.short
             if block.own and any(first[j] for j in (before[i], after[i]) if j is not None):
                 verdict = True
         if verdict:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,7 +132,7 @@ def as_bytes(text: str | None) -> bytes:
 
 
 def fit(docs: DataFrame, sample: int = 2_000, width: int = 48, each: int = 4) -> ByteTagger:
-    """Train on ``each`` windows of ``width`` bytes from up to ``sample`` documents of every language.
+    """Train on ``each`` windows of ``width`` bytes from up to ``sample`` different texts of every language.
 
     docs: ``text`` and ``lang``; rows without a language are left out.  The windows lie anywhere in
     the text, at places given by a hash.
@@ -150,11 +150,13 @@ def fit(docs: DataFrame, sample: int = 2_000, width: int = 48, each: int = 4) ->
                     found.append(data[start:start + width])
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "bytes"])
 
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row for each language
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").agg(F.count_distinct("_hash").alias("count")).collect()}  # one row for each language
     chosen = F.lit(False)
     for lang, count in counts.items():
-        chosen |= (F.col("lang") == lang) & (F.pmod("_hash", F.lit(1_000_003)) < int(1_000_003 * min(1.0, sample / count)))
-    rows = labelled.where(chosen).mapInArrow(cut, "lang string, bytes binary").collect()
+        chosen |= (F.col("lang") == lang) & (F.pmod("_hash", F.lit(1_000_003)) < int(1_000_003 * min(1.0, 1.2 * sample / count)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
+    texts = labelled.where(chosen).dropDuplicates(["lang", "_hash"]).withColumn("_rank", rank).where(F.col("_rank") <= sample)
+    rows = texts.mapInArrow(cut, "lang string, bytes binary").collect()
     rows.sort(key=lambda r: (r["lang"], r["bytes"]))
     model = ByteTagger(sorted(counts))
     if rows and len(counts) > 1:

@@ -10,19 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, suffix_tree, token_files, toxicity
+from lifeline.llm import bpe, decontamination, html_text, language, quality, sharding, simhash, suffix_tree, token_files, toxicity, transducer
 from lifeline.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer_file() -> str:
-    """The default tokenizer in the folder that the TOKENIZER_DIR setting names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer_file(name: str = TOKENIZER) -> str:
+    """A file in the folder that the TOKENIZER_DIR setting names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -55,6 +56,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def transducer_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a transducer over BPE ranks, decode the ids again and report digests of both."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return transducer.encode(docs, _tokenizer_file(RANKS), decoded_as="decoded").select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word passages of the benchmark, and which items they are from."""
     found = decontamination.match_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -55,6 +55,7 @@ class BpeEncoder:
         self.lengths = np.array([len(b) for b in token_bytes(definition)], np.int64)
         self.remembered, self.long_piece, self.leaf = remembered, long_piece, leaf
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @functools.cached_property
     def unsplit(self):
@@ -86,10 +87,12 @@ class BpeEncoder:
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
         """Packed ids of distinct pieces that each follow a space, from memory where known."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
+        if len(self.known) > self.remembered:  # pieces met again in the meantime move on to the new memory
+            self.older, self.known = self.known, {}
         got = list(map(self.known.get, pieces))
-        fresh = self._encode_pieces([p for p, ids in zip(pieces, got, strict=True) if ids is None])
+        missing = [p for p, ids in zip(pieces, got, strict=True) if ids is None]
+        fresh = {p: self.older[p] for p in missing if p in self.older}
+        fresh |= self._encode_pieces([p for p in missing if p not in fresh])
         self.known.update(fresh)
         return [fresh[p] if ids is None else ids for p, ids in zip(pieces, got, strict=True)]
 

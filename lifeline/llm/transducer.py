@@ -22,8 +22,10 @@ import base64
 import codecs
 import functools
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -66,27 +68,29 @@ class BpeTransducer:
         self.split = regex.compile(pattern).findall
         self.edges = functools.cache(self._edges)
         self.fits = functools.lru_cache(500_000)(self._fits)
-        self.stretch_ids = functools.lru_cache(remembered)(self._pieces)
+        self.stretch_ids = functools.lru_cache(remembered)(lambda stretch: self._pieces(" " + stretch))
         self.steps: dict[int, int] = {}
         self.written: dict[int, tuple[int, ...]] = {}
         self._forget()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text.
 
         The split pattern always cuts before a space that follows a visible character, so a text is cut
         there first; the stretches repeat a lot.
         """
         if _SPACE_RUN(text):
-            return list(self._pieces(text))
-        head, *others = text.split(" ")
-        ids = list(self._pieces(head))
-        for found in map(self.stretch_ids, [" " + x for x in others]):
-            ids += found
-        return ids
-
-    def _pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(i for piece in self.split(text) for i in self.transduce(piece.encode()))
+            packed = self._pieces(text)
+        else:
+            head, *others = text.split(" ")
+            packed = self._pieces(head) + b"".join(map(self.stretch_ids, others))
+        return np.frombuffer(packed, np.int32)
+
+    def _pieces(self, text: str) -> bytes:
+        ids = array("i")
+        for piece in self.split(text):
+            ids.extend(self.transduce(piece.encode()))
+        return ids.tobytes()
 
     def transduce(self, piece: bytes) -> list[int]:
         """Token ids of a piece that merges do not leave."""
@@ -221,7 +225,8 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", pattern: str =
             for start, end in _slices(batch.column(text)):
                 part = batch.slice(start, end - start)
                 ids = [bpe.encode(value or "") for value in part.column(text).to_pylist()]
-                columns = [part.column(c) for c in kept] + [pa.array(ids, pa.list_(pa.int32()))]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = [part.column(c) for c in kept] + [pa.ListArray.from_arrays(ends, np.concatenate(ids))]
                 if decoded_as:
                     columns.append(pa.array(["".join(stream_text(_chunks(x), bpe.token_of)) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
@@ -230,8 +235,8 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", pattern: str =
     return docs.mapInArrow(run, schema)
 
 
-def _chunks(ids: list[int], size: int = 65_536) -> Iterator[list[int]]:
-    return (ids[i:i + size] for i in range(0, len(ids), size))
+def _chunks(ids: np.ndarray, size: int = 65_536) -> Iterator[list[int]]:
+    return (ids[i:i + size].tolist() for i in range(0, len(ids), size))
 
 
 def _slices(texts: pa.Array, step: int = 2_000_000) -> Iterator[tuple[int, int]]:

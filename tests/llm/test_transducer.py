@@ -31,7 +31,7 @@ def test_ids_equal_the_library(ranks, library, max_states):
     for parts in (PARTS, ["a", "b", "th", "e", "in", "g"], letters):
         for _ in range(200):
             text = "".join(rng.choices(parts, k=rng.choice([0, 3, 30, 300])))
-            assert bpe.encode(text) == library.encode_ordinary(text)
+            assert bpe.encode(text).tolist() == library.encode_ordinary(text)
     assert len(bpe.branches) <= max_states
 
 

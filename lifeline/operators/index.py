@@ -122,12 +122,15 @@ def term_stats(posts: DataFrame) -> DataFrame:
     return posts.groupBy("field", "term").agg(F.count("*").alias("df"))
 
 
+def field_sums(posts: DataFrame) -> DataFrame:
+    """(field, doc_count, total_len) over the persons with a kept token in the field."""
+    lens = posts.select("field", "id", "field_len").dropDuplicates(["field", "id"])
+    return lens.groupBy("field").agg(F.count("*").alias("doc_count"), F.sum("field_len").alias("total_len"))
+
+
 def field_stats(posts: DataFrame) -> DataFrame:
     """(field, doc_count, avg_len) over the persons with a kept token in the field."""
-    lens = posts.select("field", "id", "field_len").dropDuplicates(["field", "id"])
-    return lens.groupBy("field").agg(
-        F.count("*").alias("doc_count"), F.avg("field_len").cast("double").alias("avg_len"),
-    )
+    return field_sums(posts).select("field", "doc_count", (F.col("total_len") / F.col("doc_count")).alias("avg_len"))
 
 
 def field_stats_from_persons(persons: DataFrame) -> DataFrame:
@@ -148,14 +151,7 @@ def changed_ids(old: DataFrame, new: DataFrame) -> DataFrame:
     ).select("id")
 
 
-def refresh_postings(old_postings: DataFrame, new_persons: DataFrame, changed: DataFrame) -> DataFrame:
-    """Postings after replacing the records of ``changed`` ids; others keep theirs."""
-    kept = old_postings.join(changed, "id", "left_anti")
-    fresh = postings(new_persons.join(changed, "id", "left_semi"))
-    return kept.unionByName(fresh)
-
-
 __all__ = [
     "TEXT_FIELDS", "upsert_persons", "merge_persons", "field_values", "analyze_text", "postings",
-    "term_stats", "field_stats", "changed_ids", "refresh_postings",
+    "term_stats", "field_sums", "field_stats", "changed_ids",
 ]

@@ -8,6 +8,8 @@ and return a DataFrame read back from what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +21,14 @@ from lifeline.operators import graph as G
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.operators import search as S
-from lifeline.session import checkpoint_root, files_signature, new_run_dir, require_absent, stored
+from lifeline.session import files_signature, new_run_dir, path_exists, require_absent, store_root, stored
 from lifeline.sources import dump as D
 from lifeline.sources import dump_xml as DX
 from lifeline.sources import index_store
 from lifeline.sources import person_files as PF
 
+#: Changes with the layout of stored indexes, so that none of another layout is opened.
+INDEX_FORMAT = 2
 PERSON_COLUMNS = ["id", "title", "names", "birth_date", "death_date", "birth_place", "death_place"]
 
 
@@ -261,69 +265,71 @@ def build_index_from_lines(spark: SparkSession, lines: DataFrame, root: str) ->
 
     If ``root`` holds an index already, the lines are merged into it.
     """
-    if index_store.current_version(spark, root) is not None:
+    if index_store.current_folders(spark, root):
         return refresh_index_root(spark, root, lines)
-    # Lines are parsed once; rejects and persons are both read from the stored result.
-    classified = stored(PF.classify_person_lines(lines), "lines")
-    PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
-    persons = I.upsert_persons(PF.person_rows(classified))
-    staged = f"{root}/staging-{new_run_dir(spark, 'p').rsplit('-', 1)[-1]}"
-    persons.write.parquet(staged)
-    saved = spark.read.parquet(staged)
-    return _write_index(spark, root, saved)
+    return index_store.write_version(spark, root, I.upsert_persons(_checked_persons(spark, root, lines)))
 
 
-def _write_index(spark: SparkSession, root: str, persons: DataFrame) -> str:
-    return index_store.write_version(spark, root, persons, I.postings(persons))
-
-
-#: Index roots by checkpoint and table folder, each with the signature of the files it was built from.
-_INDEXES: dict[str, tuple[str, str]] = {}
+def _checked_persons(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Valid person lines; the others go to the quarantine of the index.  Lines are parsed once."""
+    classified = stored(PF.classify_person_lines(lines), "lines")
+    PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
+    return PF.person_rows(classified)
 
 
-def _cache_key(spark: SparkSession, tables_dir: str) -> str:
-    """Stored stages are reused within one checkpoint folder and one table folder."""
-    return f"{checkpoint_root(spark)}|{tables_dir.rstrip('/')}"
+def index_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the index of ``tables_dir`` is kept: the same folder in every session until the person files change."""
+    key = f"{INDEX_FORMAT}|{tables_dir.rstrip('/')}|{files_signature(spark, f'{tables_dir}/person_files.parquet')}"
+    return f"{store_root(spark)}/lifeline/indexes/{hashlib.sha256(key.encode()).hexdigest()[:32]}"
 
 
 def indexed(spark: SparkSession, tables_dir: str) -> index_store.Index:
-    """The index of index_persons over ``tables_dir``; built again once the person files change."""
-    key = _cache_key(spark, tables_dir)
-    signature = files_signature(spark, f"{tables_dir}/person_files.parquet")
-    built_from, root = _INDEXES.get(key, ("", ""))
-    if built_from != signature or index_store.current_version(spark, root) is None:
-        root = new_run_dir(spark, "index")
+    """The index of index_persons over ``tables_dir``; built if no session has stored it yet."""
+    root = index_root(spark, tables_dir)
+    if not index_store.current_folders(spark, root):
         build_index_from_lines(spark, person_lines(spark, tables_dir), root)
-        _INDEXES[key] = (signature, root)
     return index_store.open_index(spark, root)
 
 
 def index_persons(spark, tables_dir):
     """Whole indexing run: load, upsert and store persons, postings and statistics."""
-    root = new_run_dir(spark, "index")
-    signature = files_signature(spark, f"{tables_dir}/person_files.parquet")
+    root = index_root(spark, tables_dir)
     build_index_from_lines(spark, person_lines(spark, tables_dir), root)
-    _INDEXES[_cache_key(spark, tables_dir)] = (signature, root)
     return index_store.open_index(spark, root).persons.select(*PERSON_COLUMNS)
 
 
 def refresh_index_root(spark: SparkSession, root: str, new_lines: DataFrame) -> str:
-    """Merge new person lines into the index at ``root`` and commit a refreshed version.
+    """Merge new person lines into the index at ``root`` and commit a refreshed version; returns its newest folder.
 
-    Only ids whose record changed are re-analysed; statistics are recomputed from
-    the new postings.  The new version is written beside the old one, which stays
-    current until the commit row is appended.
+    Only new ids and those whose record changed are analysed and written.  The version before stays current
+    until the commit row is appended, and stays readable.  Without any change, nothing is committed.
     """
     old = index_store.open_index(spark, root)
-    classified = stored(PF.classify_person_lines(new_lines), "lines")
-    PF.line_rejects(classified).write.mode("append").parquet(f"{root}/quarantine")
-    merged = I.merge_persons(old.persons, PF.person_rows(classified))
-    staged = f"{root}/staging-{new_run_dir(spark, 'p').rsplit('-', 1)[-1]}"
-    merged.write.parquet(staged)
-    merged = spark.read.parquet(staged)
-    changed = I.changed_ids(old.persons, merged)
-    posts = I.refresh_postings(old.postings, merged, changed)
-    return index_store.write_version(spark, root, merged, posts)
+    rows = _checked_persons(spark, root, new_lines)
+    known = stored(old.persons.join(rows.select("id").distinct(), "id", "left_semi"), "known-persons")
+    merged = stored(I.merge_persons(known, rows), "merged-persons")
+    changed = stored(I.changed_ids(known, merged), "changed-ids")
+    if changed.isEmpty():
+        return old.path
+    return index_store.write_changes(spark, root, merged.join(changed, "id", "left_semi"), known.join(changed, "id", "left_semi"))
+
+
+def index_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Index all person files (*.json) of a data folder and its subfolders into the index at ``root``.
+
+    Returns per file its person lines, rejected lines, and the ids whose indexed record comes from it.  An index at
+    ``root`` is added to; the same files again change nothing.  Fails before writing if there is no such folder.
+    """
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"no such folder: {folder}")
+    lines = PF.read_person_folder(spark, folder)
+    build_index_from_lines(spark, lines, root)
+    counts = PF.classify_person_lines(lines).groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("persons"), F.count_if(F.col("reason").isNotNull()).alias("rejects"))
+    won = index_store.open_index(spark, root).persons.groupBy("file_name").agg(F.count("*").alias("indexed"))
+    zero = F.lit(0).cast("bigint")
+    return PF.person_file_names(spark, folder).join(counts, "file_name", "left").join(won, "file_name", "left").select(
+        "file_name", *[F.coalesce(c, zero).alias(c) for c in ("persons", "rejects", "indexed")])
 
 
 def refresh_index(spark, tables_dir):
@@ -350,8 +356,8 @@ def append_index_runs(spark, tables_dir):
     return spark.createDataFrame(report, "batch int, added bigint, replaced bigint, persons bigint, postings bigint")
 
 
-def update_index_from_dump(spark, tables_dir):
-    """Indexed persons with freshly extracted dump records replacing theirs by id.
+def merge_dump(spark: SparkSession, tables_dir: str) -> index_store.Index:
+    """A new index in which freshly extracted dump records replace the indexed ones by id; the old one stays.
 
     Dump records count as written now, in the latest batch, so lines of later batches replace them.
     """
@@ -361,8 +367,13 @@ def update_index_from_dump(spark, tables_dir):
     files = idx.persons.join(dumped.select("id"), "id", "left_anti").withColumn("source", F.lit("files"))
     fresh = dumped.select(*PERSON_COLUMNS, F.lit(latest).alias("batch"), F.current_timestamp().alias("written_at"),
                           F.lit("dump").alias("file_name"), F.lit(0).alias("line_no"), F.lit("dump").alias("source"))
-    path = _write_index(spark, new_run_dir(spark, "index-merged"), stored(files.unionByName(fresh), "merged-persons"))
-    return spark.read.parquet(f"{path}/persons").select(*PERSON_COLUMNS, "source")
+    path = index_store.write_version(spark, new_run_dir(spark, "index-merged"), files.unionByName(fresh))
+    return index_store.open_version(spark, [path])
+
+
+def update_index_from_dump(spark, tables_dir):
+    """Indexed persons with freshly extracted dump records replacing theirs by id."""
+    return merge_dump(spark, tables_dir).persons.select(*PERSON_COLUMNS, "source")
 
 
 def field_values(spark, tables_dir):
@@ -491,6 +502,41 @@ def search_batch(spark, tables_dir):
 
 # ---------------------------------------------------------------------------- meeting
 
+def answer_from_index(spark: SparkSession, index: index_store.Index, pairs: DataFrame, clauses: DataFrame) -> DataFrame:
+    """Answer meeting requests from an opened index alone, all in one search.
+
+    One row per request: how many persons each of its queries matches, the best one with its score, and whether
+    the two could have met.
+    """
+    asked = M.distinct_pairs(pairs)
+    named = asked.select(F.col("query_a").alias("query_id")).union(asked.select("query_b")).distinct()
+    matches = stored(S.search(clauses.join(named, "query_id", "left_semi"), index), "matches")
+    resolved = stored(S.resolve_person(matches, index.persons), "resolved")
+    found = stored(S.count_hits(matches, named).join(resolved.select("query_id", "score"), "query_id", "left"), "found")
+    verdicts = M.could_meet(asked, resolved).join(asked.select("pair_id", "query_a", "query_b"), "pair_id")
+    for side in "ab":
+        verdicts = verdicts.join(found.toDF(f"query_{side}", f"{side}_hits", f"{side}_score"), f"query_{side}", "left")
+    return verdicts.select("pair_id", *[f"{side}_{c}" for side in "ab" for c in ("hits", "id", "title", "score")], "verdict", "likelihood")
+
+
+def ask_index_folder(spark, tables_dir):
+    """Meeting requests answered from the index folder that an earlier session stored."""
+    return answer_from_index(spark, indexed(spark, tables_dir), pairs_table(spark, tables_dir), clauses(spark, tables_dir))
+
+
+def verdict_changes(spark, tables_dir):
+    """Requests whose answer changes once the dump's persons are merged into the index."""
+    update = merge_dump(spark, tables_dir)
+    answers = [answer_from_index(spark, index, pairs_table(spark, tables_dir), clauses(spark, tables_dir))
+               for index in (indexed(spark, tables_dir), update)]
+    kept = ["a_id", "b_id", "verdict", "likelihood"]
+    old, new = (a.select("pair_id", *[F.col(c).alias(f"{age}_{c}") for c in kept]) for a, age in zip(answers, ("old", "new"), strict=True))
+    same = F.lit(True)
+    for c in kept:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return old.join(new, "pair_id").where(~same).select("pair_id", *[f"{age}_{c}" for c in kept for age in ("old", "new")])
+
+
 def _resolved(spark, tables_dir):
     """Rank-1 person of every query that a request names, stored once: both sides of each request read it."""
     asked = pairs_table(spark, tables_dir)

@@ -23,13 +23,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def store_root(spark: SparkSession) -> str:
+    """The shared folder for what later sessions use again.
+
+    It is the folder that ``spark.checkpoint.dir`` names; Spark gives each session a subfolder of its own for checkpoints.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/lifeline/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +45,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 

@@ -7,11 +7,12 @@ JSON type of every value can be checked exactly (a quoted number is not an id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifeline.functions.analysis import iso_date
+from lifeline.session import fs_path
 
 # Lines of person files, one row per line of a file inside an output folder.
 LINE_SCHEMA = T.StructType([
@@ -31,26 +32,37 @@ def read_person_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def read_person_folder(spark: SparkSession, path: str, batch: int) -> DataFrame:
-    """Lines of the ``*.json`` files under an output folder, with their line numbers.
+def _json_files(spark: SparkSession, kind: str, folder: str) -> tuple[DataFrame, F.Column]:
+    """The *.json files of a folder and its subfolders, and their path within it."""
+    fs, path = fs_path(spark, folder)
+    root = fs.makeQualified(path).toUri().getPath().rstrip("/")
+    files = spark.read.format(kind).option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true") \
+        .option("lineSep", "\n").load(folder)
+    # the path comes as a URL, in which a plus sign stands for itself
+    full = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[a-zA-Z0-9+.-]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return files, F.substr(full, F.lit(len(root) + 2))
 
-    Part files are read whole so that each line keeps its number within its file;
-    files written by Spark are bounded in size, so one file per task is fine.
+
+def person_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name) of every *.json file that is not of zero bytes.  The files are listed, not read."""
+    files, name = _json_files(spark, "binaryFile", folder)
+    return files.select(name.alias("file_name"))
+
+
+def read_person_folder(spark: SparkSession, folder: str, batch: int = 0) -> DataFrame:
+    """Lines of the *.json files of an output folder and its subfolders, numbered from 0 in each file.
+
+    Large files are read in splits.  Rows of a split come in order, so a line's number is its place in the
+    split plus the lines of the splits before, which are counted first.
     """
-    files = (
-        spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
-        .select("value", F.col("_metadata.file_path").alias("file_name"),
-                F.col("_metadata.file_modification_time").alias("written_at"))
-    )
-    lines = files.select(
-        "file_name", "written_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("line_no", "line"),
-    )
-    return lines.select(
-        F.lit(batch).cast("int").alias("batch"), "file_name", "written_at",
-        F.col("line_no").cast("int").alias("line_no"), "line",
-    )
+    files, name = _json_files(spark, "text", folder)
+    rows = files.select(F.col("value").alias("line"), name.alias("file_name"), F.monotonically_increasing_id().alias("row"),
+                        F.col("_metadata.file_block_start").alias("split"), F.col("_metadata.file_modification_time").alias("written_at"))
+    splits = rows.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(starts, ["file_name", "split"]).select(
+        F.lit(batch).cast("int").alias("batch"), "file_name", "written_at", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 _ISO_DATE = r"^(-?)([0-9]{4,})-([0-9]{2}-[0-9]{2})$"
@@ -75,6 +87,21 @@ def _json_string(v: F.Column, key: str) -> F.Column:
     return F.nullif(s, F.lit("null"))
 
 
+def _without_repeated_keys(line: F.Column) -> F.Column:
+    """An object that repeats a key is written again with the person keys alone, each with its last value.
+
+    The JSON parser takes repeated keys for an error.  Other lines stay as they are.
+    """
+    record = "struct<" + ",".join(f"{c}:variant" for c in PERSON_COLUMNS) + ">"
+    # as an element and as a value, so that text before or after the object makes both differ or fail
+    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{record}>")
+    value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit(',"end":1}')), f"v {record}, end int")
+    keys = F.json_object_keys(line)
+    repeated = F.try_parse_json(line).isNull() & (F.size(F.array_distinct(keys)) < F.size(keys))
+    whole = (F.size(element) == 1) & (value["end"] == 1) & F.rtrim(line).endswith("}")
+    return F.when(repeated & whole, F.to_json(value["v"])).otherwise(line)
+
+
 def classify_person_lines(lines: DataFrame) -> DataFrame:
     """Every counted line with its parsed person (or NULLs) and a reject reason.
 
@@ -83,16 +110,15 @@ def classify_person_lines(lines: DataFrame) -> DataFrame:
     """
     counted = lines.where(F.col("file_name").endswith(".json") & (F.trim(F.col("line")) != "")) \
         .where(F.col("line").rlike(r"\S"))
-    v = F.try_parse_json(F.col("line"))
-    staged = counted.withColumn("_v", v)
+    staged = counted.withColumn("_json", _without_repeated_keys(F.col("line"))).withColumn("_v", F.try_parse_json("_json"))
     vv = F.col("_v")
     is_object = (
         vv.isNotNull()
         & F.schema_of_variant(vv).startswith("OBJECT<")
-        & F.regexp_replace(F.col("line"), r"\s+$", "").endswith("}")
+        & F.regexp_replace(F.col("_json"), r"\s+$", "").endswith("}")
         # the parser ignores what follows a value; inside brackets and braces it does not
-        & F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).isNotNull()
-        & F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit("["), "_json", F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "_json", F.lit("}"))).isNotNull()
     )
     id_type = F.schema_of_variant(F.try_variant_get(vv, "$.id", "variant"))
     title_type = F.schema_of_variant(F.try_variant_get(vv, "$.title", "variant"))

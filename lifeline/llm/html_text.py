@@ -41,13 +41,13 @@ _LEFT_OUT = frozenset("aside button dialog footer form head menu nav select".spl
 #: Whole names in class, id or role that mark a part of the page as not its main text.
 _LEFT_OUT_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related respond share
-sidebar signup social sponsor sponsored subscribe widget""".split())
+sidebar signup social sponsor sponsored subscribe""".split())
 _TOP_NAMES = frozenset("header masthead".split())
 _OWN = frozenset(("article", "main"))
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|svg|iframe|textarea|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|noscript|template|svg|iframe|textarea|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+)>"
     r"|</?[a-z][^<>]*>?|<[!?][^<>]*>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -112,7 +112,7 @@ def blocks(page: str) -> list[Block]:
             end_block()
             if open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
-        elif tag not in ("button", "select", "span"):
+        elif tag not in ("button", "select"):
             continue
         if m["close"]:
             if any(x[0] == tag for x in open_tags):
@@ -182,6 +182,10 @@ def main_text(page: str, rules: Rules | None = None) -> str:
     first = [decided(b, rules, listed) for b in parts]
     if not listed and True not in first:  # only short paragraphs
         first = [True if f is None and len(b.text) >= rules.short else f for f, b in zip(first, parts, strict=True)]
+    linked = [False, *(b.linked > rules.links * len(b.text) for b in parts), False]
+    for i, block in enumerate(parts):  # a title or list item of an article may be a link; several in a row are a menu
+        if block.own and linked[i + 1] and not linked[i] and not linked[i + 2]:
+            first[i] = None
     kept, n = [], len(parts)
     before: list[int | None] = [None] * n
     after: list[int | None] = [None] * n

@@ -7,7 +7,6 @@ Training is backpropagation through time in numpy, on short windows of a bounded
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 256
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _half(x: np.ndarray) -> np.ndarray:
@@ -134,8 +132,9 @@ def as_bytes(text: str | None) -> bytes:
 def fit(docs: DataFrame, sample: int = 2_000, width: int = 48, each: int = 4) -> ByteTagger:
     """Train on ``each`` windows of ``width`` bytes from up to ``sample`` different texts of every language.
 
-    docs: ``text`` and ``lang``; rows without a language are left out.  The windows lie anywhere in
-    the text, at places given by a hash.
+    docs: ``text`` and ``lang``; rows without a language or text are left out, and repeated texts count once.
+    The windows lie anywhere in the text, at places given by a hash.  Without any row nothing is learned, and
+    every text gets ``und``.
     """
     labelled = docs.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("_hash"))
 
@@ -143,8 +142,9 @@ def fit(docs: DataFrame, sample: int = 2_000, width: int = 48, each: int = 4) ->
         for batch in batches:
             langs, found = [], []
             for lang, text, key in zip(batch.column("lang").to_pylist(), batch.column("text"), batch.column("_hash").to_pylist(), strict=True):
-                data = as_bytes(text.as_py())
-                for i in range(each if len(data) >= width else 0):
+                data = as_bytes(text.as_py()) + b" "
+                data *= max(1, -(-width // len(data)))  # a short text is repeated until it fills a window
+                for i in range(each):
                     start = (key >> (8 * i)) % (len(data) - width + 1)
                     langs.append(lang)
                     found.append(data[start:start + width])
@@ -153,7 +153,9 @@ def fit(docs: DataFrame, sample: int = 2_000, width: int = 48, each: int = 4) ->
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").agg(F.count_distinct("_hash").alias("count")).collect()}  # one row for each language
     chosen = F.lit(False)
     for lang, count in counts.items():
-        chosen |= (F.col("lang") == lang) & (F.pmod("_hash", F.lit(1_000_003)) < int(1_000_003 * min(1.0, 1.2 * sample / count)))
+        # a share of all hashes, taken finely enough that no table is too large for it
+        share = (1.2 * sample + 100) / count
+        chosen |= (F.col("lang") == lang) & (F.col("_hash") <= (int(share * 2 ** 64) - 2 ** 63 if share < 1 else 2 ** 63 - 1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
     texts = labelled.where(chosen).dropDuplicates(["lang", "_hash"]).withColumn("_rank", rank).where(F.col("_rank") <= sample)
     rows = texts.mapInArrow(cut, "lang string, bytes binary").collect()
@@ -182,7 +184,7 @@ def with_language(docs: DataFrame, model: ByteTagger, text: str = "text") -> Dat
                 part = batch.slice(start, 256)
                 texts = part.column(text).to_pylist()
                 scores = tagger.label([as_bytes(t) for t in texts]) if tagger.languages else np.zeros((len(texts), 1))
-                best, told = scores.argmax(axis=1), [bool(t and tagger.languages and _LETTER.search(t)) for t in texts]
+                best, told = scores.argmax(axis=1), [bool(t and tagger.languages and any(map(str.isalpha, t))) for t in texts]
                 names = [tagger.languages[b] if ok else "und" for b, ok in zip(best, told, strict=True)]
                 values = np.clip(np.where(told, scores.max(axis=1), 0.0), 0, 1)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in stay), pa.array(names, pa.string()), pa.array(values)],

@@ -145,9 +145,11 @@ def groups(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id") -> Data
 
 def one_of_each(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of docs with one row left of each group: that with the smallest id, or one without an id if none has any."""
+    columns, names = docs.columns, [f"in_{i}" for i in range(len(docs.columns))]  # so that no column can clash with one added here
+    docs, id_column, text = docs.toDF(*names), names[columns.index(id_column)], names[columns.index(text)]
     key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col("_text").alias("text"))
     hashed = docs.withColumn("_text", F.xxhash64(text))
-    found = groups(hashed.select(id_column, "_text", text), shingle, id_column)
+    found = groups(hashed.select(id_column, "_text", F.col(text).alias("text")), shingle, id_column)
     best = found.groupBy("root").agg(F.min(key).alias("best"))
     counts = found.groupBy(id_column, "_text").count()
     kept = best.select(F.col("best.id").alias("_id"), F.col("best.text").alias("_best")).join(
@@ -155,4 +157,4 @@ def one_of_each(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", te
         .select("_id", "_best", "_copies")
     winners = hashed.join(kept, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_best")))
     repeated = winners.where("_copies > 1").dropDuplicates(["_id", "_best"])
-    return winners.where("_copies = 1").unionByName(repeated).select(*docs.columns)
+    return winners.where("_copies = 1").unionByName(repeated).select(*names).toDF(*columns)

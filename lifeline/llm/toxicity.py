@@ -197,11 +197,14 @@ class NearestExamples:
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, k: int = 15) -> NearestExamples:
     """Learn from up to ``sample`` labelled documents, chosen by a hash of the id.
 
-    docs: ``doc_id``, ``text``; labels: ``doc_id``, ``toxic`` (1 or 0).
+    docs: ``doc_id``, ``text``; labels: ``doc_id``, ``toxic`` (1 or 0).  Equal texts
+    keep all their votes, contradicting ones too.  Without labels every text gets the same score.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "examples")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = stored(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.count("*").cast("int").alias("votes"),
+                                                   F.sum("toxic").cast("int").alias("toxic")), "examples")
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,13 +220,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, k: int = 15) ->
         for batch in batches:
             keys = [numbers.key(x.as_py()) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.string()), batch.column("toxic"),
+                [batch.column("doc_id").cast(pa.string()), batch.column("votes"), batch.column("toxic"),
                  *(pa.array([key[i] for key in keys], pa.list_(pa.int32())) for i in (0, 1))],
-                ["doc_id", "toxic", "terms", "counts"])
+                ["doc_id", "votes", "toxic", "terms", "counts"])
 
-    found = examples.mapInArrow(vectors, "doc_id string, toxic int, terms array<int>, counts array<int>").toArrow()
+    found = examples.mapInArrow(vectors, "doc_id string, votes int, toxic int, terms array<int>, counts array<int>").toArrow()
     shared.destroy()
-    rows = ((name.as_py(), toxic.as_py(), dict(zip(t.as_py(), n.as_py(), strict=True))) for name, toxic, t, n in zip(*found.columns, strict=True))
+    # equal texts are read once, and each of them votes
+    rows = ((name, int(i < toxic), counts)
+            for name, votes, toxic, t, n in zip(*(c.to_pylist() for c in found.columns), strict=True)
+            for counts in [dict(zip(t, n, strict=True))] for i in range(votes))
     return NearestExamples(vocabulary, rows, k)
 
 

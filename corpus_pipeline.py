@@ -1,7 +1,9 @@
 """From raw documents to token ids: quality, toxicity, near duplicates, benchmark passages, encoding.
 
 Every stage reads what the one before it kept and has the form ``stage(spark, docs, tables_dir)``.
-All but the last return the columns of documents, whatever those are.  ``tables_dir`` also holds
+All but the last return the columns of documents, whatever those are; the last adds ``token_ids``,
+``n_tokens`` and ``exact``, in place of columns of these names.  Null and empty texts fail the quality rules.
+Repeated rows are near duplicates, of which one stays.  Empty tables stay empty.  ``tables_dir`` also holds
 labels.parquet and benchmark.parquet.
 """
 
@@ -46,17 +48,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten or more consecutive words of a benchmark item."""
     key = F.xxhash64("doc_id", "text")
-    found = decontamination.match_items(docs.select(key.alias("_key"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"),
-                                        id_column="_key")
-    leaks = found.where(F.size("matches") > 0).select("_key").distinct()
-    return docs.withColumn("_key", key).join(leaks, "_key", "left_anti").select(*docs.columns)
+    found = decontamination.match_items(docs.select(key.alias("key"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"),
+                                        id_column="key")
+    leaks = found.where(F.size("matches") > 0).select("key").distinct()
+    return docs.join(leaks, key == leaks["key"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add packed token ids, their number, and whether decoding them gives the text again."""
-    coded = bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), decoded_as="_decoded")
+    # "exact" holds the decoded text until it is compared
+    coded = bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), decoded_as="exact")
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")) \
-        .withColumn("exact", F.col("_decoded") == F.coalesce("text", F.lit(""))).drop("_decoded")
+        .withColumn("exact", F.col("exact") == F.coalesce("text", F.lit("")))
 
 
 STAGES = [

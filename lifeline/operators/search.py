@@ -295,14 +295,10 @@ def fuzzy_matches(c: DataFrame, postings: DataFrame, tstats: DataFrame, fstats:
     return m.groupBy("query_id", "clause_id", "id").agg(F.sum(score).alias("score"))
 
 
-def all_matches(c: DataFrame, persons: DataFrame) -> DataFrame:
-    """Match-all clauses: every person, scoring the clause boost.
-
-    Its output is one row per person for each such clause, which is what
-    match-all means; the persons side is read once.
-    """
-    a = c.where(F.col("kind") == "all").select("query_id", "clause_id", F.col("boost").alias("score"))
-    return a.crossJoin(persons.select("id")).select(*MATCH_COLUMNS)
+def all_matches(c: DataFrame) -> DataFrame:
+    """Match-all clauses: one row without an id each, scoring the clause boost."""
+    return c.where(F.col("kind") == "all").select(
+        "query_id", "clause_id", F.lit(None).cast("bigint").alias("id"), F.col("boost").cast("double").alias("score"))
 
 
 # ---------------------------------------------------------------------------- usability
@@ -354,28 +350,36 @@ def clause_depths(c: DataFrame) -> DataFrame:
 def combine_level(children: DataFrame, matches: DataFrame, usable: DataFrame) -> DataFrame:
     """Combine child clauses by parent: must all, no must_not, one should if no must.
 
-    Returns the matches per (query_id, parent_key, id) with summed score.
+    Returns the matches per (query_id, parent_key, id) with summed score.  Where a clause matches all other
+    persons, each level counts those once; a person with rows of its own then replaces that share.
     """
-    ch = children.join(usable, ["query_id", "clause_id"], "left").withColumn(
-        "usable", F.coalesce(F.col("usable"), F.lit(False)))
-    levels = ch.groupBy("query_id", "parent_key").agg(
-        F.count_if(F.col("usable") & (F.col("occur") == "must")).alias("n_must"),
-        F.count_if(F.col("usable") & (F.col("occur") == "should")).alias("n_should"),
-    )
-    m = ch.where("usable").select("query_id", "clause_id", "parent_key", "occur").join(
-        matches, ["query_id", "clause_id"])
-    agg = m.groupBy("query_id", "parent_key", "id").agg(
-        F.count_if(F.col("occur") == "must").alias("must_hits"),
-        F.count_if(F.col("occur") == "should").alias("should_hits"),
-        F.count_if(F.col("occur") == "must_not").alias("not_hits"),
-        F.sum(F.when(F.col("occur") != "must_not", F.col("score")).otherwise(0.0)).alias("score"),
-    )
-    ok = agg.join(levels, ["query_id", "parent_key"]).where(
-        (F.col("must_hits") == F.col("n_must")) & (F.col("not_hits") == 0)
-        & ((F.col("n_must") > 0) | (F.col("should_hits") > 0))
-        & ((F.col("n_must") + F.col("n_should")) > 0)
-    )
-    return ok.select("query_id", "parent_key", "id", "score")
+    ch = children.join(usable, ["query_id", "clause_id"], "left").where(F.col("usable")).drop("usable")
+    must, should, never = (F.col("occur") == x for x in ("must", "should", "must_not"))
+    m = ch.join(matches, ["query_id", "clause_id"])
+    others = m.where(F.col("id").isNull())
+    levels = ch.groupBy("query_id", "parent_key").agg(F.count_if(must).alias("n_must")).join(
+        others.groupBy("query_id", "parent_key").agg(
+            F.count_if(must).alias("rest_must"), F.count_if(should).alias("rest_should"), F.count_if(never).alias("rest_not"),
+            F.sum(F.when(never, 0.0).otherwise(F.col("score"))).alias("rest_score")),
+        ["query_id", "parent_key"], "left").fillna(0, ["rest_must", "rest_should", "rest_not", "rest_score"])
+
+    def fits(must_hits, should_hits, not_hits):
+        return (must_hits == F.col("n_must")) & (not_hits == 0) & ((F.col("n_must") > 0) | (should_hits > 0))
+
+    levels = levels.withColumn("open", fits(F.col("rest_must"), F.col("rest_should"), F.col("rest_not")))
+    own = m.where(F.col("id").isNotNull()).join(
+        others.select("query_id", "clause_id", F.col("score").alias("other")), ["query_id", "clause_id"], "left")
+    more = F.col("score").isNotNull().cast("int") - F.col("other").isNotNull().cast("int")
+    agg = own.groupBy("query_id", "parent_key", "id").agg(
+        F.sum(F.when(must, more).otherwise(0)).alias("must_hits"), F.sum(F.when(should, more).otherwise(0)).alias("should_hits"),
+        F.sum(F.when(never, more).otherwise(0)).alias("not_hits"),
+        F.sum(F.when(never, 0.0).otherwise(F.coalesce("score", F.lit(0.0)) - F.coalesce("other", F.lit(0.0)))).alias("score"))
+    judged = agg.join(levels, ["query_id", "parent_key"]).withColumn("fits", fits(
+        F.col("must_hits") + F.col("rest_must"), F.col("should_hits") + F.col("rest_should"), F.col("not_hits") + F.col("rest_not")))
+    listed = judged.where(F.col("fits") | F.col("open")).select(
+        "query_id", "parent_key", "id", F.when(F.col("fits"), F.col("score") + F.col("rest_score")).alias("score"))
+    return listed.unionByName(levels.where("open").select(
+        "query_id", "parent_key", F.lit(None).cast("bigint").alias("id"), F.col("rest_score").alias("score")))
 
 
 def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFrame]:
@@ -400,7 +404,7 @@ def leaf_matches(c: DataFrame, index, n_persons: int) -> tuple[DataFrame, DataFr
     if "fuzzy" in kinds:
         parts.append(fuzzy_matches(c, index.postings, index.term_stats, index.field_stats, int(info["k"] or 0)))
     if "all" in kinds:
-        parts.append(all_matches(c, index.persons))
+        parts.append(all_matches(c))
     out = parts[0].select(*MATCH_COLUMNS)
     for p in parts[1:]:
         out = out.unionByName(p.select(*MATCH_COLUMNS))
@@ -430,6 +434,20 @@ def search(clauses: DataFrame, index, fields: dict[str, float] | None = None) ->
     """(query_id, id, score): every matching person of every query, score rounded to 6 places.
 
     fields: answer clauses without a field on each of these fields, with its boost, instead of on names.
+    To count or rank the persons of match-all queries without listing them, use ``find``.
+    """
+    found = find(clauses, index, fields)
+    # every other person is what these queries ask for, so the result itself has that size
+    others = found.where("id is null").select("query_id", "score").crossJoin(index.persons.select("id")) \
+        .join(found.where("id is not null").select("query_id", "id"), ["query_id", "id"], "left_anti")
+    return found.where("id is not null and score is not null").unionByName(others.select("query_id", "id", "score"))
+
+
+def find(clauses: DataFrame, index, fields: dict[str, float] | None = None) -> DataFrame:
+    """The matches of every query as (query_id, id, score), with all other persons in one row.
+
+    A row without an id stands for every person that has no row of its own for the query; a row without a
+    score says that its person is not among those.  ``count_hits``, ``top_hits`` and ``resolve_person`` read this form.
     """
     c = stored(prepare_clauses(clauses.withColumn("unfielded", unfielded(clauses))), "clauses")
     n_persons = index.persons.count()
@@ -458,7 +476,7 @@ def search(clauses: DataFrame, index, fields: dict[str, float] | None = None) ->
         g_usable = groups.select("query_id", "clause_id", F.lit(True).alias("usable"))
         matches = stored(matches.unionByName(g_matches), "matches")
         usable = stored(usable.unionByName(g_usable), "usable")
-    return result.select("query_id", "id", F.round("score", 6).alias("score"))
+    return stored(result.select("query_id", "id", F.round("score", 6).alias("score")), "found")
 
 
 # ---------------------------------------------------------------------------- results
@@ -472,30 +490,51 @@ def rank_hits(matches: DataFrame, k: int | None = 10) -> DataFrame:
     return ranked.select("query_id", "rank", "id", "score")
 
 
+def _with_first_others(matches: DataFrame, persons: DataFrame, k: int, read: int = 1_000) -> DataFrame:
+    """Matches with an id each: of all other persons, only the k with the smallest ids, as they score alike.
+
+    Ids are read in order, ``read`` at first, and more only for queries that have rows of their own for nearly all of those.
+    """
+    own = matches.where("id is not null and score is not null")
+    waiting = matches.where("id is null").select("query_id", "score")
+    while not waiting.isEmpty():
+        ids = [r["id"] for r in persons.select("id").orderBy("id").limit(read).collect()]
+        if not ids:
+            break
+        first = waiting.withColumn("id", F.explode(F.lit(ids))).join(
+            matches.where("id is not null").select("query_id", "id"), ["query_id", "id"], "left_anti")
+        first = stored(rank_hits(first.select("query_id", "id", "score"), k), "first-others")
+        done = first.groupBy("query_id").count().where(F.col("count") >= k) if len(ids) == read else waiting
+        own = own.unionByName(first.join(done.select("query_id"), "query_id", "left_semi").select("query_id", "id", "score"))
+        waiting, read = waiting.join(done, "query_id", "left_anti"), read * 10
+    return own
+
+
 def top_hits(matches: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
     """The k best persons per query, with title; persons are joined after the top-k."""
-    top = rank_hits(matches, k)
+    top = rank_hits(_with_first_others(matches, persons, k), k)
     return top.join(persons.select("id", "title"), "id").select("query_id", "rank", "id", "title", "score")
 
 
 def resolve_person(matches: DataFrame, persons: DataFrame) -> DataFrame:
     """Each query's rank-1 person with the whole record and its score."""
-    best = rank_hits(matches, 1)
+    best = rank_hits(_with_first_others(matches, persons, 1), 1)
     cols = ["id", "title", "names", "birth_date", "death_date", "birth_place", "death_place"]
     return best.join(persons.select(*cols), "id").select("query_id", *cols, "score")
 
 
-def count_hits(matches: DataFrame, clauses: DataFrame) -> DataFrame:
+def count_hits(matches: DataFrame, clauses: DataFrame, persons: DataFrame) -> DataFrame:
     """(query_id, total_hits) for every query of the batch, zero when nothing matches."""
     queries = clauses.select("query_id").distinct()
-    counts = matches.groupBy("query_id").agg(F.count("*").alias("n"))
+    others = F.when(F.count_if(F.col("id").isNull()) > 0, F.lit(persons.count()) - F.count("id")).otherwise(0)
+    counts = matches.groupBy("query_id").agg((F.count_if(F.col("id").isNotNull() & F.col("score").isNotNull()) + others).alias("n"))
     return queries.join(counts, "query_id", "left").select(
         "query_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("total_hits"))
 
 
 def search_batch(matches: DataFrame, clauses: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
     """Hit counts and the k best persons of every query; one row with NULLs when none match."""
-    totals = count_hits(matches, clauses)
+    totals = count_hits(matches, clauses, persons)
     top = top_hits(matches, persons, k)
     return totals.join(top, "query_id", "left").select(
         "query_id", "total_hits", "rank", "id", "title", "score")

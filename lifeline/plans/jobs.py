@@ -471,13 +471,13 @@ def query_spelling(spark, tables_dir):
 
 
 def _matches(spark, tables_dir):
-    """All matches of the clause batch, searched once for this job and stored."""
-    return stored(search_boolean(spark, tables_dir), "matches")
+    """All matches of the clause batch, searched once for this job."""
+    return S.find(clauses(spark, tables_dir), indexed(spark, tables_dir))
 
 
 def count_hits(spark, tables_dir):
     """Number of matching persons per query, zero included."""
-    return S.count_hits(_matches(spark, tables_dir), clauses(spark, tables_dir))
+    return S.count_hits(_matches(spark, tables_dir), clauses(spark, tables_dir), indexed(spark, tables_dir).persons)
 
 
 def top_hits(spark, tables_dir):
@@ -510,9 +510,9 @@ def answer_from_index(spark: SparkSession, index: index_store.Index, pairs: Data
     """
     asked = M.distinct_pairs(pairs)
     named = asked.select(F.col("query_a").alias("query_id")).union(asked.select("query_b")).distinct()
-    matches = stored(S.search(clauses.join(named, "query_id", "left_semi"), index), "matches")
+    matches = S.find(clauses.join(named, "query_id", "left_semi"), index)
     resolved = stored(S.resolve_person(matches, index.persons), "resolved")
-    found = stored(S.count_hits(matches, named).join(resolved.select("query_id", "score"), "query_id", "left"), "found")
+    found = stored(S.count_hits(matches, named, index.persons).join(resolved.select("query_id", "score"), "query_id", "left"), "found")
     verdicts = M.could_meet(asked, resolved).join(asked.select("pair_id", "query_a", "query_b"), "pair_id")
     for side in "ab":
         verdicts = verdicts.join(found.toDF(f"query_{side}", f"{side}_hits", f"{side}_score"), f"query_{side}", "left")
@@ -542,7 +542,7 @@ def _resolved(spark, tables_dir):
     asked = pairs_table(spark, tables_dir)
     named = asked.select(F.col("query_a").alias("query_id")).union(asked.select("query_b")).distinct()
     idx = indexed(spark, tables_dir)
-    matches = S.search(clauses(spark, tables_dir).join(named, "query_id", "left_semi"), idx)
+    matches = S.find(clauses(spark, tables_dir).join(named, "query_id", "left_semi"), idx)
     return stored(S.resolve_person(matches, idx.persons), "resolved")
 
 

@@ -7,6 +7,8 @@ they could meet when E's death is unknown ("open") or not before L's birth.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from lifeline.functions.analysis import place_tokens
 
 PERSON_COLUMNS = ["id", "title", "birth_date", "death_date", "birth_place", "death_place"]
 MEETS = ["could_meet", "could_meet_open"]
-# Width of the time buckets of the interval join, in days (25 years).
+# Width of the time buckets in which chains of meetings are searched, in days (25 years).
 BUCKET_DAYS = 9131
 
 
@@ -112,49 +114,64 @@ def _dated(persons: DataFrame) -> DataFrame:
     )
 
 
-def contemporaries(persons: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
-    """Every unordered pair (id_a < id_b) of persons who could have met.
+def _birth_buckets(dated: DataFrame, buckets: int) -> tuple[int, Callable[[Column], Column]]:
+    """The latest birth, and a day's time bucket; all buckets have about equally many births.
 
-    An interval join without a nested loop: the earlier-born person's span, from
-    birth to the later of birth and death (open spans end at the latest birth), is
-    cut into time buckets; the later-born person joins on the bucket of its birth,
-    so each candidate pair meets once, and the exact date rule filters the rest.
+    The borders are quantiles of the births, measured anew for each table, so a crowded era gets short buckets.
     """
+    n, latest = dated.agg(F.count("*"), F.max("b")).first()
+    parts = max(1, min(buckets, n // 100))
+    at = [i / parts for i in range(1, parts)]
+    borders = sorted(set(dated.agg(F.percentile_approx("b", at, 10_000)).first()[0] or [])) if at else []
+    cuts = F.array(*map(F.lit, borders)) if borders else F.array().cast("array<int>")
+    return latest, lambda day: F.size(F.filter(cuts, lambda border: border <= day))
+
+
+def _meetings(persons: DataFrame, buckets: int, by_place: bool) -> DataFrame:
+    """Pairs who could have met (e_ born first, l_ later), joined on time bucket and, if asked, on a common place part."""
     p = _dated(persons)
-    max_birth = p.agg(F.max("b")).first()[0]
-    if max_birth is None:
-        return persons.sparkSession.createDataFrame(
-            [], "id_a bigint, id_b bigint, verdict string, likelihood string, places_a array<string>, "
-                "places_b array<string>")
-    end = F.least(F.greatest(F.coalesce(F.col("d"), F.lit(max_birth)), F.col("b")), F.lit(max_birth))
-    e = p.select(
-        *[F.col(c).alias("e_" + c) for c in ["id", "title", "b", "d", "places"]],
-        F.explode(F.sequence(F.floor(F.col("b") / bucket_days), F.floor(F.greatest(end, F.col("b")) / bucket_days)))
-        .alias("bucket"),
-    )
-    lt = p.select(*[F.col(c).alias("l_" + c) for c in ["id", "title", "b", "d", "places"]],
-                  F.floor(F.col("b") / bucket_days).alias("bucket"))
-    j = e.join(lt, "bucket").where(
+    latest, bucket = _birth_buckets(p, buckets)
+    end = F.greatest(F.least(F.coalesce(F.col("d"), F.lit(latest)), F.lit(latest)), F.col("b"))
+    names = ["id", "title", "b", "d", "places"]
+    e = p.select(*[F.col(c).alias("e_" + c) for c in names], F.explode(F.sequence(bucket(F.col("b")), bucket(end))).alias("bucket"))
+    lt = p.select(*[F.col(c).alias("l_" + c) for c in names], bucket(F.col("b")).alias("bucket"))
+    keys = ["bucket"]
+    if by_place:
+        keys.append("part")
+        e = e.withColumn("part", F.explode(F.array_distinct("e_places")))
+        lt = lt.withColumn("part", F.explode(F.array_distinct("l_places")))
+    met = e.join(lt, keys).where(
         (((F.col("e_b") < F.col("l_b")) & (F.col("e_d").isNull() | (F.col("e_d") >= F.col("l_b"))))
          | ((F.col("e_b") == F.col("l_b")) & (F.col("e_id") < F.col("l_id"))))
-        & (F.col("e_title") != F.col("l_title"))
-    )
-    verdict = F.when(F.col("e_b") == F.col("l_b"), F.lit("could_meet")) \
-        .when(F.col("e_d").isNull(), F.lit("could_meet_open")).otherwise(F.lit("could_meet"))
+        & (F.col("e_title") != F.col("l_title")))
+    if by_place:  # of a pair's common parts, only the first keeps it
+        met = met.where(F.col("part") == F.array_min(F.array_intersect("e_places", "l_places")))
+    verdict = F.when((F.col("e_b") != F.col("l_b")) & F.col("e_d").isNull(), F.lit("could_meet_open")).otherwise(F.lit("could_meet"))
     first = F.col("e_id") < F.col("l_id")
-    out = j.select(
-        F.least("e_id", "l_id").alias("id_a"), F.greatest("e_id", "l_id").alias("id_b"),
-        verdict.alias("verdict"),
+    return met.select(
+        F.least("e_id", "l_id").alias("id_a"), F.greatest("e_id", "l_id").alias("id_b"), verdict.alias("verdict"),
         F.when(first, F.col("e_places")).otherwise(F.col("l_places")).alias("places_a"),
-        F.when(first, F.col("l_places")).otherwise(F.col("e_places")).alias("places_b"),
-    )
-    return out.withColumn("likelihood", likelihood(F.col("verdict"), F.col("places_a"), F.col("places_b")))
+        F.when(first, F.col("l_places")).otherwise(F.col("e_places")).alias("places_b"))
 
 
-def contemporaries_same_place(pairs: DataFrame) -> DataFrame:
-    high = pairs.where(F.col("likelihood") == "HIGH")
-    return high.select("id_a", "id_b", "verdict",
-                       F.array_sort(F.array_intersect("places_a", "places_b")).alias("shared"))
+def contemporaries(persons: DataFrame, buckets: int = 200) -> DataFrame:
+    """Every unordered pair (id_a < id_b) of persons who could have met.
+
+    An interval join without a nested loop: the earlier-born person's span, from birth to the later of birth and
+    death (open spans end at the latest birth), covers time buckets; the later-born person joins on the bucket of
+    its birth, so each candidate pair meets once, and the exact date rule filters the rest.
+    """
+    pairs = _meetings(persons, buckets, by_place=False)
+    return pairs.withColumn("likelihood", likelihood(F.col("verdict"), F.col("places_a"), F.col("places_b")))
+
+
+def contemporaries_same_place(persons: DataFrame, buckets: int = 200) -> DataFrame:
+    """Contemporaries with a place part in common, and all their common parts.
+
+    Persons are joined on time bucket and place part, so pairs without a common part are never formed.
+    """
+    return _meetings(persons, buckets, by_place=True).select(
+        "id_a", "id_b", "verdict", F.array_sort(F.array_intersect("places_a", "places_b")).alias("shared"))
 
 
 # ---------------------------------------------------------------------------- counting without pairs

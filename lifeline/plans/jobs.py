@@ -609,7 +609,7 @@ def contemporaries(spark, tables_dir):
 
 def contemporaries_same_place(spark, tables_dir):
     """Contemporary pairs sharing a place part, with the shared parts."""
-    return M.contemporaries_same_place(M.contemporaries(_persons(spark, tables_dir)))
+    return M.contemporaries_same_place(_persons(spark, tables_dir))
 
 
 def contemporary_counts(spark, tables_dir):

@@ -102,7 +102,7 @@ def _brute_pairs(persons):
 
 def test_contemporaries_equal_brute_force(spark):
     persons = _random_persons(spark, 160).cache()
-    got = {(r["id_a"], r["id_b"]): r["verdict"] for r in M.contemporaries(persons, bucket_days=3000).collect()}
+    got = {(r["id_a"], r["id_b"]): r["verdict"] for r in M.contemporaries(persons).collect()}
     assert got == _brute_pairs(persons)
 
 
@@ -118,3 +118,20 @@ def test_counts_equal_pair_counts(spark):
     dated = {r["id"] for r in persons.where("birth_date is not null").select("id").collect()}
     assert set(got) == dated
     assert {k: v for k, v in got.items() if v != (0, 0)} == expected
+
+
+def test_same_place_pairs_equal_the_filtered_pairs(spark):
+    rng = random.Random(12)
+    places = ["Ulm, Bavaria", "Ulm", "Paris, Ulm", " Bavaria", None, "Rome,", ""]  # made-up persons with few places
+    rows = [(i, f"P{i % 650}", ["x"], rng.choice([None, f"{rng.choice([1700, 1850, 1850, 1851])}-0{rng.randint(1, 9)}-01"]),
+             rng.choice([None, f"{rng.randint(1690, 1930)}-01-01"]), rng.choice(places), rng.choice(places)) for i in range(700)]
+    persons = persons_df(spark, rows).cache()
+    pairs = M.contemporaries(persons, buckets=7)
+    want = {(r["id_a"], r["id_b"]): (r["verdict"], sorted(set(r["places_a"]) & set(r["places_b"])))
+            for r in pairs.where("likelihood = 'HIGH'").collect()}
+    found = M.contemporaries_same_place(persons, buckets=7).collect()
+    assert len(found) == len(want) > 100
+    assert {(r["id_a"], r["id_b"]): (r["verdict"], r["shared"]) for r in found} == want
+    dated = M._dated(persons)
+    sizes = dated.groupBy(M._birth_buckets(dated, 7)[1](F.col("b")).alias("bucket")).count().collect()
+    assert len(sizes) > 1 and pairs.count() == M.contemporaries(persons, buckets=1).count()

@@ -200,6 +200,19 @@ def date_parse_failures(flat: DataFrame, entries: list[str]) -> DataFrame:
     return failed.groupBy("field", "value").agg(F.count_distinct("page_id").alias("pages"))
 
 
+def birth_dates_of(flat: DataFrame, entries: list[str], ids: DataFrame) -> DataFrame:
+    """(id, page_value, page_date): the birth date that the current page of each of the ids gives, as written and as read.
+
+    Pages without an allow-listed infobox have no row; a page that names no birth date has an empty value.
+    The texts of all other pages are left unread.
+    """
+    wanted = flat.join(ids.select(F.col("id").alias("page_id")), "page_id", "left_semi")
+    text = F.col("text")
+    current = _latest_small(wanted, F.struct(admits(text, entries).alias("ok"), wiki.raw_field(text, "birth_date").alias("page_value")))
+    return wiki.with_parsed_date(current.where("ok"), "page_value", "page_date") \
+        .select(F.col("page_id").alias("id"), "page_value", "page_date")
+
+
 def redirect_names(flat: DataFrame, entries: list[str]) -> DataFrame:
     """Extracted persons with the titles of redirect pages that lead to them as further names.
 

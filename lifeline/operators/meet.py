@@ -80,6 +80,14 @@ def verdict_summary(table: DataFrame) -> DataFrame:
     return table.groupBy("verdict", "likelihood").agg(F.count_distinct("pair_id").alias("pairs"))
 
 
+def undecided_people(table: DataFrame) -> DataFrame:
+    """People without a birth date in requests that are undecided for want of dates, and the number of these requests."""
+    sides = F.array(*[F.struct(F.col(f"{s}_id").alias("id"), F.col(f"{s}_title").alias("title"), F.col(f"{s}_birth_date").alias("birth"))
+                      for s in "ab"])
+    named = table.where("verdict = 'unknown_dates'").select("pair_id", F.inline(F.array_distinct(sides)))
+    return named.where("birth is null").groupBy("id", "title").agg(F.count("*").alias("requests"))
+
+
 def pairs_by_place(pairs: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per place part that both people of a likely meeting share: the requests and the people in them."""
     likely = verdicts(pair_people(pairs, resolved)).where(F.col("likelihood") == "HIGH")

@@ -449,6 +449,16 @@ def find(clauses: DataFrame, index, fields: dict[str, float] | None = None) -> D
     A row without an id stands for every person that has no row of its own for the query; a row without a
     score says that its person is not among those.  ``count_hits``, ``top_hits`` and ``resolve_person`` read this form.
     """
+    return _found(*top_clauses(clauses, index, fields))
+
+
+def _found(top: DataFrame, matches: DataFrame, usable: DataFrame) -> DataFrame:
+    result = combine_level(top.select("query_id", "clause_id", "parent_key", "occur"), matches, usable)
+    return stored(result.select("query_id", "id", F.round("score", 6).alias("score")), "found")
+
+
+def top_clauses(clauses: DataFrame, index, fields: dict[str, float] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The top-level clauses of every query, the matches of all clauses, groups included, and which clauses count."""
     c = stored(prepare_clauses(clauses.withColumn("unfielded", unfielded(clauses))), "clauses")
     n_persons = index.persons.count()
     matches, usable = boosted_matches(c, index, n_persons, fields) if fields else leaf_matches(c, index, n_persons)
@@ -456,17 +466,11 @@ def find(clauses: DataFrame, index, fields: dict[str, float] | None = None) -> D
     matches = stored(matches, "leaf-matches")
     usable = stored(usable, "leaf-usable")
     depths = clause_depths(c)
-    max_depth = depths.agg(F.max("depth")).first()[0]
-    if max_depth is None:
-        return matches.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double")
+    max_depth = depths.agg(F.max("depth")).first()[0] or 0
     nodes = depths.withColumn("parent_key", F.coalesce(F.col("parent_id"), F.lit(-1)))
-    result = None
-    for depth in range(max_depth, -1, -1):
+    for depth in range(max_depth, 0, -1):
         children = nodes.where(F.col("depth") == depth).select("query_id", "clause_id", "parent_key", "occur")
         level_matches = combine_level(children, matches, usable)
-        if depth == 0:
-            result = level_matches.where(F.col("parent_key") == -1)
-            break
         groups = nodes.where((F.col("depth") == depth - 1) & (F.col("kind") == "group")).select(
             "query_id", F.col("clause_id"), "boost")
         g_matches = level_matches.withColumnRenamed("parent_key", "clause_id").join(
@@ -476,7 +480,7 @@ def find(clauses: DataFrame, index, fields: dict[str, float] | None = None) -> D
         g_usable = groups.select("query_id", "clause_id", F.lit(True).alias("usable"))
         matches = stored(matches.unionByName(g_matches), "matches")
         usable = stored(usable.unionByName(g_usable), "usable")
-    return stored(result.select("query_id", "id", F.round("score", 6).alias("score")), "found")
+    return nodes.where("depth = 0"), matches, usable
 
 
 # ---------------------------------------------------------------------------- results
@@ -516,6 +520,23 @@ def top_hits(matches: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
     return top.join(persons.select("id", "title"), "id").select("query_id", "rank", "id", "title", "score")
 
 
+def explain_hits(clauses: DataFrame, index, k: int = 10) -> DataFrame:
+    """What every top-level clause adds to the score of each of a query's k best persons.
+
+    One row per hit and clause that the person matches, a group being one clause; the parts add up to the score.
+    Excluding clauses and those that the search leaves out have no row.
+    """
+    top, matches, usable = top_clauses(clauses, index)
+    hits = stored(rank_hits(_with_first_others(_found(top, matches, usable), index.persons, k), k), "hits")
+    adding = top.where(F.col("occur") != "must_not").join(usable.where("usable"), ["query_id", "clause_id"], "left_semi")
+    asked = hits.select("query_id", "rank", "id").join(adding.select("query_id", "clause_id", "kind"), "query_id")
+    own = matches.where("id is not null").withColumn("own", F.lit(True))
+    others = matches.where("id is null").select("query_id", "clause_id", F.col("score").alias("other"))
+    parts = asked.join(own, ["query_id", "clause_id", "id"], "left").join(others, ["query_id", "clause_id"], "left")
+    return parts.withColumn("part", F.when(F.col("own"), F.col("score")).otherwise(F.col("other"))) \
+        .where("part is not null").select("query_id", "rank", "id", "clause_id", "kind", "part")
+
+
 def resolve_person(matches: DataFrame, persons: DataFrame) -> DataFrame:
     """Each query's rank-1 person with the whole record and its score."""
     best = rank_hits(_with_first_others(matches, persons, 1), 1)

@@ -8,8 +8,6 @@ and return a DataFrame read back from what they wrote.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +19,7 @@ from lifeline.operators import graph as G
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.operators import search as S
-from lifeline.session import files_signature, new_run_dir, path_exists, require_absent, store_root, stored
+from lifeline.session import lasting_dir, new_run_dir, path_exists, require_absent, stored
 from lifeline.sources import dump as D
 from lifeline.sources import dump_xml as DX
 from lifeline.sources import index_store
@@ -279,8 +277,7 @@ def _checked_persons(spark: SparkSession, root: str, lines: DataFrame) -> DataFr
 
 def index_root(spark: SparkSession, tables_dir: str) -> str:
     """Where the index of ``tables_dir`` is kept: the same folder in every session until the person files change."""
-    key = f"{INDEX_FORMAT}|{tables_dir.rstrip('/')}|{files_signature(spark, f'{tables_dir}/person_files.parquet')}"
-    return f"{store_root(spark)}/lifeline/indexes/{hashlib.sha256(key.encode()).hexdigest()[:32]}"
+    return lasting_dir(spark, f"indexes-{INDEX_FORMAT}", f"{tables_dir}/person_files.parquet")
 
 
 def indexed(spark: SparkSession, tables_dir: str) -> index_store.Index:
@@ -485,6 +482,11 @@ def top_hits(spark, tables_dir):
     return S.top_hits(_matches(spark, tables_dir), indexed(spark, tables_dir).persons)
 
 
+def explain_hits(spark, tables_dir):
+    """How much each clause adds to the score of the ten best persons of each query."""
+    return S.explain_hits(clauses(spark, tables_dir), indexed(spark, tables_dir))
+
+
 def resolve_person(spark, tables_dir):
     """Each query's best person with the whole record."""
     return S.resolve_person(_matches(spark, tables_dir), indexed(spark, tables_dir).persons)
@@ -592,6 +594,13 @@ def meeting_periods(spark, tables_dir):
     return M.meeting_periods(pairs_table(spark, tables_dir), _resolved(spark, tables_dir))
 
 
+def birth_date_repairs(spark, tables_dir):
+    """People whose missing birth date leaves requests undecided, with the date that their page gives."""
+    asked = stored(M.undecided_people(verdict_table(spark, tables_dir)), "undecided-people")
+    dates = X.birth_dates_of(flat_pages(spark, tables_dir), allow_list(spark, tables_dir), asked)
+    return asked.join(dates, "id", "left").select("id", "title", "requests", "page_value", "page_date")
+
+
 def place_tokens_job(spark, tables_dir):
     """Each person's birth and death places as one list of comma-separated parts."""
     p = indexed(spark, tables_dir).persons

@@ -6,6 +6,7 @@ Written tables go under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -59,6 +60,15 @@ def files_signature(spark: SparkSession, *paths: str) -> str:
     return "-".join(map(str, found))
 
 
+def lasting_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """A folder for what a job keeps: the same in every session, until a file under the inputs changes.
+
+    name: the kind of work; change it when the stored form changes.
+    """
+    key = hashlib.sha256(files_signature(spark, *inputs).encode()).hexdigest()[:32]
+    return f"{store_root(spark)}/lifeline/{name}/{key}"
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -7,6 +7,10 @@ named in the ledger.  A stop at any moment therefore leaves no partial output
 visible, and a restart skips the units the ledger already holds, so no row is
 lost or repeated.  Structured Streaming's own checkpoint (under the run folder)
 tracks which input files were consumed.
+
+The jobs over a folder of tables keep their state in a folder that belongs to their
+input files: a job that was stopped goes on when it is called again, in any session,
+and starts anew once its input has changed.  Run each of them once at a time.
 """
 
 from __future__ import annotations
@@ -20,11 +24,13 @@ from lifeline.operators import extract as X
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.plans import jobs
-from lifeline.session import new_run_dir, path_exists, stored
+from lifeline.session import lasting_dir, path_exists, stored
 from lifeline.sources import dump as D
 from lifeline.sources import person_files as PF
 
 LEDGER_SCHEMA = "unit string, path string"
+#: Units that are neither a shard nor a micro-batch; shards are named by the data, so these start with a line break.
+_PERSONS, _RESOLVED = "\npersons", "\nresolved"
 
 
 # ---------------------------------------------------------------------------- ledger
@@ -56,6 +62,11 @@ def _latest_state(spark: SparkSession, state_dir: str, prefix: str) -> str | Non
     return ledger_rows(spark, state_dir)[best]
 
 
+def _state_of(spark: SparkSession, tables_dir: str, job: str, *tables: str) -> str:
+    """Where a job over these tables keeps its state."""
+    return lasting_dir(spark, job, *[f"{tables_dir.rstrip('/')}/{t}.parquet" for t in tables])
+
+
 # ---------------------------------------------------------------------------- resumable extraction
 
 def resumable_extraction(spark: SparkSession, flat: DataFrame, entries: list[str], state_dir: str,
@@ -80,18 +91,23 @@ def resumable_extraction(spark: SparkSession, flat: DataFrame, entries: list[str
         record_unit(spark, state_dir, shard, out)
         processed += 1
     done = ledger_rows(spark, state_dir)
+    merged_unit = f"{_PERSONS} of {len(shards)} shards"
+    if merged_unit in done:
+        return spark.read.parquet(done[merged_unit])
     paths = [done[s] for s in shards]
     merged = X.latest_records(spark.read.parquet(*paths).select("page_id", "rev_timestamp", "rev_id", "admitted",
                                                                 "person"))
     out = _attempt(state_dir, "persons", "final")
     X.persons_from_latest(merged).write.parquet(out)
+    record_unit(spark, state_dir, merged_unit, out)
     return spark.read.parquet(out)
 
 
 def resume_extraction(spark, tables_dir):
-    """Whole extraction shard by shard, restartable after a stop at any point."""
+    """Whole extraction shard by shard; called again after a stop, it skips the shards already finished."""
     flat = D.flatten_pages(jobs.pages(spark, tables_dir), extra=("shard",))
-    return resumable_extraction(spark, flat, jobs.allow_list(spark, tables_dir), new_run_dir(spark, "resume"))
+    state = _state_of(spark, tables_dir, "resume", "dump_pages", "infobox_types")
+    return resumable_extraction(spark, flat, jobs.allow_list(spark, tables_dir), state)
 
 
 # ---------------------------------------------------------------------------- streams
@@ -184,7 +200,8 @@ def stream_extract(spark: SparkSession, source: str, entries: list[str], state_d
 def stream_extract_persons(spark, tables_dir):
     """Persons kept current from a stream of page revisions in any arrival order."""
     src = f"{tables_dir.rstrip('/')}::dump_pages.parquet"
-    return stream_extract(spark, src, jobs.allow_list(spark, tables_dir), new_run_dir(spark, "stream-extract"))
+    return stream_extract(spark, src, jobs.allow_list(spark, tables_dir),
+                          _state_of(spark, tables_dir, "stream-extract", "dump_pages", "infobox_types"))
 
 
 def stream_upserts(spark: SparkSession, source: str, state_dir: str, with_index: bool = False,
@@ -253,17 +270,18 @@ def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
 def stream_person_upserts(spark, tables_dir):
     """Persons kept current from person files streaming in, in any order."""
     src = f"{tables_dir.rstrip('/')}::person_files.parquet"
-    state = stream_upserts(spark, src, new_run_dir(spark, "stream-upserts"))
+    state = stream_upserts(spark, src, _state_of(spark, tables_dir, "stream-upserts", "person_files"))
     return current_persons(spark, state).select(*I.PERSON_COLUMNS, "batch")
 
 
 def stream_index_refresh(spark, tables_dir):
     """Postings kept current while person files stream in; statistics follow from them."""
     src = f"{tables_dir.rstrip('/')}::person_files.parquet"
-    state = stream_upserts(spark, src, new_run_dir(spark, "stream-index"), with_index=True)
+    state = stream_upserts(spark, src, _state_of(spark, tables_dir, "stream-index", "person_files"), with_index=True)
     posts = stored(current_postings(spark, state), "stream-postings")
-    I.term_stats(posts).write.parquet(f"{state}/term_stats")
-    I.field_stats(posts).write.parquet(f"{state}/field_stats")
+    out = _attempt(state, "statistics", "run")
+    I.term_stats(posts).write.parquet(f"{out}/term_stats")
+    I.field_stats(posts).write.parquet(f"{out}/field_stats")
     return posts.select("field", "term", "id", "tf", "positions", "field_len")
 
 
@@ -291,11 +309,14 @@ def answer_requests(spark: SparkSession, source: str, resolved: DataFrame, out_d
 
 def stream_meet_requests(spark, tables_dir):
     """Meeting requests answered as they stream in, each exactly once."""
-    out = new_run_dir(spark, "stream-requests")
-    resolved = jobs.resolve_person(spark, tables_dir)
-    resolved.write.parquet(f"{out}/resolved")
+    out = _state_of(spark, tables_dir, "stream-requests", "meet_pairs", "query_clauses", "person_files")
+    people = ledger_rows(spark, out).get(_RESOLVED)
+    if people is None:
+        people = _attempt(out, "resolved", "people")
+        jobs.resolve_person(spark, tables_dir).write.parquet(people)
+        record_unit(spark, out, _RESOLVED, people)
     src = f"{tables_dir.rstrip('/')}::meet_pairs.parquet"
-    return answer_requests(spark, src, spark.read.parquet(f"{out}/resolved"), out)
+    return answer_requests(spark, src, spark.read.parquet(people), out)
 
 
 def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hours: int = 6,
@@ -349,7 +370,8 @@ def hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness_hour
 
 def request_windows(spark, tables_dir):
     """Requests per hour of asking, late arrivals set aside."""
-    return hourly_windows(spark, f"{tables_dir.rstrip('/')}::meet_pairs.parquet", new_run_dir(spark, "windows"))
+    return hourly_windows(spark, f"{tables_dir.rstrip('/')}::meet_pairs.parquet",
+                          _state_of(spark, tables_dir, "windows", "meet_pairs"))
 
 
 __all__ = [

@@ -83,10 +83,12 @@ class NearestExamples:
 
     def __getstate__(self) -> dict:
         """What scoring needs, in few bytes, as every task gets a copy."""
-        return self.__dict__ | {"keys": [], "matrix": self.matrix.astype(np.float32)}
+        return self.__dict__ | {"keys": [], "matrix": self.matrix.astype(np.float32), "weights": self.weights.astype(np.float32),
+                                "at": self.at.astype(np.min_scalar_type(len(self.names)))}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state | {"matrix": state["matrix"].astype(np.float64)}
+        self.__dict__ |= state | {"matrix": state["matrix"].astype(np.float64), "weights": state["weights"].astype(np.float64),
+                                  "at": state["at"].astype(np.intp)}
 
     def weigh(self) -> None:
         """Term weights, then the lists and matrix rows of the examples' weights."""
@@ -107,7 +109,7 @@ class NearestExamples:
         self.matrix[self.row[term[often]], entry[often]] = weight[often]
         term, entry, weight = term[~often], entry[~often], weight[~often]
         order = np.argsort(term, kind="stable")
-        self.at, self.weights = entry[order].astype(np.min_scalar_type(n)), weight[order]
+        self.at, self.weights = entry[order].astype(np.intp), weight[order].astype(np.float64)
         self.sizes = np.bincount(term, minlength=size)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -130,8 +132,11 @@ class NearestExamples:
                 continue
             sizes = self.sizes[t]
             ends = np.cumsum(sizes)
-            place = np.arange(ends[-1]) + np.repeat(self.starts[t] - ends + sizes, sizes)
-            own += np.bincount(self.at[place], np.repeat(w, sizes) * self.weights[place], len(own))
+            place = np.arange(ends[-1])
+            place += np.repeat(self.starts[t] - ends + sizes, sizes)
+            parts = self.weights.take(place)
+            parts *= np.repeat(w, sizes)
+            own += np.bincount(self.at.take(place), parts, len(own))
         return found
 
     def all_nearest(self, keys: list[np.ndarray], without: int | None = None) -> Iterator[list[tuple[float, int]]]:

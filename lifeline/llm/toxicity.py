@@ -231,9 +231,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, k: int = 15) ->
 
     found = examples.mapInArrow(vectors, "doc_id string, votes int, toxic int, terms array<int>, counts array<int>").toArrow()
     shared.destroy()
-    # equal texts are read once, and each of them votes
+    # equal texts are read once, and each of them votes; the terms of one text at a time become Python objects
     rows = ((name, int(i < toxic), counts)
-            for name, votes, toxic, t, n in zip(*(c.to_pylist() for c in found.columns), strict=True)
+            for row in zip(*found.columns, strict=True) for name, votes, toxic, t, n in [[value.as_py() for value in row]]
             for counts in [dict(zip(t, n, strict=True))] for i in range(votes))
     return NearestExamples(vocabulary, rows, k)
 

@@ -24,7 +24,7 @@ from lifeline.operators import extract as X
 from lifeline.operators import index as I
 from lifeline.operators import meet as M
 from lifeline.plans import jobs
-from lifeline.session import lasting_dir, path_exists, stored
+from lifeline.session import is_folder, lasting_dir, path_exists, stored
 from lifeline.sources import dump as D
 from lifeline.sources import person_files as PF
 
@@ -113,10 +113,12 @@ def resume_extraction(spark, tables_dir):
 # ---------------------------------------------------------------------------- streams
 
 def _stream_table(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over a folder; ``folder::name`` streams only files with that name."""
+    """A file stream over a folder; ``folder::name`` streams only the table of that name, a file or a folder of files."""
     folder, _, name = source.partition("::")
     reader = spark.readStream.schema(schema)
-    if name:
+    if name and is_folder(spark, f"{folder}/{name}"):
+        folder = f"{folder}/{name}"
+    elif name:
         reader = reader.option("pathGlobFilter", name)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

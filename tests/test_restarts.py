@@ -51,3 +51,13 @@ def test_streams_continue_their_state(spark, data_dir, job, monkeypatch):
     monkeypatch.setattr(streams, "record_unit", lambda *unit: recorded.append(unit))
     again = run(spark, f"{data_dir}/sf0.001")
     assert rows == again.count() > 0 and again.exceptAll(first).isEmpty() and not recorded
+
+
+@pytest.mark.parametrize("job", ["stream_extract_persons", "stream_person_upserts", "stream_index_refresh",
+                                 "stream_meet_requests", "request_windows"])
+def test_streams_read_tables_of_several_files(spark, data_dir, own_tables, job):
+    run = getattr(streams, job)
+    for name in ("dump_pages", "person_files", "meet_pairs"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.mode("overwrite").parquet(f"{own_tables}/{name}.parquet")
+    found, want = run(spark, own_tables), run(spark, f"{data_dir}/sf0.001")
+    assert found.count() == want.count() > 0 and found.exceptAll(want).isEmpty()

@@ -108,3 +108,15 @@ def test_top_hits_and_counts(spark, index):
     batch = S.search_batch(m, df, index.persons).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["total_hits"], r["rank"], r["id"]) for r in batch] == [
         (1, 2, 1, 1), (1, 2, 2, 2), (2, 0, None, None)]
+
+
+def test_common_words_list_only_the_best(spark):
+    people = persons_df(spark, [(i, f"ada w{i % 7}", [f"ada w{i % 7}"], None, None, None, None) for i in range(60)])
+    index = memory_index(spark, people)
+    rows = [c for q in range(40) for c in (clause(q, 0, "term", "ada"), clause(q, 1, "term", f"w{q % 7}", occur="should", boost=1.0 + q))]
+    table = spark.createDataFrame(rows, CLAUSE_SCHEMA)
+    found = S.find(table, index, best=2)
+    assert found.count() == 80  # not one row for each of the 60 persons of every query
+    assert {r["total_hits"] for r in S.count_hits(found, table, index.persons).collect()} == {60}
+    top = {(r["query_id"], r["rank"]): r["id"] for r in S.top_hits(found, index.persons, 2).collect()}
+    assert top == {(q, n + 1): q % 7 + 7 * n for q in range(40) for n in range(2)}

@@ -120,3 +120,19 @@ def test_common_words_list_only_the_best(spark):
     assert {r["total_hits"] for r in S.count_hits(found, table, index.persons).collect()} == {60}
     top = {(r["query_id"], r["rank"]): r["id"] for r in S.top_hits(found, index.persons, 2).collect()}
     assert top == {(q, n + 1): q % 7 + 7 * n for q in range(40) for n in range(2)}
+
+
+def test_written_rows_do_not_grow_with_the_queries_of_a_word(spark, monkeypatch):
+    people = persons_df(spark, [(i, f"ada w{i:02}", [f"ada w{i:02}"], None, None, None, None) for i in range(60)])
+    index = memory_index(spark, people)
+    written, stored = {}, S.stored
+    monkeypatch.setattr(S, "stored", lambda df, name="stage": written.setdefault(name, stored(df, name)))
+    # 50 different ranges, each of which nearly everyone is in
+    table = spark.createDataFrame([clause(q, 0, "range", "a", upper=f"w{q:02}") for q in range(9, 59)], CLAUSE_SCHEMA)
+    found = S.find(table, index, best=1)
+    assert {r["query_id"]: r["total_hits"] for r in S.count_hits(found, table, people).collect()} == {q: 60 for q in range(9, 59)}
+    assert written["entries"].count() <= 120  # two terms a person, not 50 ranges a person
+
+
+def test_batch_that_nobody_matches(spark, index):
+    assert run(spark, index, [clause(1, 0, "term", "nobody"), clause(2, 0, "prefix", "zz")]) == {}

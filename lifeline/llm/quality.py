@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINS = 1 << 16
+#: Scores are told apart to this when the threshold is chosen.
+STEP = 1e-4
 SYMBOLS = b"#*$%&|<>"
 _WHITE = b" \t\n\r\x0b\x0c"
 
@@ -78,62 +80,65 @@ class Model:
         return float(self.ratios[own].mean(dtype=np.float64)) if len(own) else 0.0
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
-    """Count 4-grams over all documents and learn from up to ``sample`` good and as many bad labelled ones.
-
-    labels: ``doc_id`` and ``quality`` (1 good, 0 bad).  The sample is chosen by a hash of the id, so it
-    is the same every time.  Without good labelled documents everything passes.
-    """
-    ranked = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    chosen = [ranked.where(F.col("_quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for q in (0, 1)]
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id", "left")
+def _gram_counts(docs: DataFrame) -> np.ndarray:
+    """How many 4-grams of all texts fall into each bin, plus one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(BINS, np.int64), np.zeros(BINS, np.int64)
+        found = np.zeros(BINS, np.int64)
         for batch in batches:
-            for text, quality in zip(batch.column("text"), batch.column("_quality").to_pylist(), strict=True):
-                own = bins((text.as_py() or "").encode("utf-8", "surrogatepass"))
-                np.add.at(raw, own, 1)
-                if quality == 1:
-                    np.add.at(good, own, 1)
-        full = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(raw[full]), pa.array(good[full])], ["bin", "raw", "good"])
-
-    raw, good = np.ones(BINS), np.ones(BINS)
-    counted = marked.select("text", "_quality").mapInArrow(count, "bin long, raw long, good long")
-    for row in counted.groupBy("bin").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).collect():  # at most BINS rows
-        raw[row["bin"]] += row["raw"]
-        good[row["bin"]] += row["good"]
+            for text in batch.column("text"):
+                np.add.at(found, bins((text.as_py() or "").encode("utf-8", "surrogatepass")), 1)
+        full = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(found[full])], ["bin", "n"])
+
+    counts = np.ones(BINS)
+    for row in docs.select("text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect():  # at most BINS rows
+        counts[row["bin"]] += row["n"]
+    return counts
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Count 4-grams over all documents and over all good ones, and learn the threshold from every labelled document.
+
+    labels: ``doc_id`` and ``quality`` (1 good, 0 bad).  Without good labelled documents everything passes.
+    """
+    known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    raw, good = _gram_counts(docs), _gram_counts(docs.join(known.where("quality = 1"), "doc_id", "left_semi"))
     model = Model(np.log(good / good.sum()) - np.log(raw / raw.sum()), -np.inf)
-    if good.sum() == BINS:
-        return model
+    if good.sum() > BINS:
+        model.threshold = best_threshold(*_score_counts(docs, known, model))
+    return model
+
+
+def _score_counts(docs: DataFrame, known: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labelled documents' scores in ascending order, rounded to STEP, and how many bad and good documents have each.
+
+    Mean log ratios have a narrow range, so the number of rounded scores does not grow with the documents.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [shared.value.score(x.as_py()) for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("_quality"), pa.array(values, pa.float64())], ["quality", "score"])
-
-    seen = marked.where(F.col("_quality").isNotNull()).select(F.col("_quality").cast("int").alias("_quality"), "text") \
-        .mapInArrow(score, "quality int, score double")
-    scores = _by_quality(seen)
-    model.threshold = best_threshold(scores[0], scores[1])
-    return model
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "score"])
 
+    # scores are joined with the labels, not texts, as they are much smaller
+    scored = docs.select("doc_id", "text").mapInArrow(score, T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    rows = scored.join(known, "doc_id").groupBy(F.round(F.col("score") / STEP).alias("step")).agg(
+        F.count_if(F.col("quality") == 0), F.count_if(F.col("quality") == 1)).orderBy("step").collect()
+    steps, bad, good = np.array(rows, float).reshape(-1, 3).T
+    return steps * STEP, bad, good
 
-def _by_quality(seen: DataFrame) -> dict[int, np.ndarray]:
-    """Scores of the labelled sample, whose size ``fit`` bounds."""
-    rows = seen.collect()
-    return {q: np.sort([r["score"] for r in rows if r["quality"] == q]) for q in (0, 1)}
 
+def best_threshold(scores: np.ndarray, bad: np.ndarray, good: np.ndarray, cost: float = 10.0) -> float:
+    """The score that loses least, if a good document rejected costs ``cost`` times a bad one kept.
 
-def best_threshold(bad: np.ndarray, good: np.ndarray, cost: float = 10.0) -> float:
-    """The score that loses least, if a good document rejected costs ``cost`` times a bad one kept."""
-    if not len(bad) or not len(good):
+    scores: ascending; bad, good: documents with each score.
+    """
+    if not bad.sum() or not good.sum():
         return -np.inf
-    cuts = np.unique(np.concatenate([bad, good]))
-    cuts = np.concatenate([cuts[:1] - 1, (cuts[1:] + cuts[:-1]) / 2])
-    lost = cost * np.searchsorted(good, cuts) / len(good) + 1 - np.searchsorted(bad, cuts) / len(bad)
+    cuts = np.concatenate([scores[:1] - 1, (scores[1:] + scores[:-1]) / 2])
+    lost = cost * (np.cumsum(good) - good) / good.sum() + 1 - (np.cumsum(bad) - bad) / bad.sum()
     return float(cuts[np.argmin(lost)])
 
 

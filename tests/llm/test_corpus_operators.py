@@ -152,6 +152,26 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert scored[300]["evidence"][0]["toxic"] == 1
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # made-up texts, more of them than 20,000; the good ones with capital letters are a fifth of the good texts
+    docs = spark.range(60_000).selectExpr("id as doc_id", "case when id % 2 = 0 then '%%%% %%%%' when id % 10 = 1 then 'BALAN KERET' else 'balan keret' end as text")
+    model = quality.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    counts = {text: 1 + n * quality.bins(text.encode()).tolist().count(b) for text, n in (("BALAN KERET", 6_000), ("balan keret", 24_000), ("%%%% %%%%", 30_000))
+              for b in quality.bins(text.encode())[:1]}
+    ratio = {text: model.ratios[quality.bins(text.encode())[0]] for text in counts}
+    good, raw = 30_000 * 8 + quality.BINS, 30_000 * 8 + 30_000 * 6 + quality.BINS
+    for text in ("BALAN KERET", "balan keret"):
+        assert ratio[text] == pytest.approx(np.log(counts[text] / good) - np.log(counts[text] / raw))
+    assert model.score("%%%% %%%%") < model.threshold < min(model.score("BALAN KERET"), model.score("balan keret"))
+
+
+def test_threshold_weighs_the_documents_of_each_score():
+    scores = np.array([0.0, 1.0, 2.0])
+    assert quality.best_threshold(scores, np.array([5, 4, 1]), np.array([0, 10, 90])) == 0.5
+    assert quality.best_threshold(scores, np.array([5, 400, 1]), np.array([0, 1, 99])) == 1.5
+    assert quality.best_threshold(scores, np.zeros(3), np.array([0, 1, 99])) == -np.inf
+
+
 def test_copy_of_a_labelled_text_finds_it(spark):
     rng = random.Random(9)
     # made-up texts; the toxic ones have no word in common

@@ -10,6 +10,7 @@ nearest examples are returned as evidence.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -39,8 +40,8 @@ def terms(word: bytes) -> list[bytes]:
 class _Numbers(dict):
     """Word -> numbers of its terms in the vocabulary; words met are remembered up to a bound."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: pa.Array):
+        self.vocabulary = {t: i for i, t in enumerate(vocabulary.to_pylist())}
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         found = tuple(self.vocabulary[t] for t in terms(word) if t in self.vocabulary)
@@ -57,13 +58,13 @@ class _Numbers(dict):
 class NearestExamples:
     """Inverted index over the distinct vectors of labelled examples.
 
-    rows: (id, toxic, {term number: count}).  Examples with equal vectors are one entry whose vote has
-    their number as weight.
+    vocabulary: the terms in the order of their numbers.  rows: (id, toxic, {term number: count}).  Examples
+    with equal vectors are one entry whose vote has their number as weight.
     """
 
-    def __init__(self, vocabulary: dict[bytes, int], rows: Iterable[tuple[str, int, dict[int, int]]], k: int = 15):
-        self.vocabulary, self.k = vocabulary, k
-        self.numbers = _Numbers(vocabulary)
+    def __init__(self, vocabulary: Iterable[bytes] | pa.Array, rows: Iterable[tuple[str, int, dict[int, int]]], k: int = 15):
+        self.vocabulary = vocabulary if isinstance(vocabulary, pa.Array) else pa.array([*vocabulary], pa.binary())
+        self.k = k
         entries: dict[bytes, list] = {}
         for name, toxic, counts in rows:
             key = np.array([*zip(*sorted(counts.items()), strict=True)], np.int32)
@@ -81,14 +82,18 @@ class NearestExamples:
         self.steps = (np.array([0.0]), np.array([0.0]))
         self.calibrate()
 
+    @functools.cached_property
+    def numbers(self) -> _Numbers:
+        """Made where texts are scored: fitting needs no term as a Python object."""
+        return _Numbers(self.vocabulary)
+
     def __getstate__(self) -> dict:
         """What scoring needs, in few bytes, as every task gets a copy."""
-        return self.__dict__ | {"keys": [], "matrix": self.matrix.astype(np.float32), "weights": self.weights.astype(np.float32),
-                                "at": self.at.astype(np.min_scalar_type(len(self.names)))}
+        state = {name: value for name, value in self.__dict__.items() if name != "numbers"}
+        return state | {"keys": [], "matrix": self.matrix.astype(np.float32)}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state | {"matrix": state["matrix"].astype(np.float64), "weights": state["weights"].astype(np.float64),
-                                  "at": state["at"].astype(np.intp)}
+        self.__dict__ |= state | {"matrix": state["matrix"].astype(np.float64)}
 
     def weigh(self) -> None:
         """Term weights, then the lists and matrix rows of the examples' weights."""
@@ -109,7 +114,7 @@ class NearestExamples:
         self.matrix[self.row[term[often]], entry[often]] = weight[often]
         term, entry, weight = term[~often], entry[~often], weight[~often]
         order = np.argsort(term, kind="stable")
-        self.at, self.weights = entry[order].astype(np.intp), weight[order].astype(np.float64)
+        self.at, self.weights = entry[order].astype(np.min_scalar_type(n)), weight[order]
         self.sizes = np.bincount(term, minlength=size)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -130,13 +135,10 @@ class NearestExamples:
             t, w = t[self.sizes[t] > 0], w[self.sizes[t] > 0]
             if not len(t):
                 continue
-            sizes = self.sizes[t]
-            ends = np.cumsum(sizes)
-            place = np.arange(ends[-1])
-            place += np.repeat(self.starts[t] - ends + sizes, sizes)
-            parts = self.weights.take(place)
-            parts *= np.repeat(w, sizes)
-            own += np.bincount(self.at.take(place), parts, len(own))
+            starts, sizes = self.starts[t], self.sizes[t]
+            lists = [slice(*x) for x in zip(starts.tolist(), (starts + sizes).tolist(), strict=True)]
+            parts = np.concatenate([self.weights[x] for x in lists]) * np.repeat(w, sizes)
+            own += np.bincount(np.concatenate([self.at[x] for x in lists]), parts, len(own))
         return found
 
     def all_nearest(self, keys: list[np.ndarray], without: int | None = None) -> Iterator[list[tuple[float, int]]]:
@@ -217,7 +219,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, k: int = 15) ->
             yield pa.RecordBatch.from_arrays([pa.array(list({t for w in every for t in terms(w)}), pa.binary())], ["term"])
 
     every = examples.select("text").mapInArrow(used, "term binary").distinct().orderBy("term").toArrow()
-    vocabulary = {t: i for i, t in enumerate(every.column("term").to_pylist())}
+    vocabulary = pa.concat_arrays([pa.array([], pa.binary()), *every.column("term").chunks])
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up tables, against brute force or known answers."""
 
 import itertools
+import pickle
 import random
 
 import numpy as np
@@ -172,6 +173,15 @@ def test_threshold_weighs_the_documents_of_each_score():
     assert quality.best_threshold(scores, np.zeros(3), np.array([0, 1, 99])) == -np.inf
 
 
+def test_terms_become_python_objects_only_where_texts_are_scored(spark):
+    table = spark.createDataFrame([(i, f"lorem ipsum {'dolor' * i}") for i in range(6)], DOCS)
+    model = toxicity.fit(table, spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int"))
+    stored = pickle.dumps(model)
+    assert "numbers" not in vars(model)
+    assert pickle.loads(stored).score(["lorem ipsum"]) == model.score(["lorem ipsum"])
+    assert len(pickle.dumps(model)) == len(stored)
+
+
 def test_copy_of_a_labelled_text_finds_it(spark):
     rng = random.Random(9)
     # made-up texts; the toxic ones have no word in common

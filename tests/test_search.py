@@ -136,3 +136,16 @@ def test_written_rows_do_not_grow_with_the_queries_of_a_word(spark, monkeypatch)
 
 def test_batch_that_nobody_matches(spark, index):
     assert run(spark, index, [clause(1, 0, "term", "nobody"), clause(2, 0, "prefix", "zz")]) == {}
+
+
+def test_ranges_and_prefixes_are_kept_as_two_numbers(spark):
+    words = [f"w{i:03}" for i in range(120)] + ["v", "x"]
+    index = memory_index(spark, persons_df(spark, [(i, w, [w], None, None, None, None) for i, w in enumerate(words)]))
+    asked = [clause(1, 0, "prefix", "w"), clause(2, 0, "range", "w010", upper="w109", inc_lo=False), clause(3, 0, "range"),
+             clause(4, 0, "prefix", "w01"), clause(5, 0, "range", "y"), clause(6, 0, "prefix", "w", field="names")]
+    table = spark.createDataFrame(asked, CLAUSE_SCHEMA)
+    accepted, numbers, _ = S.look_up(S.prepare_clauses(table), index, S.numbered_terms(index.term_stats), len(words))
+    assert accepted.count() == 5
+    assert numbers.count() == 122 + 120
+    found = {r["query_id"]: r["count"] for r in S.search(table, index).groupBy("query_id").count().collect()}
+    assert found == {1: 120, 2: 99, 3: 122, 4: 10, 6: 120}

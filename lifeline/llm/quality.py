@@ -103,13 +103,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     labels: ``doc_id`` and ``quality`` (1 good, 0 bad).  Without good labelled documents everything passes.
     """
     known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    raw, good = _gram_counts(docs), _gram_counts(docs.join(known.where("quality = 1"), "doc_id", "left_semi"))
+    raw, good = _gram_counts(docs), _gram_counts(_trusted(docs, known))
     model = Model(np.log(good / good.sum()) - np.log(raw / raw.sum()), -np.inf)
     if good.sum() > BINS:
         model.threshold = best_threshold(*_score_counts(docs, known, model))
     return model
 
 
+def _trusted(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The good documents.  Both sides are dealt out by id, whatever their size, so disk use stays in proportion to the texts."""
+    return docs.join(known.where("quality = 1").hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def _score_counts(docs: DataFrame, known: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labelled documents' scores in ascending order, rounded to STEP, and how many bad and good documents have each.
 

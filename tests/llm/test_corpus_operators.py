@@ -173,6 +173,14 @@ def test_threshold_weighs_the_documents_of_each_score():
     assert quality.best_threshold(scores, np.zeros(3), np.array([0, 1, 99])) == -np.inf
 
 
+def test_few_trusted_documents_are_found_as_many_are(spark):
+    table = spark.createDataFrame([(i, f"text {i}") for i in range(6)], DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, quality int")
+    found = quality._trusted(table, labels)
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 3]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_terms_become_python_objects_only_where_texts_are_scored(spark):
     table = spark.createDataFrame([(i, f"lorem ipsum {'dolor' * i}") for i in range(6)], DOCS)
     model = toxicity.fit(table, spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int"))
